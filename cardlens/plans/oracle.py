@@ -1,0 +1,3 @@
+"""Independent DuckDB SQL statements of job results, used to test the jobs."""
+
+ORACLE_SQL: dict[str, str] = {}
