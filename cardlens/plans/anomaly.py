@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import week_number_sunday
+from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
 from cardlens.operators.topk import top_k
 from cardlens.plans.common import mean_2, with_client
 from cardlens.plans.spending import per_client_totals
@@ -140,3 +141,50 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
     out = outsized.join(rapid, "client_id", "full").join(weeks, "client_id", "full").join(high, "client_id", "full")
     return out.select("client_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ("n_outsized", "n_rapid", "n_outlier_weeks", "n_high")])
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+RAPID_TRANSACTIONS_SQL = _with("""
+, k AS (SELECT * FROM tx WHERE amount > 0
+        AND "date" BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2019-12-31 23:59:59'),
+p AS (SELECT id, card_id, merchant_id, "date", amount,
+        lag("date") OVER w AS prev_date, lag(amount) OVER w AS prev_amount, lag(merchant_id) OVER w AS prev_merchant
+      FROM k WINDOW w AS (PARTITION BY card_id ORDER BY "date", id))
+SELECT id, card_id, merchant_id AS current_merchant_id, "date" AS current_trans_time, prev_date AS prev_trans_time,
+  amount AS current_amount, prev_amount, CAST(abs(amount - prev_amount) AS DECIMAL(13,2)) AS amount_diff
+FROM p WHERE prev_date IS NOT NULL AND epoch("date") - epoch(prev_date) < 120
+  AND amount <> prev_amount AND merchant_id IS DISTINCT FROM prev_merchant
+""")
+
+WEEKLY_COUNT_OUTLIERS_SQL = _with("""
+, w AS (SELECT client_id, CAST(floor((dayofyear("date") + 7 - (dayofweek("date") + 1)) / 7) AS INTEGER) AS week_number,
+          count(*) AS x FROM txc WHERE "date" IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT client_id, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM w GROUP BY 1)
+SELECT w.client_id, w.week_number, w.x AS weekly_transactions, s.s / s.n AS customer_mean,
+  sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n AS customer_std,
+  (w.x - s.s / s.n) / (sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n) AS z_score
+FROM w JOIN s USING (client_id)
+WHERE w.x > 2 AND s.n * s.q - s.s * s.s > 0
+  AND CAST(s.n * w.x - s.s AS HUGEINT) * CAST(s.n * w.x - s.s AS HUGEINT) > 9 * CAST(s.n * s.q - s.s * s.s AS HUGEINT)
+ORDER BY weekly_transactions DESC, client_id, week_number
+""")
+
+_CLIENT_MEANS = """
+, cm AS (SELECT client_id, sum(amount) AS cs, count(amount) AS cn FROM txc GROUP BY client_id)
+"""
+
+OUTSIZED_TRANSACTIONS_SQL = _with(_CLIENT_MEANS + """
+SELECT t.id AS trans_id, t.client_id, t.amount, t."date", z.city, z.state
+FROM txc t JOIN cm USING (client_id) JOIN zips z ON z.zip = t.zip
+WHERE t.amount * cm.cn > 5 * cm.cs ORDER BY t.amount DESC, t.id LIMIT 20
+""")
+
+HABITUAL_HIGH_SPENDERS_SQL = _with(_CLIENT_MEANS + f"""
+, h AS (SELECT t.client_id, count(*) AS c, sum(t.amount) AS hs, any_value(cm.cs) AS cs, any_value(cm.cn) AS cn
+        FROM txc t JOIN cm USING (client_id) WHERE t.amount * cm.cn > 2 * cm.cs GROUP BY 1)
+SELECT h.client_id, u.gender, h.c AS unusually_high_transactions, {_mean('h.hs', 'h.c')} AS avg_high_transaction,
+  {_mean('h.cs', 'h.cn')} AS user_normal_avg
+FROM h JOIN users u ON u.id = h.client_id
+ORDER BY unusually_high_transactions DESC, avg_high_transaction DESC, client_id LIMIT 10
+""")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import IDLE3, IDLE4, RFM, band
+from cardlens.plans.cleaning_sql import with_clean as _with
 from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, _ge_tuple, ntile
 from cardlens.plans.common import SUM_TYPE, order_by_list, with_client
 
@@ -217,3 +218,41 @@ def customer_profile(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: s
     return out.select(F.col("client_id").alias("id"), "gender", "current_age", "credit_score", "total_debt",
                       F.coalesce("n_cards", F.lit(0)).cast("bigint").alias("n_cards"),
                       "lifetime_transactions", "lifetime_spend", "activity_status", "customer_segment")
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+_ACTIVITY_CTE = """
+, a AS (SELECT client_id, max("date") AS last_transaction_date, count(*) AS lifetime_transactions,
+          CAST(round(sum(amount), 0) AS DECIMAL(20,0)) AS lifetime_spend, count(DISTINCT card_id) AS cards_used,
+          CAST(DATE '2019-12-31' - CAST(max("date") AS DATE) AS INTEGER) AS days_inactive
+        FROM txc GROUP BY client_id)
+"""
+
+ACTIVITY_STATUS_SQL = _with(_ACTIVITY_CTE + """
+SELECT a.client_id, u.credit_score, u.yearly_income, a.days_inactive, a.lifetime_transactions, a.lifetime_spend,
+  CASE WHEN days_inactive > 365 THEN 'Churned' WHEN days_inactive > 180 THEN 'At Risk'
+       WHEN days_inactive > 90 THEN 'Cooling' ELSE 'Active' END AS activity_status
+FROM a JOIN users u ON u.id = a.client_id ORDER BY activity_status, lifetime_spend DESC NULLS LAST, client_id
+""")
+
+CHURN_DETAIL_SQL = _with(_ACTIVITY_CTE + """
+SELECT a.client_id, u.credit_score, u.yearly_income, a.days_inactive, a.lifetime_transactions, a.lifetime_spend,
+  CASE WHEN days_inactive > 365 THEN 'Churned' WHEN days_inactive > 90 THEN 'At Risk' ELSE 'Active' END AS activity_status,
+  u.gender, u.current_age, u.total_debt, a.last_transaction_date, a.cards_used
+FROM a JOIN users u ON u.id = a.client_id ORDER BY days_inactive DESC NULLS LAST, client_id
+""")
+
+RFM_SEGMENTS_SQL = _with("""
+, b AS (SELECT client_id, CAST(DATE '2019-12-31' - CAST(max("date") AS DATE) AS INTEGER) AS recency_days,
+          count(*) AS frequency, CAST(sum(amount) AS DECIMAL(22,2)) AS monetary FROM txc GROUP BY client_id),
+s AS (SELECT *,
+        CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, client_id) AS INTEGER) AS r_score,
+        CAST(ntile(5) OVER (ORDER BY frequency, client_id) AS INTEGER) AS f_score,
+        CAST(ntile(5) OVER (ORDER BY monetary NULLS FIRST, client_id) AS INTEGER) AS m_score FROM b)
+SELECT client_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+  CAST(round(CAST(r_score + f_score + m_score AS DECIMAL(10,0)) / 3, 2) AS DECIMAL(5,2)) AS rfm_composite,
+  CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
+       WHEN r_score + f_score + m_score >= 7 THEN 'At Risk' ELSE 'Dormant' END AS customer_segment
+FROM s WHERE client_id IN (SELECT id FROM users) ORDER BY rfm_composite DESC, client_id
+""")

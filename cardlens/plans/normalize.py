@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.money import money_value
+from cardlens.plans.cleaning_sql import money_sql as _money, with_clean as _with, zip_sql as _zip
 from cardlens.functions.text import canonical_spelling
 from cardlens.functions.zipcode import zip_value
 from cardlens.operators.dedupe import one_row_per_key
@@ -157,3 +158,27 @@ def transaction_sample(transactions: DataFrame, modulus: int = 133, cap: int = 1
     at most ``cap`` rows per task reach the final merge.
     """
     return transactions.where(F.col("id") % modulus == 0).orderBy("id").limit(cap)
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+BUILD_USERS_SQL = _with("SELECT * FROM users")
+BUILD_CARDS_SQL = _with("SELECT * FROM cards")
+BUILD_TRANSACTIONS_SQL = _with("SELECT * FROM tx")
+BUILD_ZIP_CODES_SQL = _with("SELECT * FROM zips")
+BUILD_USER_LOCATIONS_SQL = """
+SELECT lat AS latitude, lon AS longitude, arg_min({'a': address}, id).a AS address FROM (
+  SELECT id, address, TRY_CAST(trim(latitude) AS DECIMAL(9,6)) AS lat, TRY_CAST(trim(longitude) AS DECIMAL(9,6)) AS lon
+  FROM users_data) WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY lat, lon
+"""
+BUILD_TRANSACTION_ERRORS_SQL = """
+SELECT DISTINCT id AS transaction_id, e AS error FROM (
+  SELECT id, regexp_replace(unnest(string_split(errors, ',')), '^\\s+|\\s+$', '', 'g') AS e
+  FROM transactions_data WHERE errors IS NOT NULL) WHERE e <> ''
+"""
+CLEAN_MONEY_VALUES_SQL = f"""
+SELECT id, {_money('per_capita_income')} AS per_capita_income, {_money('yearly_income')} AS yearly_income,
+  {_money('total_debt')} AS total_debt FROM users_data
+"""
+CLEAN_ZIP_VALUES_SQL = f"SELECT id, {_zip('zip')} AS zip FROM transactions_data"
+TRANSACTION_SAMPLE_SQL = _with("SELECT * FROM tx WHERE id % 133 = 0 ORDER BY id LIMIT 100000")

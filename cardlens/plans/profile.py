@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import AGE4, CREDIT3, CREDIT5, HOLDINGS, band
+from cardlens.plans.cleaning_sql import half_up_div_sql as _div, mean_sql as _mean, with_clean as _with
 from cardlens.functions.numeric import rounded_ratio
 from cardlens.plans.common import order_by_list
 
@@ -109,3 +110,64 @@ def holdings_by_credit_tier(users: DataFrame, cards: DataFrame) -> DataFrame:
 def card_brand_counts(cards: DataFrame) -> DataFrame:
     """Cards per brand; brands outside the list form the null row."""
     return cards.groupBy("card_brand").agg(F.count(F.lit(1)).alias("total_cards")).orderBy(F.desc("total_cards"))
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+INCOME_DEBT_BY_GENDER_SQL = _with(f"""
+SELECT gender, {_mean('sum(yearly_income)', 'count(yearly_income)')} AS avg_income,
+  {_mean('sum(total_debt)', 'count(total_debt)')} AS avg_debt
+FROM users GROUP BY gender
+""")
+
+DEBT_BY_CREDIT_SIDE_SQL = _with(f"""
+, m AS (SELECT avg(credit_score::DOUBLE) AS ms, sum(credit_score) AS s, count(credit_score) AS n FROM users),
+sides AS (
+  SELECT CASE WHEN credit_score * m.n > m.s THEN 'Above average credit score'
+              WHEN credit_score * m.n < m.s THEN 'Below average credit score' END AS credit_score_group,
+    total_debt, credit_score
+  FROM users, m),
+g AS (SELECT * FROM (VALUES ('Above average credit score'), ('Below average credit score')) t(credit_score_group))
+SELECT g.credit_score_group, {_mean('sum(total_debt)', 'count(total_debt)')} AS avg_debt,
+  {_div('CAST(sum(credit_score) AS HUGEINT)', 'CAST(count(credit_score) AS HUGEINT)', 0)} AS avg_credit_score
+FROM g LEFT JOIN sides s ON s.credit_score_group = g.credit_score_group
+GROUP BY g.credit_score_group ORDER BY 1
+""")
+
+_AGE4 = """CASE WHEN current_age BETWEEN 18 AND 25 THEN '18-25' WHEN current_age BETWEEN 26 AND 39 THEN '26-39'
+  WHEN current_age BETWEEN 40 AND 59 THEN '40-59' ELSE '60+' END"""
+_CREDIT5 = """CASE WHEN credit_score < 580 THEN 'Poor (<580)' WHEN credit_score BETWEEN 580 AND 669 THEN 'Fair (580-669)'
+  WHEN credit_score BETWEEN 670 AND 739 THEN 'Good (670-739)' WHEN credit_score BETWEEN 740 AND 799 THEN 'Very Good (740-799)'
+  ELSE 'Excellent (800+)' END"""
+
+CREDIT_TIERS_BY_AGE_SQL = _with(f"""
+SELECT {_AGE4} AS age_group, {_CREDIT5} AS credit_tier, count(*) AS num_users
+FROM users GROUP BY 1, 2 ORDER BY min(current_age) NULLS FIRST, 2
+""")
+
+RISKY_USERS_SQL = _with("""
+, m AS (SELECT sum(total_debt) AS sd, count(total_debt) AS nd, sum(credit_score) AS ss, count(credit_score) AS ns FROM users)
+SELECT id, total_debt, credit_score, yearly_income FROM users, m
+WHERE total_debt * nd > sd AND credit_score * ns < ss ORDER BY total_debt DESC, id
+""")
+
+HIGH_INCOME_LOW_DEBT_SQL = _with("""
+, m AS (SELECT sum(total_debt) AS sd, count(total_debt) AS nd, sum(yearly_income) AS si, count(yearly_income) AS ni FROM users)
+SELECT id, yearly_income, total_debt, credit_score FROM users, m
+WHERE yearly_income * ni > si AND total_debt * nd < sd ORDER BY yearly_income DESC, id
+""")
+
+HOLDINGS_BY_CREDIT_TIER_SQL = _with(f"""
+, held AS (SELECT client_id, count(*) AS n FROM cards GROUP BY client_id),
+u AS (
+  SELECT CASE WHEN coalesce(h.n, 0) = 1 THEN 'Low Holdings' WHEN coalesce(h.n, 0) BETWEEN 2 AND 4 THEN 'Medium Holdings'
+              ELSE 'High Holdings' END AS holding_tier,
+    CASE WHEN credit_score >= 750 THEN 'Excellent' WHEN credit_score >= 650 THEN 'Good' ELSE 'Fair/Poor' END AS credit_tier,
+    total_debt
+  FROM users LEFT JOIN held h ON h.client_id = users.id)
+SELECT holding_tier, credit_tier, count(*) AS customer_count,
+  CAST({_mean('sum(total_debt)', 'count(total_debt)', 6)} AS DECIMAL(16,6)) AS avg_debt_level
+FROM u GROUP BY 1, 2
+""")
+
+CARD_BRAND_COUNTS_SQL = _with("SELECT card_brand, count(*) AS total_cards FROM cards GROUP BY 1")

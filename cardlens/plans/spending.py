@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import AGE3, AGE4, AGE6, SIZE, band
+from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
 from cardlens.functions.numeric import rounded_ratio
 from cardlens.functions.text import currency_text
 from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, ranked_within_groups
@@ -238,3 +239,119 @@ def top_categories_gross(tx: DataFrame, mcc: DataFrame, k: int = 10) -> DataFram
         F.sum("_gross").cast("decimal(22,2)").alias("total_spending"))
     return top_k(agg.select(F.col("description").alias("category"), "total_spending"),
                  [F.desc("total_spending"), F.asc("category")], k)
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+_AGE4 = """CASE WHEN current_age BETWEEN 18 AND 25 THEN '18-25' WHEN current_age BETWEEN 26 AND 39 THEN '26-39'
+  WHEN current_age BETWEEN 40 AND 59 THEN '40-59' ELSE '60+' END"""
+
+SPEND_RANK_IN_AGE_GROUP_SQL = _with(f"""
+, s AS (SELECT u.id, {_AGE4} AS age_group, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spending
+        FROM txc t JOIN users u ON u.id = t.client_id GROUP BY u.id, u.current_age)
+SELECT id, age_group, total_spending,
+  CAST(rank() OVER (PARTITION BY age_group ORDER BY total_spending DESC NULLS LAST) AS INTEGER) AS spending_rank
+FROM s ORDER BY age_group, spending_rank, id
+""")
+
+TOP_SPENDERS_BY_SEGMENT_SQL = _with("""
+, s AS (SELECT u.id AS user_id, u.gender,
+          CASE WHEN current_age BETWEEN 18 AND 29 THEN '18-29' WHEN current_age BETWEEN 30 AND 49 THEN '30-49' ELSE '50+' END
+            AS age_group, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spent
+        FROM txc t JOIN users u ON u.id = t.client_id GROUP BY u.id, u.gender, u.current_age),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY gender, age_group ORDER BY total_spent DESC NULLS LAST, user_id)
+                     AS INTEGER) AS spending_rank FROM s)
+SELECT user_id, gender, age_group, total_spent, spending_rank FROM r WHERE spending_rank <= 10
+ORDER BY gender NULLS FIRST, age_group, spending_rank
+""")
+
+USER_PERIOD_SUMMARY_SQL = _with("""
+SELECT u.id, u.gender, u.current_age, u.credit_score, count(*) AS total_transactions,
+  CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spent
+FROM txc t JOIN users u ON u.id = t.client_id
+WHERE t."date" >= TIMESTAMP '2019-01-01 00:00:00' AND t."date" < TIMESTAMP '2019-02-01 00:00:00'
+GROUP BY u.id, u.gender, u.current_age, u.credit_score
+""")
+
+TRANSACTIONS_BETWEEN_SQL = _with("""
+SELECT id, amount, "date" FROM tx
+WHERE "date" BETWEEN TIMESTAMP '2018-07-12 00:00:00' AND TIMESTAMP '2018-07-12 23:59:59' ORDER BY "date", id
+""")
+
+LARGE_TRANSACTIONS_SQL = _with("""
+SELECT t.id AS transaction_id, t."date" AS transaction_date, t.amount, c.card_brand, c.card_type, t.client_id
+FROM txc t JOIN cards c ON c.id = t.card_id WHERE t.amount > 100 ORDER BY t.amount DESC, t.id
+""")
+
+LAST_LARGE_DEBT_FREE_TRANSACTION_SQL = _with("""
+SELECT max(t."date") AS last_transaction_date FROM txc t JOIN users u ON u.id = t.client_id
+WHERE t.amount > 100 AND u.total_debt = 0
+""")
+
+TOP_ZIP_CODES_SQL = _with("""
+, s AS (SELECT zip, sum(amount) AS s FROM tx WHERE zip IS NOT NULL GROUP BY zip),
+top AS (SELECT z.city, z.zip, s.s FROM zips z LEFT JOIN s ON s.zip = z.zip ORDER BY s.s DESC NULLS LAST, z.zip LIMIT 10)
+SELECT city, zip, CASE WHEN s IS NULL THEN NULL ELSE '$' || format('{:,.2f}', round(s, 2)) END AS total_amount
+FROM top ORDER BY s DESC NULLS LAST, zip
+""")
+
+_PER_BRAND = f"""
+, b AS (SELECT c.card_brand, count(*) AS total_transactions, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spending,
+          count(t.amount) AS n FROM txc t JOIN cards c ON c.id = t.card_id {{where}} GROUP BY c.card_brand)
+"""
+
+AVG_AMOUNT_BY_BRAND_SQL = _with(_PER_BRAND.format(where="") + f"""
+SELECT card_brand, total_transactions, {_mean('total_spending', 'n')} AS avg_transaction_amount FROM b
+ORDER BY avg_transaction_amount DESC NULLS LAST
+""")
+
+BRAND_SPEND_RANK_SQL = _with(_PER_BRAND.format(where="") + """
+SELECT card_brand, total_transactions, total_spending,
+  CAST(rank() OVER (ORDER BY total_spending DESC NULLS LAST) AS INTEGER) AS spending_rank FROM b ORDER BY spending_rank
+""")
+
+BRAND_SPEND_AT_LEAST_SQL = _with(_PER_BRAND.format(where="WHERE t.amount >= 100") + f"""
+SELECT card_brand, total_transactions, total_spending, {_mean('total_spending', 'n')} AS avg_transaction_amount FROM b
+ORDER BY total_spending DESC NULLS LAST
+""")
+
+SPEND_BY_GENDER_SQL = _with(f"""
+SELECT u.gender, count(*) AS total_transactions, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spending,
+  {_mean('sum(t.amount)', 'count(t.amount)')} AS avg_transaction_amount
+FROM txc t JOIN users u ON u.id = t.client_id GROUP BY u.gender ORDER BY total_spending DESC NULLS LAST
+""")
+
+SIZE_TIERS_BY_CARD_TYPE_SQL = _with(f"""
+SELECT c.card_type,
+  CASE WHEN t.amount >= 500 THEN 'High Value' WHEN t.amount >= 100 THEN 'Medium Value' ELSE 'Low Value' END AS transaction_tier,
+  count(*) AS total_transactions, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spending,
+  {_mean('sum(t.amount)', 'count(t.amount)')} AS avg_transaction_amount
+FROM txc t JOIN cards c ON c.id = t.card_id GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, total_spending DESC NULLS LAST
+""")
+
+TOP_CATEGORIES_PER_BRAND_SQL = _with("""
+, g AS (SELECT c.card_brand, m.description, count(*) AS total_transactions,
+          CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spending
+        FROM txc t JOIN cards c ON c.id = t.card_id JOIN mcc m ON m.mcc_code = t.mcc GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY card_brand ORDER BY total_spending DESC NULLS LAST, description)
+                     AS INTEGER) AS category_rank FROM g)
+SELECT card_brand, description AS merchant_category, total_transactions, total_spending, category_rank
+FROM r WHERE category_rank <= 3
+""")
+
+TOP_CATEGORIES_GROSS_SQL = _with("""
+SELECT m.description AS category, CAST(sum(abs(t.amount)) AS DECIMAL(22,2)) AS total_spending
+FROM tx t JOIN mcc m ON m.mcc_code = t.mcc WHERE t.amount IS NOT NULL AND t.amount <> 0
+GROUP BY 1 ORDER BY total_spending DESC, category LIMIT 10
+""")
+
+SPEND_BY_AGE_BRACKET_SQL = _with(f"""
+, s AS (SELECT CASE WHEN current_age BETWEEN 18 AND 24 THEN '18-24' WHEN current_age BETWEEN 25 AND 34 THEN '25-34'
+          WHEN current_age BETWEEN 35 AND 44 THEN '35-44' WHEN current_age BETWEEN 45 AND 54 THEN '45-54'
+          WHEN current_age BETWEEN 55 AND 64 THEN '55-64' ELSE '65+' END AS age_bracket,
+          sum(t.amount) AS s, {_mean('sum(t.amount)', 'count(t.amount)')} AS a
+        FROM txc t JOIN users u ON u.id = t.client_id GROUP BY 1)
+SELECT age_bracket, CASE WHEN s IS NULL THEN NULL ELSE '$' || format('{{:,.2f}}', round(s, 2)) END AS total_transaction_amount,
+  CASE WHEN a IS NULL THEN NULL ELSE '$' || format('{{:,.2f}}', a) END AS avg_transaction_amount
+FROM s ORDER BY age_bracket
+""")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import month_index, month_text
+from cardlens.plans.cleaning_sql import mean_sql as _mean, pct_change_sql as _pct, with_clean as _with
 from cardlens.functions.numeric import pct_change, rounded_ratio
 from cardlens.plans.common import SUM_TYPE, mean_2, with_client
 
@@ -162,3 +163,60 @@ def available_years(yoy: DataFrame) -> DataFrame:
     years = yoy.select("year").distinct()
     return (years.withColumn("is_latest", F.col("year") == F.max("year").over(Window.partitionBy()))
             .orderBy(F.desc("year")))
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+
+_MONTHLY_CTE = f"""
+, monthly AS (
+  SELECT strftime("date", '%Y-%m') AS month, count(*) AS total_transactions,
+    count(DISTINCT client_id) AS active_customers, CAST(sum(amount) AS DECIMAL(22,2)) AS total_spend,
+    {_mean('sum(amount)', 'count(amount)')} AS avg_transaction_size,
+    CAST(strftime("date", '%Y') AS INTEGER) * 12 + CAST(strftime("date", '%m') AS INTEGER) - 1 AS mi
+  FROM txc WHERE "date" IS NOT NULL GROUP BY 1, 6)
+"""
+
+MONTH_OVER_MONTH_SQL = _with(_MONTHLY_CTE + f"""
+SELECT m.month, m.total_transactions, m.active_customers, m.total_spend, m.avg_transaction_size,
+  {_pct('m.total_spend', 'p.total_spend')} AS mom_pct_change
+FROM monthly m LEFT JOIN monthly p ON p.mi = m.mi - 1 ORDER BY m.month
+""")
+
+YEAR_OVER_YEAR_SQL = _with(_MONTHLY_CTE + f"""
+SELECT m.month, m.total_transactions, m.active_customers, m.total_spend, m.avg_transaction_size,
+  CAST(substr(m.month, 1, 4) AS INTEGER) AS year,
+  CAST(m.total_spend - p.total_spend AS DECIMAL(23,2)) AS yoy_spend_change,
+  {_pct('m.total_spend', 'p.total_spend')} AS yoy_pct_change
+FROM monthly m LEFT JOIN monthly p ON p.mi = m.mi - 12
+WHERE CAST(substr(m.month, 1, 4) AS INTEGER) >= 2014 ORDER BY m.month
+""")
+
+YEAR_OVER_YEAR_FOR_SQL = _with(_MONTHLY_CTE + f"""
+SELECT m.month, m.total_transactions, m.active_customers, m.total_spend, m.avg_transaction_size,
+  CAST(m.total_spend - p.total_spend AS DECIMAL(23,2)) AS yoy_spend_change,
+  {_pct('m.total_spend', 'p.total_spend')} AS yoy_pct_change
+FROM monthly m LEFT JOIN monthly p ON p.mi = m.mi - 12
+WHERE substr(m.month, 1, 4) = '2018' ORDER BY m.month
+""")
+
+ROLLING_AND_CUMULATIVE_SPEND_SQL = _with(_MONTHLY_CTE + f"""
+, w AS (
+  SELECT month, total_spend,
+    sum(total_spend) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s3,
+    count(total_spend) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3,
+    sum(total_spend) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM monthly)
+SELECT month, total_spend, {_mean('s3', 'n3')} AS rolling_3mo_avg, CAST(cum AS DECIMAL(22,2)) AS cumulative_spend
+FROM w ORDER BY month
+""")
+
+MONTHLY_GROSS_SPEND_SQL = _with("""
+SELECT strftime("date", '%Y-%m') AS month, CAST(sum(abs(amount)) AS DECIMAL(22,2)) AS total_spending
+FROM tx WHERE "date" IS NOT NULL AND amount IS NOT NULL AND amount <> 0 GROUP BY 1 ORDER BY 1
+""")
+
+AVAILABLE_YEARS_SQL = _with(_MONTHLY_CTE + """
+SELECT DISTINCT CAST(substr(month, 1, 4) AS INTEGER) AS year,
+  CAST(substr(month, 1, 4) AS INTEGER) = (SELECT max(CAST(substr(month, 1, 4) AS INTEGER)) FROM monthly) AS is_latest
+FROM monthly WHERE CAST(substr(month, 1, 4) AS INTEGER) >= 2014 ORDER BY year DESC
+""")
