@@ -107,6 +107,34 @@ def validate_raw_transactions(spark, root):
     return validate.read_quarantine(spark, folder)
 
 
+# --- streaming ------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    return folder, f"{folder}/_checkpoint"
+
+
+def append_transactions_stream(spark, root):
+    from cardlens.streaming import ingest
+    folder, checkpoint = _stream_folders(spark, "append_transactions_stream")
+    return ingest.append_transactions_stream(spark, f"{root}/transactions_data.parquet", f"{folder}/transactions",
+                                             checkpoint)
+
+
+def monthly_summary_stream(spark, root):
+    from cardlens.streaming import monthly
+    folder, checkpoint = _stream_folders(spark, "monthly_summary_stream")
+    return monthly.monthly_summary_stream(spark, f"{root}/transactions_data.parquet", _t(spark, root).cards,
+                                          f"{folder}/transactions", f"{folder}/summary", checkpoint)
+
+
+def rapid_transactions_stream(spark, root):
+    from cardlens.streaming import rapid
+    folder, checkpoint = _stream_folders(spark, "rapid_transactions_stream")
+    return rapid.rapid_transactions_stream(spark, f"{root}/transactions_data.parquet", f"{folder}/transactions",
+                                           f"{folder}/alerts", checkpoint)
+
+
 # --- audits ---------------------------------------------------------------
 
 def _raw4(spark, root):

@@ -54,4 +54,7 @@ ORACLE_SQL: dict[str, str] = {
     "rolling_and_cumulative_spend": trends.ROLLING_AND_CUMULATIVE_SPEND_SQL,
     "monthly_gross_spend": trends.MONTHLY_GROSS_SPEND_SQL,
     "available_years": trends.AVAILABLE_YEARS_SQL,
+    "append_transactions_stream": normalize.BUILD_TRANSACTIONS_SQL,
+    "monthly_summary_stream": trends.MONTHLY_TOTALS_SQL,
+    "rapid_transactions_stream": anomaly.RAPID_TRANSACTIONS_SQL,
 }

@@ -220,3 +220,7 @@ SELECT DISTINCT CAST(substr(month, 1, 4) AS INTEGER) AS year,
   CAST(substr(month, 1, 4) AS INTEGER) = (SELECT max(CAST(substr(month, 1, 4) AS INTEGER)) FROM monthly) AS is_latest
 FROM monthly WHERE CAST(substr(month, 1, 4) AS INTEGER) >= 2014 ORDER BY year DESC
 """)
+
+MONTHLY_TOTALS_SQL = _with(_MONTHLY_CTE + """
+SELECT month, total_transactions, active_customers, total_spend, avg_transaction_size FROM monthly ORDER BY month
+""")
