@@ -9,11 +9,16 @@ def zip_value(c: Column | str) -> Column:
 
     Rule: trim; a value holding ``-`` keeps its first 5 characters; otherwise
     a trailing ``.0`` or ``.`` is dropped; all-digit values are left-padded
-    with ``0`` to 5 characters; blank and null become null.
+    with ``0`` to 5 characters; blank and null become null.  Character-level
+    functions only, so it stays cheap per row.
     """
     c = F.col(c) if isinstance(c, str) else c
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    no_suffix = F.regexp_replace(t, r"\.0?$", "")
-    cut = F.when(t.contains("-"), F.substring(t, 1, 5)).otherwise(no_suffix)
-    padded = F.when(cut.rlike(r"^[0-9]+$") & (F.length(cut) < 5), F.lpad(cut, 5, "0")).otherwise(cut)
+    t = F.trim(c)
+    n = F.length(t)
+    cut = (F.when(t.contains("-"), t.substr(1, 5))
+           .when(t.endswith(".0"), t.substr(F.lit(1), n - 2))
+           .when(t.endswith("."), t.substr(F.lit(1), n - 1))
+           .otherwise(t))
+    digits = (F.translate(cut, "0123456789", "") == "") & (cut != "")
+    padded = F.when(digits & (F.length(cut) < 5), F.lpad(cut, 5, "0")).otherwise(cut)
     return F.when(padded != "", padded)

@@ -15,7 +15,7 @@ def money_sql(col: str) -> str:
 
 def zip_sql(col: str) -> str:
     """SQL of the 5-character zip value of a raw zip text."""
-    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({col})"
     cut = f"(CASE WHEN contains({t}, '-') THEN substr({t}, 1, 5) ELSE regexp_replace({t}, '\\.0?$', '') END)"
     padded = f"(CASE WHEN regexp_full_match({cut}, '[0-9]+') AND length({cut}) < 5 THEN lpad({cut}, 5, '0') ELSE {cut} END)"
     return f"NULLIF({padded}, '')"
