@@ -51,3 +51,26 @@ class CardTables:
     @cached_property
     def zip_codes(self) -> DataFrame:
         return normalize.build_zip_codes(self.raw("transactions_data"))
+
+
+def register_views(tables: CardTables, sample_modulus: int = 133, sample_cap: int = 100_000) -> list[str]:
+    """Name the cleaned tables, the sample and two report views for ad hoc ``spark.sql``.
+
+    Views are lazy: registering reads nothing.  Returns the view names.
+    """
+    from cardlens.plans import anomaly, spending
+
+    views = {
+        "users": tables.users,
+        "cards": tables.cards,
+        "transactions": tables.transactions,
+        "merchant_categories": tables.merchant_categories,
+        "zip_codes": tables.zip_codes,
+        "transaction_sample": normalize.transaction_sample(tables.transactions, sample_modulus, sample_cap),
+        "user_spending_summary_monthly": spending.user_period_summary(tables.transactions, tables.cards,
+                                                                      tables.users),
+        "rapid_transaction_alerts": anomaly.rapid_alerts(tables.transactions),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
