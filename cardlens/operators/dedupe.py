@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+def one_row_per_key(df: DataFrame, keys: list[str], shuffle_on: str | None = None) -> DataFrame:
     """One row per key value, for inputs whose rows with equal keys are copies.
 
-    Planned as a hash aggregate on the key with a partial (map-side) step,
-    so a shuffle on the key is the only cost; columns not used downstream
-    are pruned before the shuffle.  Keys are near-unique, so the shuffle is
-    not skewed however the other columns are distributed.
+    Rows are hash-shuffled on ``shuffle_on`` (default: the first key) and
+    de-duplicated after the exchange.  Keys are near-unique, so a
+    map-side partial aggregate would reduce nothing and only cost a hash
+    table per task.  The shuffle on a near-unique column is never skewed,
+    and columns not used downstream are pruned before it.
     """
-    return df.dropDuplicates(keys)
+    return df.repartition(shuffle_on or keys[0]).dropDuplicates(keys)

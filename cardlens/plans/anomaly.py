@@ -47,17 +47,39 @@ def outsized_transactions(tx: DataFrame, cards: DataFrame, zips: DataFrame, fact
 
 def rapid_alerts(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",
                  minutes: int = 2) -> DataFrame:
-    """Rapid-use alerts, unordered: each kept row against the card's previous kept row."""
-    kept = tx.where((F.col("amount") > 0)
-                    & F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
-    w = Window.partitionBy("card_id").orderBy("date", "id")
+    """Rapid-use alerts, unordered: each kept row against the card's previous kept row.
+
+    The comparison window is partitioned by (card, day), not by card alone,
+    so a card holding a third of all rows is still spread over many tasks.
+    The first row of each (card, day) takes its previous row from the last
+    kept row of the card's latest earlier day: a one-row-per-(card, day)
+    table whose own window runs over at most one row per calendar day.
+    """
+    kept = (tx.where((F.col("amount") > 0)
+                     & F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+            .select("id", "card_id", "merchant_id", "date", "amount", F.to_date("date").alias("_day")))
+    in_day = Window.partitionBy("card_id", "_day").orderBy("date", "id")
     paired = kept.select(
-        "id", "card_id", "merchant_id", "date", "amount",
-        F.lag("date").over(w).alias("prev_date"),
-        F.lag("amount").over(w).alias("prev_amount"),
-        F.lag("merchant_id").over(w).alias("prev_merchant"))
+        "*",
+        F.lag("date").over(in_day).alias("prev_date"),
+        F.lag("amount").over(in_day).alias("prev_amount"),
+        F.lag("merchant_id").over(in_day).alias("prev_merchant"))
+
+    day_last = (kept.groupBy("card_id", "_day")
+                .agg(F.max_by(F.struct("date", "amount", "merchant_id"), F.struct("date", "id")).alias("_last")))
+    carried = day_last.select(
+        F.col("card_id").alias("_card"), F.col("_day").alias("_cday"),
+        F.lag("_last").over(Window.partitionBy("card_id").orderBy("_day")).alias("_carry"))
+    firsts = paired.where(F.col("prev_date").isNull())
+    filled = (firsts.join(carried, firsts["card_id"].eqNullSafe(carried["_card"])
+                          & (firsts["_day"] == carried["_cday"]), "left")
+              .select("id", "card_id", "merchant_id", "date", "amount", "_day",
+                      F.col("_carry.date").alias("prev_date"), F.col("_carry.amount").alias("prev_amount"),
+                      F.col("_carry.merchant_id").alias("prev_merchant")))
+    linked = paired.where(F.col("prev_date").isNotNull()).unionByName(filled)
+
     gap = F.col("date") - F.col("prev_date")
-    return (paired.where(F.col("prev_date").isNotNull()
+    return (linked.where(F.col("prev_date").isNotNull()
                          & (gap < F.expr(f"INTERVAL '{int(minutes * 60)}' SECOND"))
                          & (F.col("amount") != F.col("prev_amount"))
                          & ~F.col("merchant_id").eqNullSafe(F.col("prev_merchant")))
@@ -72,8 +94,7 @@ def rapid_transactions(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: s
     """Card uses under ``minutes`` apart at a different merchant for a different amount.
 
     Only positive amounts inside the period take part, so refunds and rows
-    outside it are never the previous row.  One window (partitioned by
-    card, ordered by date and id) feeds all three ``lag`` columns.
+    outside it are never the previous row.
     """
     return rapid_alerts(tx, start, end, minutes).orderBy("card_id", "current_trans_time", "id")
 
