@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans import anomaly, audits, lifecycle, load, normalize, profile, reports, spending, trends, validate
 from cardlens.plans.context import CardTables
-from cardlens.sources.merchant_categories import load_merchant_categories
+from cardlens.sources.merchant_categories import load_merchant_categories as categories_from
 from cardlens.sources.tables import output_root, read_table
 
 
@@ -71,16 +71,10 @@ def clean_zip_values(spark, root):
     return normalize.clean_zip_values(_t(spark, root).raw("transactions_data"))
 
 
-def load_merchant_categories_csv(spark, root):
+def load_merchant_categories(spark, root, fmt="csv"):
     t = _t(spark, root)
-    return _written(spark, load_merchant_categories(t.raw("mcc_codes"), "csv"), "load_merchant_categories",
-                    "merchant_categories")
-
-
-def load_merchant_categories_json(spark, root):
-    t = _t(spark, root)
-    return _written(spark, load_merchant_categories(t.raw("mcc_json"), "json"), "load_merchant_categories",
-                    "merchant_categories")
+    raw = t.raw("mcc_codes" if fmt == "csv" else "mcc_json")
+    return _written(spark, categories_from(raw, fmt), "load_merchant_categories", "merchant_categories")
 
 
 def load_card_database(spark, root):

@@ -166,29 +166,36 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB) used by the tests ------------------------------
 
-RAPID_TRANSACTIONS_SQL = _with("""
+_RAPID_CTES = """
 , k AS (SELECT * FROM tx WHERE amount > 0
         AND "date" BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2019-12-31 23:59:59'),
 p AS (SELECT id, card_id, merchant_id, "date", amount,
         lag("date") OVER w AS prev_date, lag(amount) OVER w AS prev_amount, lag(merchant_id) OVER w AS prev_merchant
-      FROM k WINDOW w AS (PARTITION BY card_id ORDER BY "date", id))
-SELECT id, card_id, merchant_id AS current_merchant_id, "date" AS current_trans_time, prev_date AS prev_trans_time,
-  amount AS current_amount, prev_amount, CAST(abs(amount - prev_amount) AS DECIMAL(13,2)) AS amount_diff
-FROM p WHERE prev_date IS NOT NULL AND epoch("date") - epoch(prev_date) < 120
-  AND amount <> prev_amount AND merchant_id IS DISTINCT FROM prev_merchant
-""")
+      FROM k WINDOW w AS (PARTITION BY card_id ORDER BY "date", id)),
+rapid AS (
+  SELECT id, card_id, merchant_id AS current_merchant_id, "date" AS current_trans_time, prev_date AS prev_trans_time,
+    amount AS current_amount, prev_amount, CAST(abs(amount - prev_amount) AS DECIMAL(13,2)) AS amount_diff
+  FROM p WHERE prev_date IS NOT NULL AND epoch("date") - epoch(prev_date) < 120
+    AND amount <> prev_amount AND merchant_id IS DISTINCT FROM prev_merchant)
+"""
 
-WEEKLY_COUNT_OUTLIERS_SQL = _with("""
+RAPID_TRANSACTIONS_SQL = _with(_RAPID_CTES + "SELECT * FROM rapid")
+
+_WEEKLY_CTES = """
 , w AS (SELECT client_id, CAST(floor((dayofyear("date") + 7 - (dayofweek("date") + 1)) / 7) AS INTEGER) AS week_number,
           count(*) AS x FROM txc WHERE "date" IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT client_id, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM w GROUP BY 1)
-SELECT w.client_id, w.week_number, w.x AS weekly_transactions, s.s / s.n AS customer_mean,
-  sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n AS customer_std,
-  (w.x - s.s / s.n) / (sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n) AS z_score
-FROM w JOIN s USING (client_id)
-WHERE w.x > 2 AND s.n * s.q - s.s * s.s > 0
-  AND CAST(s.n * w.x - s.s AS HUGEINT) * CAST(s.n * w.x - s.s AS HUGEINT) > 9 * CAST(s.n * s.q - s.s * s.s AS HUGEINT)
-ORDER BY weekly_transactions DESC, client_id, week_number
+s AS (SELECT client_id, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM w GROUP BY 1),
+weekly AS (
+  SELECT w.client_id, w.week_number, w.x AS weekly_transactions, s.s / s.n AS customer_mean,
+    sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n AS customer_std,
+    (w.x - s.s / s.n) / (sqrt((s.n * s.q - s.s * s.s)::DOUBLE) / s.n) AS z_score
+  FROM w JOIN s USING (client_id)
+  WHERE w.x > 2 AND s.n * s.q - s.s * s.s > 0
+    AND CAST(s.n * w.x - s.s AS HUGEINT) * CAST(s.n * w.x - s.s AS HUGEINT) > 9 * CAST(s.n * s.q - s.s * s.s AS HUGEINT))
+"""
+
+WEEKLY_COUNT_OUTLIERS_SQL = _with(_WEEKLY_CTES + """
+SELECT * FROM weekly ORDER BY weekly_transactions DESC, client_id, week_number
 """)
 
 _CLIENT_MEANS = """
@@ -209,3 +216,18 @@ SELECT h.client_id, u.gender, h.c AS unusually_high_transactions, {_mean('h.hs',
 FROM h JOIN users u ON u.id = h.client_id
 ORDER BY unusually_high_transactions DESC, avg_high_transaction DESC, client_id LIMIT 10
 """)
+
+CLIENT_FRAUD_SIGNALS_SQL = _with(_CLIENT_MEANS + _RAPID_CTES + _WEEKLY_CTES + """
+, o AS (SELECT t.client_id, count(*) AS n FROM txc t JOIN cm USING (client_id)
+        WHERE t.amount * cm.cn > 5 * cm.cs GROUP BY 1),
+h AS (SELECT t.client_id, count(*) AS n FROM txc t JOIN cm USING (client_id)
+      WHERE t.amount * cm.cn > 2 * cm.cs GROUP BY 1),
+r AS (SELECT c.client_id, count(*) AS n FROM rapid JOIN cards c ON c.id = rapid.card_id GROUP BY 1),
+wk AS (SELECT client_id, count(*) AS n FROM weekly GROUP BY 1),
+ids AS (SELECT client_id FROM o UNION SELECT client_id FROM h UNION SELECT client_id FROM r
+        UNION SELECT client_id FROM wk)
+SELECT ids.client_id, coalesce(o.n, 0) AS n_outsized, coalesce(r.n, 0) AS n_rapid,
+  coalesce(wk.n, 0) AS n_outlier_weeks, coalesce(h.n, 0) AS n_high
+FROM ids LEFT JOIN o USING (client_id) LEFT JOIN r USING (client_id) LEFT JOIN wk USING (client_id)
+  LEFT JOIN h USING (client_id)
+""")

@@ -34,6 +34,15 @@ def half_up_div_sql(n: str, d: str, scale: int) -> str:
     return f"(CASE WHEN ({d}) <> 0 THEN CAST({q} AS DECIMAL(38,0)) * {step} END)"
 
 
+def half_even_div_sql(n: str, d: str) -> str:
+    """``n / d`` of two integer expressions (``d > 0``) rounded half-even to a whole number, exactly."""
+    a = f"abs({n})"
+    q = f"({a} // ({d}))"
+    r = f"({a} - {q} * ({d}))"
+    up = f"(CASE WHEN 2 * {r} > ({d}) OR (2 * {r} = ({d}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN ({d}) > 0 THEN CAST(sign({n}) * ({q} + {up}) AS DECIMAL(38,0)) END)"
+
+
 def cents_sql(x: str) -> str:
     """A 2-place decimal expression as an integer number of cents."""
     return f"CAST(({x}) * 100 AS HUGEINT)"

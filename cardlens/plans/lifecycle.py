@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import IDLE3, IDLE4, RFM, band
-from cardlens.plans.cleaning_sql import with_clean as _with
+from cardlens.plans.cleaning_sql import half_even_div_sql as _even, half_up_div_sql as _div, with_clean as _with
 from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, _ge_tuple, ntile
 from cardlens.plans.common import SUM_TYPE, order_by_list, with_client
 
@@ -243,16 +243,63 @@ SELECT a.client_id, u.credit_score, u.yearly_income, a.days_inactive, a.lifetime
 FROM a JOIN users u ON u.id = a.client_id ORDER BY days_inactive DESC NULLS LAST, client_id
 """)
 
-RFM_SEGMENTS_SQL = _with("""
+_RFM_CTES = """
 , b AS (SELECT client_id, CAST(DATE '2019-12-31' - CAST(max("date") AS DATE) AS INTEGER) AS recency_days,
           count(*) AS frequency, CAST(sum(amount) AS DECIMAL(22,2)) AS monetary FROM txc GROUP BY client_id),
-s AS (SELECT *,
+sc AS (SELECT *,
         CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, client_id) AS INTEGER) AS r_score,
         CAST(ntile(5) OVER (ORDER BY frequency, client_id) AS INTEGER) AS f_score,
-        CAST(ntile(5) OVER (ORDER BY monetary NULLS FIRST, client_id) AS INTEGER) AS m_score FROM b)
-SELECT client_id, recency_days, frequency, monetary, r_score, f_score, m_score,
-  CAST(round(CAST(r_score + f_score + m_score AS DECIMAL(10,0)) / 3, 2) AS DECIMAL(5,2)) AS rfm_composite,
-  CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
-       WHEN r_score + f_score + m_score >= 7 THEN 'At Risk' ELSE 'Dormant' END AS customer_segment
-FROM s WHERE client_id IN (SELECT id FROM users) ORDER BY rfm_composite DESC, client_id
+        CAST(ntile(5) OVER (ORDER BY monetary NULLS FIRST, client_id) AS INTEGER) AS m_score FROM b),
+rfm AS (
+  SELECT client_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+    CAST(round(CAST(r_score + f_score + m_score AS DECIMAL(10,0)) / 3, 2) AS DECIMAL(5,2)) AS rfm_composite,
+    CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
+         WHEN r_score + f_score + m_score >= 7 THEN 'At Risk' ELSE 'Dormant' END AS customer_segment
+  FROM sc WHERE client_id IN (SELECT id FROM users))
+"""
+
+RFM_SEGMENTS_SQL = _with(_RFM_CTES + "SELECT * FROM rfm ORDER BY rfm_composite DESC, client_id")
+
+_DETAIL_CTE = _ACTIVITY_CTE + """
+, d AS (
+  SELECT a.client_id, u.credit_score, u.yearly_income, a.days_inactive, a.lifetime_transactions, a.lifetime_spend,
+    CASE WHEN days_inactive > 365 THEN 'Churned' WHEN days_inactive > 90 THEN 'At Risk' ELSE 'Active' END AS activity_status,
+    u.gender, u.current_age, u.total_debt, a.last_transaction_date, a.cards_used
+  FROM a JOIN users u ON u.id = a.client_id)
+"""
+
+CHURN_SUMMARY_SQL = _with(_DETAIL_CTE + f"""
+SELECT activity_status, count(*) AS customer_count,
+  CAST({_div('CAST(sum(credit_score) AS HUGEINT)', 'CAST(count(credit_score) AS HUGEINT)', 0)} AS DECIMAL(14,0))
+    AS avg_credit_score,
+  CAST(sum(lifetime_spend) AS DECIMAL(30,0)) AS total_spend
+FROM d GROUP BY 1
+""")
+
+CHURN_ACTION_PLAN_SQL = _with(_DETAIL_CTE + f"""
+, b AS (SELECT * FROM (VALUES ('Churned', 'Analyze & learn', 1), ('At Risk', 'Outreach now', 2),
+                              ('Active', 'Loyalty reward', 3)) t(activity_status, action, pos)),
+g AS (SELECT activity_status, count(*) AS c, sum(coalesce(lifetime_spend, 0)) AS s,
+        sum(coalesce(credit_score, 0)) AS cr FROM d GROUP BY 1),
+j AS (SELECT b.activity_status, b.action, b.pos, coalesce(g.c, 0) AS c, coalesce(g.s, 0) AS s, coalesce(g.cr, 0) AS cr
+      FROM b LEFT JOIN g USING (activity_status))
+SELECT activity_status, c AS count, CAST(s AS DECIMAL(30,0)) AS total_spend,
+  CAST(coalesce({_even('CAST(s AS HUGEINT)', 'c')}, 0) AS DECIMAL(30,0)) AS avg_spend,
+  CAST(coalesce({_even('CAST(cr AS HUGEINT)', 'c')}, 0) AS DECIMAL(14,0)) AS avg_credit,
+  CASE WHEN sum(c) OVER () > 0 THEN c * 100.0 / sum(c) OVER () ELSE 0 END AS share_pct,
+  sum(c) OVER () AS total_customers, action
+FROM j ORDER BY pos
+""")
+
+WIN_BACK_LIST_SQL = _with(_DETAIL_CTE + """
+SELECT * FROM d WHERE activity_status = 'At Risk'
+ORDER BY coalesce(lifetime_spend, 0) DESC, days_inactive DESC NULLS LAST, client_id LIMIT 10
+""")
+
+CUSTOMER_PROFILE_SQL = _with(_DETAIL_CTE + _RFM_CTES + """
+, held AS (SELECT client_id, count(*) AS n FROM cards GROUP BY client_id)
+SELECT u.id, u.gender, u.current_age, u.credit_score, u.total_debt, coalesce(held.n, 0) AS n_cards,
+  d.lifetime_transactions, d.lifetime_spend, d.activity_status, rfm.customer_segment
+FROM users u LEFT JOIN held ON held.client_id = u.id LEFT JOIN d ON d.client_id = u.id
+  LEFT JOIN rfm ON rfm.client_id = u.id
 """)

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from cardlens.functions.calendar import month_text
 from cardlens.plans import audits, normalize
+from cardlens.plans.cleaning_sql import with_clean
+from cardlens.plans.normalize import BUILD_TRANSACTION_ERRORS_SQL, BUILD_USER_LOCATIONS_SQL
 from cardlens.sources.merchant_categories import load_merchant_categories
 from cardlens.sources.tables import read_table, write_table
 
@@ -99,3 +101,22 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+WRITE_TRANSACTIONS_BY_MONTH_SQL = with_clean("""SELECT *, strftime("date", '%Y-%m') AS month FROM tx""")
+
+LOAD_MERCHANT_CATEGORIES_SQL = """
+SELECT DISTINCT TRY_CAST(trim(mcc_code) AS INTEGER) AS mcc_code, description FROM mcc_codes
+WHERE TRY_CAST(trim(mcc_code) AS INTEGER) IS NOT NULL
+"""
+
+LOAD_CARD_DATABASE_SQL = with_clean(f"""
+SELECT 'user_locations' AS table_name, count(*) AS row_count FROM ({BUILD_USER_LOCATIONS_SQL})
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'cards', count(*) FROM cards
+UNION ALL SELECT 'merchant_categories', count(*) FROM ({LOAD_MERCHANT_CATEGORIES_SQL})
+UNION ALL SELECT 'zip_codes', count(*) FROM zips
+UNION ALL SELECT 'transactions', count(*) FROM tx
+UNION ALL SELECT 'transaction_errors', count(*) FROM ({BUILD_TRANSACTION_ERRORS_SQL})
+""")

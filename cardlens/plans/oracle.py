@@ -5,7 +5,7 @@ independently, over the raw tables registered as views under their own
 names.  Tests run both and compare the rows.
 """
 
-from cardlens.plans import anomaly, audits, lifecycle, normalize, profile, spending, trends
+from cardlens.plans import anomaly, audits, lifecycle, load, normalize, profile, reports, spending, trends, validate
 
 ORACLE_SQL: dict[str, str] = {
     "build_users": normalize.BUILD_USERS_SQL,
@@ -54,6 +54,22 @@ ORACLE_SQL: dict[str, str] = {
     "rolling_and_cumulative_spend": trends.ROLLING_AND_CUMULATIVE_SPEND_SQL,
     "monthly_gross_spend": trends.MONTHLY_GROSS_SPEND_SQL,
     "available_years": trends.AVAILABLE_YEARS_SQL,
+    "top_debt_to_income": profile.TOP_DEBT_TO_INCOME_SQL,
+    "frequent_low_spenders": spending.FREQUENT_LOW_SPENDERS_SQL,
+    "churn_summary": lifecycle.CHURN_SUMMARY_SQL,
+    "churn_action_plan": lifecycle.CHURN_ACTION_PLAN_SQL,
+    "win_back_list": lifecycle.WIN_BACK_LIST_SQL,
+    "client_fraud_signals": anomaly.CLIENT_FRAUD_SIGNALS_SQL,
+    "yearly_kpis": trends.YEARLY_KPIS_SQL,
+    "metric_series": trends.METRIC_SERIES_SQL,
+    "credit_tier_matrix": reports.CREDIT_TIER_MATRIX_SQL,
+    "customer_profile": lifecycle.CUSTOMER_PROFILE_SQL,
+    "audit_domains": audits.AUDIT_DOMAINS_SQL,
+    "audit_dependencies": audits.AUDIT_DEPENDENCIES_SQL,
+    "validate_raw_transactions": validate.VALIDATE_RAW_TRANSACTIONS_SQL,
+    "write_transactions_by_month": load.WRITE_TRANSACTIONS_BY_MONTH_SQL,
+    "load_merchant_categories": load.LOAD_MERCHANT_CATEGORIES_SQL,
+    "load_card_database": load.LOAD_CARD_DATABASE_SQL,
     "append_transactions_stream": normalize.BUILD_TRANSACTIONS_SQL,
     "monthly_summary_stream": trends.MONTHLY_TOTALS_SQL,
     "rapid_transactions_stream": anomaly.RAPID_TRANSACTIONS_SQL,

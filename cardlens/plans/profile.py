@@ -171,3 +171,11 @@ FROM u GROUP BY 1, 2
 """)
 
 CARD_BRAND_COUNTS_SQL = _with("SELECT card_brand, count(*) AS total_cards FROM cards GROUP BY 1")
+
+TOP_DEBT_TO_INCOME_SQL = _with(f"""
+SELECT id, gender, yearly_income, total_debt,
+  CAST({_div('CAST(total_debt * 100 AS HUGEINT)', 'CAST(yearly_income * 100 AS HUGEINT)', 6)} AS DECIMAL(18,6))
+    AS debt_to_income_ratio
+FROM users WHERE yearly_income > 0 AND total_debt IS NOT NULL
+ORDER BY debt_to_income_ratio DESC, id LIMIT 10
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.bands import AGE3, AGE4, CREDIT5
+from cardlens.plans.cleaning_sql import with_clean
 from cardlens.plans.common import order_by_list
 
 # Column name of each CREDIT5 tier in the grid, in tier order.
@@ -49,3 +50,20 @@ def segment_leaderboards(top: DataFrame) -> DataFrame:
             .crossJoin(F.broadcast(peak))
             .select("gender", "age_group", F.coalesce("users", empty).alias("users"), chart_max.alias("chart_max"))
             .orderBy(order_by_list("gender", LEADERBOARD_GENDERS), "age_group"))
+
+
+# --- reference SQL (DuckDB) used by the tests ------------------------------
+CREDIT_TIER_MATRIX_SQL = with_clean("""
+, c AS (
+  SELECT CASE WHEN current_age BETWEEN 18 AND 25 THEN '18-25' WHEN current_age BETWEEN 26 AND 39 THEN '26-39'
+              WHEN current_age BETWEEN 40 AND 59 THEN '40-59' ELSE '60+' END AS age_group,
+    CASE WHEN credit_score < 580 THEN 'poor' WHEN credit_score BETWEEN 580 AND 669 THEN 'fair'
+         WHEN credit_score BETWEEN 670 AND 739 THEN 'good' WHEN credit_score BETWEEN 740 AND 799 THEN 'very_good'
+         ELSE 'excellent' END AS tier
+  FROM users),
+a AS (SELECT * FROM (VALUES ('18-25'), ('26-39'), ('40-59'), ('60+')) t(age_group))
+SELECT a.age_group, count(*) FILTER (WHERE tier = 'poor') AS poor, count(*) FILTER (WHERE tier = 'fair') AS fair,
+  count(*) FILTER (WHERE tier = 'good') AS good, count(*) FILTER (WHERE tier = 'very_good') AS very_good,
+  count(*) FILTER (WHERE tier = 'excellent') AS excellent
+FROM a LEFT JOIN c USING (age_group) GROUP BY a.age_group
+""")

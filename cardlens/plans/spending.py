@@ -355,3 +355,17 @@ SELECT age_bracket, CASE WHEN s IS NULL THEN NULL ELSE '$' || format('{{:,.2f}}'
   CASE WHEN a IS NULL THEN NULL ELSE '$' || format('{{:,.2f}}', a) END AS avg_transaction_amount
 FROM s ORDER BY age_bracket
 """)
+
+FREQUENT_LOW_SPENDERS_SQL = _with(f"""
+, s AS (
+  SELECT u.id, u.gender, u.current_age, u.credit_score, count(*) AS total_transactions,
+    CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spent
+  FROM txc t JOIN users u ON u.id = t.client_id
+  WHERE t."date" >= TIMESTAMP '2019-01-01 00:00:00' AND t."date" < TIMESTAMP '2019-02-01 00:00:00'
+  GROUP BY u.id, u.gender, u.current_age, u.credit_score),
+m AS (SELECT sum(total_transactions) AS st, count(*) AS nt, sum(total_spent) AS ss, count(total_spent) AS ns FROM s)
+SELECT id, gender, current_age, credit_score, total_transactions, total_spent,
+  {_mean('total_spent', 'total_transactions')} AS avg_per_transaction
+FROM s, m WHERE total_transactions * nt > st AND total_spent * ns < ss
+ORDER BY total_transactions DESC, id LIMIT 10
+""")

@@ -224,3 +224,26 @@ FROM monthly WHERE CAST(substr(month, 1, 4) AS INTEGER) >= 2014 ORDER BY year DE
 MONTHLY_TOTALS_SQL = _with(_MONTHLY_CTE + """
 SELECT month, total_transactions, active_customers, total_spend, avg_transaction_size FROM monthly ORDER BY month
 """)
+
+_YOY_CTE = _MONTHLY_CTE + f"""
+, yoy AS (
+  SELECT m.month, m.total_transactions, m.active_customers, m.total_spend, m.avg_transaction_size,
+    CAST(substr(m.month, 1, 4) AS INTEGER) AS year,
+    CAST(m.total_spend - p.total_spend AS DECIMAL(23,2)) AS yoy_spend_change,
+    {_pct('m.total_spend', 'p.total_spend')} AS yoy_pct_change
+  FROM monthly m LEFT JOIN monthly p ON p.mi = m.mi - 12
+  WHERE CAST(substr(m.month, 1, 4) AS INTEGER) >= 2014)
+"""
+
+YEARLY_KPIS_SQL = _with(_YOY_CTE + """
+SELECT year, CAST(sum(total_spend) AS DECIMAL(22,2)) AS total_volume,
+  arg_min(month, (-total_spend, month)) AS peak_month,
+  coalesce(round_even(avg(yoy_pct_change), 1), 0.0) AS avg_yoy_pct, coalesce(max(yoy_pct_change), 0.0) AS best_yoy_pct
+FROM yoy WHERE year = (SELECT max(year) FROM yoy) GROUP BY year
+""")
+
+METRIC_SERIES_SQL = _with(_YOY_CTE + """
+SELECT month, 'spend' AS metric, CAST(total_spend AS DECIMAL(22,2)) AS value, yoy_pct_change FROM yoy WHERE year = 2018
+UNION ALL SELECT month, 'transactions', CAST(total_transactions AS DECIMAL(22,2)), yoy_pct_change FROM yoy WHERE year = 2018
+UNION ALL SELECT month, 'customers', CAST(active_customers AS DECIMAL(22,2)), yoy_pct_change FROM yoy WHERE year = 2018
+""")

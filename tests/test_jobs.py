@@ -81,8 +81,8 @@ def test_load_counts_match_builders(spark, sf0001):
 
 
 def test_json_and_table_categories_agree(spark, sf0001):
-    a = jobs.load_merchant_categories_csv(spark, sf0001).collect()
-    b = jobs.load_merchant_categories_json(spark, sf0001).collect()
+    a = jobs.load_merchant_categories(spark, sf0001, "csv").collect()
+    b = jobs.load_merchant_categories(spark, sf0001, "json").collect()
     assert normalize_rows(a) == normalize_rows(b)
 
 
