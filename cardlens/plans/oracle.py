@@ -63,6 +63,7 @@ ORACLE_SQL: dict[str, str] = {
     "yearly_kpis": trends.YEARLY_KPIS_SQL,
     "metric_series": trends.METRIC_SERIES_SQL,
     "credit_tier_matrix": reports.CREDIT_TIER_MATRIX_SQL,
+    "segment_leaderboards": reports.SEGMENT_LEADERBOARDS_SQL,
     "customer_profile": lifecycle.CUSTOMER_PROFILE_SQL,
     "audit_domains": audits.AUDIT_DOMAINS_SQL,
     "audit_dependencies": audits.AUDIT_DEPENDENCIES_SQL,

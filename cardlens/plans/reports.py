@@ -67,3 +67,22 @@ SELECT a.age_group, count(*) FILTER (WHERE tier = 'poor') AS poor, count(*) FILT
   count(*) FILTER (WHERE tier = 'excellent') AS excellent
 FROM a LEFT JOIN c USING (age_group) GROUP BY a.age_group
 """)
+
+SEGMENT_LEADERBOARDS_SQL = with_clean("""
+, s AS (SELECT u.id AS user_id, u.gender,
+          CASE WHEN current_age BETWEEN 18 AND 29 THEN '18-29' WHEN current_age BETWEEN 30 AND 49 THEN '30-49' ELSE '50+' END
+            AS age_group, CAST(sum(t.amount) AS DECIMAL(22,2)) AS total_spent
+        FROM txc t JOIN users u ON u.id = t.client_id GROUP BY u.id, u.gender, u.current_age),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY gender, age_group ORDER BY total_spent DESC NULLS LAST, user_id)
+                     AS INTEGER) AS spending_rank FROM s),
+top AS (SELECT * FROM r WHERE spending_rank <= 10),
+cells AS (SELECT * FROM (VALUES ('Male', '18-29'), ('Male', '30-49'), ('Male', '50+'), ('Female', '18-29'),
+                               ('Female', '30-49'), ('Female', '50+')) t(gender, age_group)),
+lists AS (SELECT gender, age_group,
+            list({'spending_rank': spending_rank, 'user_id': user_id, 'total_spent': total_spent}
+                 ORDER BY spending_rank) AS users
+          FROM top GROUP BY gender, age_group)
+SELECT c.gender, c.age_group, coalesce(l.users, []) AS users,
+  CAST(coalesce(round((SELECT max(total_spent) FROM top) * 1.1, 2), 1000) AS DECIMAL(24,2)) AS chart_max
+FROM cells c LEFT JOIN lists l ON l.gender = c.gender AND l.age_group = c.age_group
+""")

@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(root: str):
@@ -31,6 +32,8 @@ def _norm(v):
         return ("f", f"{v:.9g}")
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
