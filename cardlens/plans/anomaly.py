@@ -110,15 +110,19 @@ def _client_weeks(tx: DataFrame, cards: DataFrame) -> DataFrame:
 def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than: int = 2) -> DataFrame:
     """Client weeks whose count is more than ``z`` population deviations from the client's mean.
 
-    Week numbers pool all years.  The threshold is tested in integers,
-    ``(n*x - s)^2 > z^2 * (n*q - s^2)``, so rows exactly at ``z`` are decided
-    the same way everywhere; the reported statistics are doubles.
+    Week numbers pool all years, so a client has at most 54 week rows and
+    the per-client statistics are a window partitioned by client over
+    those rows: bounded work per client, however active the client is.
+    The threshold is tested in integers, ``(n*x - s)^2 > z^2 * (n*q - s^2)``,
+    so rows exactly at ``z`` are decided the same way everywhere; the
+    reported statistics are doubles.
     """
     weeks = _client_weeks(tx, cards)
-    stats = weeks.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("weekly_transactions").alias("_s"),
-        F.sum(F.col("weekly_transactions") * F.col("weekly_transactions")).alias("_q"))
-    joined = weeks.join(stats, "client_id")
+    per_client = Window.partitionBy("client_id")
+    joined = weeks.select(
+        "*", F.count(F.lit(1)).over(per_client).alias("_n"),
+        F.sum("weekly_transactions").over(per_client).alias("_s"),
+        F.sum(F.col("weekly_transactions") * F.col("weekly_transactions")).over(per_client).alias("_q"))
     n, s, q, x = (F.col(c).cast("decimal(38,0)") for c in ("_n", "_s", "_q", "weekly_transactions"))
     var_n2 = n * q - s * s
     hits = joined.where((F.col("weekly_transactions") > more_than) & (var_n2 > 0)
@@ -151,15 +155,22 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per card owner with at least one signal, counting each signal.
 
     Uses the default parameters of the four signals over all rows, without
-    their top-k limits or zip match.  Each signal is reduced to a count per
-    client before the four are combined with full outer joins.
+    their top-k limits or zip match.  The two mean-based signals (amount
+    above 5x and above 2x the client's mean) are counted in one pass over
+    the rows; each signal is reduced to a count per client before the
+    three counts are combined with full outer joins.
     """
-    outsized = _above_client_mean(tx, cards, 5).groupBy("client_id").agg(F.count(F.lit(1)).alias("n_outsized"))
-    high = _above_client_mean(tx, cards, 2).groupBy("client_id").agg(F.count(F.lit(1)).alias("n_high"))
+    rows = tx.where(F.col("card_id").isNotNull() & F.col("amount").isNotNull()).join(
+        _client_card_stats(tx, cards), "card_id")
+    scaled = F.col("amount") * F.col("_n")
+    means = rows.groupBy("client_id").agg(
+        F.count(F.when(scaled > F.lit(5) * F.col("_sum"), 1)).alias("n_outsized"),
+        F.count(F.when(scaled > F.lit(2) * F.col("_sum"), 1)).alias("n_high"))
+    means = means.where((F.col("n_outsized") > 0) | (F.col("n_high") > 0))
     rapid = (with_client(rapid_alerts(tx).select("card_id"), cards)
              .groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rapid")))
     weeks = weekly_count_outliers(tx, cards).groupBy("client_id").agg(F.count(F.lit(1)).alias("n_outlier_weeks"))
-    out = outsized.join(rapid, "client_id", "full").join(weeks, "client_id", "full").join(high, "client_id", "full")
+    out = means.join(rapid, "client_id", "full").join(weeks, "client_id", "full")
     return out.select("client_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ("n_outsized", "n_rapid", "n_outlier_weeks", "n_high")])
 

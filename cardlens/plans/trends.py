@@ -149,13 +149,11 @@ def metric_series(yoy: DataFrame, year: int = 2018,
     if unknown:
         raise ValueError(f"unknown metrics {unknown}; choose from {sorted(METRIC_COLUMNS)}")
     chosen = yoy.where(F.col("year") == year)
-    parts = [chosen.select("month", F.lit(m).alias("metric"),
-                           F.col(METRIC_COLUMNS[m]).cast(SUM_TYPE).alias("value"), "yoy_pct_change")
-             for m in metrics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("month", "metric")
+    entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(METRIC_COLUMNS[m]).cast(SUM_TYPE).alias("value"))
+                        for m in metrics])
+    return (chosen.select("month", "yoy_pct_change", F.explode(entries).alias("_e"))
+            .select("month", "_e.metric", "_e.value", "yoy_pct_change")
+            .orderBy("month", "metric"))
 
 
 def available_years(yoy: DataFrame) -> DataFrame:
