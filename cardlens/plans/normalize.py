@@ -26,7 +26,7 @@ USE_CHIP_VALUES = ["Swipe Transaction", "Online Transaction", "Chip Transaction"
 ERROR_LABELS = ["Bad Card Number", "Bad CVV", "Bad Expiration", "Bad PIN", "Bad Zipcode",
                 "Insufficient Balance", "Technical Glitch"]
 
-# Columns a raw transaction copy repeats exactly; de-duplication groups on all of them.
+# Raw columns a transaction copy repeats exactly; de-duplication groups on all of them.
 TX_IDENTITY = ["id", "date", "card_id", "amount", "merchant_id", "mcc"]
 
 USER_MONEY_COLUMNS = ["per_capita_income", "yearly_income", "total_debt"]
@@ -112,13 +112,16 @@ def build_transactions(raw_tx: DataFrame) -> DataFrame:
     zip codes and transaction errors).  Orphan cards and codes and late
     rows are kept.
 
-    Raw rows with equal ids are exact copies, so de-duplicating on the
-    fixed-width identity columns ``TX_IDENTITY`` gives one row per id while
+    Raw rows with equal ids are exact copies, so de-duplicating the raw
+    rows on the identity columns ``TX_IDENTITY`` gives one row per id while
     letting Catalyst push filters on date, card, amount, merchant or code
-    below the de-duplication shuffle and into the Parquet scan.  The
-    text columns are carried only when a query reads them.
+    below the de-duplication shuffle (a filter on the parsed amount is
+    rewritten onto the raw text) and date and card filters into the
+    Parquet scan.  Parsing runs after the shuffle, once per distinct row
+    and spread over all reduce tasks.  The other text columns are carried
+    only when a query reads them.
     """
-    return one_row_per_key(typed_transactions(raw_tx), TX_IDENTITY)
+    return typed_transactions(one_row_per_key(raw_tx, TX_IDENTITY))
 
 
 def build_zip_codes(raw_tx: DataFrame) -> DataFrame:
