@@ -14,7 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.plans import anomaly, audits, lifecycle, load, normalize, profile, reports, spending, trends, validate
+from cardlens.plans import (
+    anomaly, audits, errors, lifecycle, load, normalize, profile, reports, spending, trends, validate,
+)
 from cardlens.plans.context import CardTables
 from cardlens.sources.merchant_categories import load_merchant_categories as categories_from
 from cardlens.sources.tables import output_root, read_table
@@ -290,6 +292,10 @@ def habitual_high_spenders(spark, root):
     return anomaly.habitual_high_spenders(t.transactions, t.cards, t.users)
 
 
+def error_label_trend(spark, root):
+    return errors.error_label_trend(_t(spark, root).raw("transactions_data"))
+
+
 def client_fraud_signals(spark, root):
     t = _t(spark, root)
     return anomaly.client_fraud_signals(t.transactions, t.cards)

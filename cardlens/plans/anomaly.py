@@ -99,25 +99,32 @@ def rapid_transactions(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: s
     return rapid_alerts(tx, start, end, minutes).orderBy("card_id", "current_trans_time", "id")
 
 
-def _client_weeks(tx: DataFrame, cards: DataFrame) -> DataFrame:
+def _client_weeks(tx: DataFrame, cards: DataFrame, by_year: bool = False) -> DataFrame:
+    week_keys = [week_number_sunday("date").alias("week_number")]
+    if by_year:
+        week_keys.insert(0, F.year("date").alias("year"))
+    names = ["year", "week_number"] if by_year else ["week_number"]
     per_card_week = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-                     .groupBy("card_id", week_number_sunday("date").alias("week_number"))
+                     .groupBy("card_id", *week_keys)
                      .agg(F.count(F.lit(1)).alias("n")))
     return (with_client(per_card_week, cards)
-            .groupBy("client_id", "week_number").agg(F.sum("n").alias("weekly_transactions")))
+            .groupBy("client_id", *names).agg(F.sum("n").alias("weekly_transactions")))
 
 
-def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than: int = 2) -> DataFrame:
+def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than: int = 2,
+                          by_year: bool = False) -> DataFrame:
     """Client weeks whose count is more than ``z`` population deviations from the client's mean.
 
-    Week numbers pool all years, so a client has at most 54 week rows and
-    the per-client statistics are a window partitioned by client over
-    those rows: bounded work per client, however active the client is.
+    By default week numbers pool all years, so a client has at most 54 week
+    rows and the per-client statistics are a window partitioned by client
+    over those rows: bounded work per client, however active the client
+    is.  ``by_year=True`` keeps the years apart and adds a ``year`` column
+    (at most 54 rows per client and year).
     The threshold is tested in integers, ``(n*x - s)^2 > z^2 * (n*q - s^2)``,
     so rows exactly at ``z`` are decided the same way everywhere; the
     reported statistics are doubles.
     """
-    weeks = _client_weeks(tx, cards)
+    weeks = _client_weeks(tx, cards, by_year)
     per_client = Window.partitionBy("client_id")
     joined = weeks.select(
         "*", F.count(F.lit(1)).over(per_client).alias("_n"),
@@ -129,10 +136,11 @@ def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than
                         & ((n * x - s) * (n * x - s) > F.lit(z * z) * var_n2))
     mean = F.col("_s") / F.col("_n")
     std = F.sqrt(var_n2.cast("double")) / F.col("_n")
-    return (hits.select("client_id", "week_number", "weekly_transactions",
+    keys = ["client_id", "year", "week_number"] if by_year else ["client_id", "week_number"]
+    return (hits.select(*keys, "weekly_transactions",
                         mean.cast("double").alias("customer_mean"), std.alias("customer_std"))
             .withColumn("z_score", (F.col("weekly_transactions") - F.col("customer_mean")) / F.col("customer_std"))
-            .orderBy(F.desc("weekly_transactions"), "client_id", "week_number"))
+            .orderBy(F.desc("weekly_transactions"), *keys))
 
 
 def habitual_high_spenders(tx: DataFrame, cards: DataFrame, users: DataFrame, factor: float = 2,

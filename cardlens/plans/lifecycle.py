@@ -121,11 +121,17 @@ def win_back_list(detail: DataFrame, k: int = 10) -> DataFrame:
 
 # --- RFM -----------------------------------------------------------------
 
-def _rfm_base(tx: DataFrame, cards: DataFrame, as_of: str) -> DataFrame:
-    """Per client: recency_days, frequency, monetary and the three non-null sort keys."""
+def _rfm_base(tx: DataFrame, cards: DataFrame, as_of: str, invert_recency: bool = False) -> DataFrame:
+    """Per client: recency_days, frequency, monetary and the three non-null sort keys.
+
+    ``invert_recency=True`` reproduces the older convention of last date
+    minus ``as_of`` (a negative number), under which the most recent
+    customers get the lowest recency score.
+    """
     activity = client_activity(tx, cards)
+    recency = _days_inactive(as_of)
     base = activity.select(
-        "client_id", _days_inactive(as_of).alias("recency_days"),
+        "client_id", (-recency if invert_recency else recency).alias("recency_days"),
         F.col("lifetime_transactions").alias("frequency"), F.col("total").alias("monetary"))
     return base.select(
         "*",
@@ -153,14 +159,14 @@ def _rfm_finish(scored: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def rfm_segments(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31",
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE, invert_recency: bool = False) -> DataFrame:
     """Recency, frequency and spend quintiles (exact ``NTILE(5)``) with an RFM segment.
 
     Scores are taken over all card owners, then only users are kept.
     The per-client table is checkpointed once and each score is a
     distributed tiling of it; the three score tables are joined on client.
     """
-    base = _rfm_base(tx, cards, as_of).checkpoint(eager=True)
+    base = _rfm_base(tx, cards, as_of, invert_recency).checkpoint(eager=True)
     scored = base.select("client_id", "recency_days", "frequency", "monetary")
     for name, keys in RFM_KEYS.items():
         tiles = ntile(base.select(*set(keys)), keys, 5, name, rows_per_range=rows_per_range, checkpoint=False)

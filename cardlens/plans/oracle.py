@@ -5,7 +5,9 @@ independently, over the raw tables registered as views under their own
 names.  Tests run both and compare the rows.
 """
 
-from cardlens.plans import anomaly, audits, lifecycle, load, normalize, profile, reports, spending, trends, validate
+from cardlens.plans import (
+    anomaly, audits, errors, lifecycle, load, normalize, profile, reports, spending, trends, validate,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "build_users": normalize.BUILD_USERS_SQL,
@@ -60,6 +62,7 @@ ORACLE_SQL: dict[str, str] = {
     "churn_action_plan": lifecycle.CHURN_ACTION_PLAN_SQL,
     "win_back_list": lifecycle.WIN_BACK_LIST_SQL,
     "client_fraud_signals": anomaly.CLIENT_FRAUD_SIGNALS_SQL,
+    "error_label_trend": errors.ERROR_LABEL_TREND_SQL,
     "yearly_kpis": trends.YEARLY_KPIS_SQL,
     "metric_series": trends.METRIC_SERIES_SQL,
     "credit_tier_matrix": reports.CREDIT_TIER_MATRIX_SQL,

@@ -17,3 +17,22 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
     return spark.read.parquet(raw_path(root, name))
+
+
+def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Positional CSV scan of raw text files, every field read as a string.
+
+    The header line is skipped, fields are comma-separated and ``"``-quoted,
+    and LF or CRLF line ends are accepted.  ``columns`` names the fields
+    in file order; malformed lines keep their text in ``_corrupt_record``
+    instead of failing the load.  File splits, not a chunk loop, bound the
+    memory each task needs.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
+                          + [T.StructField("_corrupt_record", T.StringType())])
+    return (spark.read.schema(schema)
+            .options(header=True, quote='"', escape='"', mode="PERMISSIVE",
+                     columnNameOfCorruptRecord="_corrupt_record", multiLine=False)
+            .csv(path))

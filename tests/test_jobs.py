@@ -111,3 +111,18 @@ def test_quarantine_splits_every_row(spark, sf0001):
     ids = {r.id for r in failing.collect()}
     total = spark.read.parquet(f"{sf0001}/transactions_data.parquet").select("id").distinct().count()
     assert 0 < len(ids) < total
+
+
+def test_weekly_outliers_by_year_keeps_years_apart(spark, sf001):
+    from cardlens.plans import anomaly
+    t = CardTables.from_raw(spark, sf001)
+    rows = anomaly.weekly_count_outliers(t.transactions, t.cards, by_year=True).collect()
+    assert rows and all(r.year is not None and 0 <= r.week_number <= 53 for r in rows)
+
+
+def test_rfm_invert_recency_flips_sign(spark, sf001):
+    t = CardTables.from_raw(spark, sf001)
+    plain = {r.client_id: r.recency_days for r in lifecycle.rfm_segments(t.transactions, t.cards, t.users).collect()}
+    flipped = {r.client_id: r.recency_days
+               for r in lifecycle.rfm_segments(t.transactions, t.cards, t.users, invert_recency=True).collect()}
+    assert all(flipped[k] == (-v if v is not None else None) for k, v in plain.items())
