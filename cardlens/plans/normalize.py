@@ -157,10 +157,17 @@ def build_transaction_errors(raw_tx: DataFrame) -> DataFrame:
 def transaction_sample(transactions: DataFrame, modulus: int = 133, cap: int = 100_000) -> DataFrame:
     """Deterministic sample: ids that are multiples of ``modulus``, the ``cap`` smallest.
 
-    The modulus filter runs before the shuffle and the cap is a top-k, so
-    at most ``cap`` rows per task reach the final merge.
+    A plain ``orderBy('id').limit(cap)`` keeps up to ``cap`` rows in every
+    task and merges them all in one task.  Instead the qualifying rows get
+    their exact position in id order from the distributed range-numbering
+    operator, and rows at positions below ``cap`` are kept: no task ever
+    holds more than one id range.
     """
-    return transactions.where(F.col("id") % modulus == 0).orderBy("id").limit(cap)
+    from cardlens.operators.positions import global_positions
+
+    qualifying = transactions.where(F.col("id") % modulus == 0)
+    placed, _ = global_positions(qualifying, ["id"], "_pos")
+    return placed.where(F.col("_pos") < cap).drop("_pos")
 
 
 # --- reference SQL (DuckDB) used by the tests ------------------------------

@@ -66,10 +66,21 @@ def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = N
 
 
 def new_rows(batch: DataFrame, table: str) -> DataFrame:
-    """Cleaned rows of a micro-batch whose ids the table does not hold yet."""
+    """Cleaned rows of a micro-batch whose ids the table does not hold yet.
+
+    A repeated row is an exact copy, so it carries its original's date
+    and the original sits in the same month folder.  Only the stored ids
+    of the batch's months are read (partition pruning), not the whole table.
+    """
     spark = batch.sparkSession
-    cleaned = typed_transactions(batch).dropDuplicates(["id"])
-    stored_ids = read_stored(spark, table).select("id")
+    cleaned = typed_transactions(batch).dropDuplicates(["id"]).withColumn("month", month_text("date"))
+    # One value per calendar month present in the batch: bounded by the calendar span.
+    months = [r.month for r in cleaned.select("month").distinct().collect()]
+    known = [m for m in months if m is not None]
+    in_months = F.col("month").isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        in_months = in_months | F.col("month").isNull()
+    stored_ids = read_stored(spark, table).where(in_months).select("id")
     return cleaned.join(stored_ids, "id", "left_anti")
 
 
@@ -81,7 +92,7 @@ def append_batch(batch: DataFrame, batch_id: int, table: str,
     if not committed(spark, folder):
         if _fs_exists(spark, folder):
             raise RuntimeError(f"{folder} holds an incomplete write; inspect it before restarting")
-        fresh = new_rows(batch, table).withColumn("month", month_text("date"))
+        fresh = new_rows(batch, table)
         (fresh.repartitionByRange("month", "card_id", "date", "id")
          .write.partitionBy("month").parquet(folder))
     if after is not None:

@@ -1,54 +1,98 @@
 """Rapid-use alerts kept correct while transactions stream in, late rows included.
 
-An arriving row can create an alert (against the card's previous row) and
-can change the alert of the card's next row.  Each micro-batch appends its
-new rows, then recomputes the alerts of the cards it touched from their
-stored rows inside the alert period, and appends both the alerts and the
-list of recomputed cards to logs under ``batch_id=N``.  The current alerts
-of a card are those of the latest batch that recomputed it, so an alert a
-late row invalidates disappears, and replays are harmless.
+An alert compares a row with the card's previous kept row and needs a gap
+under ``minutes``.  So an arriving row ``x`` at time ``t`` can change the
+alert of only two kinds of row: ``x`` itself, and rows of the same card in
+``[t, t + minutes)`` whose previous row ``x`` may now be.  The previous row
+of any such row lies in ``[t - minutes, t + minutes]``.  Each micro-batch therefore:
+
+1. appends its new rows (:mod:`cardlens.streaming.ingest`);
+2. finds the stored kept rows of the same card within ``minutes`` of each
+   new row, as an equi-join on (card, time bucket) against the new rows
+   spread over their neighbouring buckets, which is a range join without a
+   cross product;
+3. re-evaluates the alert of every row in ``[t, t + minutes)`` from those
+   candidates;
+4. appends the evaluations to a log under ``batch_id=N``.
+
+The current alerts are the latest evaluation of each row that is an alert.
+Work per batch grows with the rows near the new ones, not with the table,
+and replays rewrite nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.plans.anomaly import rapid_alerts
 from cardlens.streaming.ingest import committed, read_stored, run_ingest
 
 
-def _refresh_cards(table: str, alerts: str, start: str, end: str, minutes: int):
+def _seconds(c: str) -> Column:
+    """Seconds since 1970-01-01 of a zone-less timestamp, free of any session time zone."""
+    col = F.col(c)
+    return (F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col))
+
+
+def _kept(df: DataFrame, start: str, end: str) -> DataFrame:
+    return df.where((F.col("amount") > 0)
+                    & F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+
+
+def _card_key(prefix: str = "") -> list[Column]:
+    """Null-safe equi-join key for card ids: a null card is one card."""
+    return [F.col("card_id").isNull().alias(f"{prefix}_null"), F.coalesce("card_id", F.lit(0)).alias(f"{prefix}_card")]
+
+
+def _refresh_alerts(table: str, alerts: str, start: str, end: str, minutes: int):
+    width = int(minutes * 60)
+
     def refresh(batch_rows: DataFrame, batch_id: int) -> None:
         spark = batch_rows.sparkSession
-        done = f"{alerts.rstrip('/')}/recomputed/batch_id={batch_id}"
-        out = f"{alerts.rstrip('/')}/alerts/batch_id={batch_id}"
-        if committed(spark, done):
+        out = f"{alerts.rstrip('/')}/batch_id={batch_id}"
+        if committed(spark, out):
             return
-        touched = batch_rows.select("card_id").distinct()
-        stored = read_stored(spark, table).where(F.col("month").between(start[:7], end[:7]))
-        rows = stored.join(touched, stored["card_id"].eqNullSafe(touched["card_id"]), "left_semi")
-        if not committed(spark, out):
-            rapid_alerts(rows, start, end, minutes).write.parquet(out)
-        touched.write.parquet(done)
+        arrived = (_kept(batch_rows, start, end)
+                   .select(*_card_key("n"), _seconds("date").alias("_t"))
+                   .withColumn("_bucket", F.floor(F.col("_t") / width))
+                   .withColumn("_bucket", F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"),
+                                                            F.col("_bucket") + 1))))
+        stored = _kept(read_stored(spark, table).where(F.col("month").between(start[:7], end[:7])), start, end)
+        stored = stored.select("id", "card_id", "merchant_id", "date", "amount", *_card_key("s"),
+                               _seconds("date").alias("_s"))
+        stored = stored.withColumn("_bucket", F.floor(F.col("_s") / width))
+        near = stored.join(arrived, (stored["s_null"] == arrived["n_null"]) & (stored["s_card"] == arrived["n_card"])
+                           & (stored["_bucket"] == arrived["_bucket"]))
+        near = near.where(F.abs(F.col("_s") - F.col("_t")) <= width)
+        # Rows whose alert the arrivals can change: at or after an arrival, less than `width` later.
+        flagged = near.select("id", ((F.col("_s") >= F.col("_t")) & (F.col("_s") - F.col("_t") < width)).alias("_target"))
+        targets = flagged.groupBy("id").agg(F.max("_target").alias("_target")).where("_target").select("id")
+        candidates = near.select("id", "card_id", "merchant_id", "date", "amount").distinct()
+        found = rapid_alerts(candidates, start, end, minutes)
+        evaluated = (candidates.join(targets, "id", "left_semi").select("id", "card_id")
+                     .join(found.drop("card_id"), "id", "left")
+                     .withColumn("is_alert", F.col("current_trans_time").isNotNull()))
+        evaluated.write.parquet(out)
+
     return refresh
 
 
 def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """Alerts of each card from the latest batch that recomputed it."""
-    root = alerts.rstrip("/")
-    recomputed = spark.read.parquet(f"{root}/recomputed")
-    latest = recomputed.groupBy("card_id").agg(F.max("batch_id").alias("batch_id"))
-    found = spark.read.parquet(f"{root}/alerts")
-    keep = found.join(latest, found["card_id"].eqNullSafe(latest["card_id"])
-                      & (found["batch_id"] == latest["batch_id"]), "left_semi")
-    return keep.drop("batch_id")
+    """Alerts standing after the latest evaluation of each row."""
+    log = spark.read.parquet(alerts)
+    cols = [c for c in log.columns if c not in ("id", "batch_id")]
+    latest = log.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_e"))
+    return (latest.select("id", "_e.*").where(F.col("is_alert"))
+            .select("id", "card_id", "current_merchant_id", "current_trans_time", "prev_trans_time",
+                    "current_amount", "prev_amount", "amount_diff"))
 
 
 def rapid_transactions_stream(spark: SparkSession, source: str, table: str, alerts: str, checkpoint: str,
                               start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",
                               minutes: int = 2, files_per_batch: int | None = None) -> DataFrame:
     """Stream raw rows under ``source``, keep rapid-use alerts current, return them."""
-    run_ingest(spark, source, table, checkpoint, after=_refresh_cards(table, alerts, start, end, minutes),
+    run_ingest(spark, source, table, checkpoint, after=_refresh_alerts(table, alerts, start, end, minutes),
                files_per_batch=files_per_batch)
     return current_alerts(spark, alerts).orderBy("card_id", "current_trans_time", "id")

@@ -126,3 +126,11 @@ def test_rfm_invert_recency_flips_sign(spark, sf001):
     flipped = {r.client_id: r.recency_days
                for r in lifecycle.rfm_segments(t.transactions, t.cards, t.users, invert_recency=True).collect()}
     assert all(flipped[k] == (-v if v is not None else None) for k, v in plain.items())
+
+
+def test_sample_cap_keeps_smallest_ids(spark, sf0001):
+    from cardlens.plans import normalize
+    t = CardTables.from_raw(spark, sf0001)
+    got = [r.id for r in normalize.transaction_sample(t.transactions, 133, 5).collect()]
+    ids = sorted(r.id for r in t.transactions.where(F.col("id") % 133 == 0).select("id").collect())
+    assert sorted(got) == ids[:5] and len(ids) > 5

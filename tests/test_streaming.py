@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -57,3 +58,33 @@ def test_streams_survive_restarts(spark, sf0001):
     # Running again with nothing new changes nothing.
     again = ingest.append_transactions_stream(spark, src, table, ckpt)
     assert again.count() == want.count()
+
+
+RAW_SCHEMA = ("id long, date timestamp_ntz, client_id long, card_id long, amount string, use_chip string, "
+              "merchant_id long, merchant_city string, merchant_state string, zip string, mcc int, errors string")
+
+
+def _raw(i, when, card, amount, merchant):
+    # Made-up raw transaction for the test.
+    return (i, when, 1, card, amount, "Chip Transaction", merchant, "Townsville", "ZZ", "12345.0", 5411, None)
+
+
+def test_late_row_between_an_alert_pair_replaces_it(spark):
+    t0 = dt.datetime(2019, 6, 1, 10, 0)
+    first = [_raw(1, t0, 7, "$10.00", 1),
+             _raw(2, t0 + dt.timedelta(seconds=90), 7, "$20.00", 2),        # alert against row 1
+             _raw(3, t0, None, "$5.00", 4),
+             _raw(4, t0 + dt.timedelta(seconds=30), None, "$6.00", 5)]     # alert on the null card
+    late = [_raw(5, t0 + dt.timedelta(seconds=60), 7, "$15.00", 2),         # now row 2's previous: same merchant
+            _raw(1, t0, 7, "$10.00", 1)]                                    # a repeat of row 1
+    folder = tempfile.mkdtemp(prefix="cardlens-late-")
+    src = f"{folder}/arrived"
+    spark.createDataFrame(first, RAW_SCHEMA).coalesce(1).write.parquet(f"{src}/a")
+    got1 = rapid.rapid_transactions_stream(spark, f"{src}/*", f"{folder}/tx", f"{folder}/alerts", f"{folder}/ck")
+    assert sorted(r.id for r in got1.collect()) == [2, 4]
+    spark.createDataFrame(late, RAW_SCHEMA).coalesce(1).write.parquet(f"{src}/b")
+    got2 = rapid.rapid_transactions_stream(spark, f"{src}/*", f"{folder}/tx", f"{folder}/alerts", f"{folder}/ck")
+    everything = spark.createDataFrame(first + late, RAW_SCHEMA)
+    want = anomaly.rapid_transactions(normalize.build_transactions(everything))
+    assert normalize_rows(got2.collect()) == normalize_rows(want.collect())
+    assert sorted(r.id for r in got2.collect()) == [4, 5]
