@@ -1,12 +1,19 @@
 """Monthly totals kept current while transactions stream in.
 
-Each micro-batch appends its new rows (see :mod:`cardlens.streaming.ingest`)
-and then recomputes the totals of just the months it touched from the
-stored rows of those months (partition pruning on ``month``), joined to
-the cards table.  The recomputed rows are appended to a summary log under
-``batch_id=N``; the current summary keeps, per month, the row of the
-latest batch.  A late row therefore updates its own month, a repeated row
-changes nothing, and a replayed batch writes the same figures again.
+Each micro-batch appends its new rows (see :mod:`cardlens.streaming.ingest`;
+repeats are already gone), then:
+
+1. writes its additive deltas, rows, amount sum and non-null amount count
+   per ``(month, client)``, to ``deltas/batch_id=N``;
+2. rebuilds the totals of just the months it touched from the delta log of
+   those months (partition-pruned), and appends them to
+   ``totals/batch_id=N``.
+
+The exact count of active clients is the number of ``(month, client)``
+groups, and the deltas are far smaller than the rows.  The current summary
+keeps each month's row from the latest batch, so a late row updates its
+own month, a repeated row changes nothing, and a replayed batch skips
+whatever it already committed.
 """
 
 from __future__ import annotations
@@ -15,8 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlens.plans.trends import monthly_totals
-from cardlens.streaming.ingest import committed, read_stored, run_ingest
+from cardlens.functions.calendar import month_text
+from cardlens.plans.common import SUM_TYPE, mean_2, with_client
+from cardlens.streaming.ingest import committed, run_ingest
+
+DELTA_SCHEMA = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("total", T.DecimalType(22, 2)), T.StructField("n_amount", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("month", T.StringType())])
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("total_transactions", T.LongType()),
@@ -24,22 +37,51 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("avg_transaction_size", T.DecimalType(16, 2)), T.StructField("batch_id", T.LongType())])
 
 
-def _refresh_months(cards: DataFrame, table: str, summary: str):
+def month_client_deltas(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Rows, amount sum and non-null amount count per ``(month, client)`` of new rows."""
+    per_card = (rows.where(F.col("date").isNotNull() & F.col("card_id").isNotNull())
+                .groupBy(month_text("date").alias("month"), "card_id")
+                .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total"),
+                     F.count("amount").alias("n_amount")))
+    return (with_client(per_card, cards).groupBy("month", "client_id")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").cast(SUM_TYPE).alias("total"),
+                 F.sum("n_amount").alias("n_amount")))
+
+
+def totals_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Monthly totals from any number of delta batches."""
+    per_client = deltas.groupBy("month", "client_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.sum("n_amount").alias("n_amount"))
+    agg = per_client.groupBy("month").agg(
+        F.sum("n_rows").alias("total_transactions"), F.count(F.lit(1)).alias("active_customers"),
+        F.sum("total").cast(SUM_TYPE).alias("total_spend"), F.sum("n_amount").alias("_n"))
+    return agg.select("month", "total_transactions", "active_customers", "total_spend",
+                      mean_2("total_spend", "_n").alias("avg_transaction_size"))
+
+
+def _refresh_months(cards: DataFrame, summary: str):
+    root = summary.rstrip("/")
+
     def refresh(batch_rows: DataFrame, batch_id: int) -> None:
         spark = batch_rows.sparkSession
-        folder = f"{summary.rstrip('/')}/batch_id={batch_id}"
-        if committed(spark, folder):
+        deltas_out = f"{root}/deltas/batch_id={batch_id}"
+        totals_out = f"{root}/totals/batch_id={batch_id}"
+        if not committed(spark, deltas_out):
+            month_client_deltas(batch_rows, cards).write.partitionBy("month").parquet(deltas_out)
+        if committed(spark, totals_out):
             return
         # One value per calendar month in the batch: bounded by the calendar span.
-        months = [r.month for r in batch_rows.where(F.col("month").isNotNull()).select("month").distinct().collect()]
-        stored = read_stored(spark, table).where(F.col("month").isin(months))
-        monthly_totals(stored, cards).write.parquet(folder)
+        months = [r.month for r in spark.read.schema(DELTA_SCHEMA).parquet(deltas_out)
+                  .select("month").distinct().collect()]
+        log = spark.read.schema(DELTA_SCHEMA).parquet(f"{root}/deltas").where(F.col("month").isin(months))
+        totals_from_deltas(log).write.parquet(totals_out)
+
     return refresh
 
 
 def current_summary(spark: SparkSession, summary: str) -> DataFrame:
-    """Latest totals per month from the summary log."""
-    log = spark.read.schema(SUMMARY_SCHEMA).parquet(summary)
+    """Latest totals per month from the totals log."""
+    log = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary.rstrip('/')}/totals")
     latest = log.groupBy("month").agg(F.max_by(F.struct(*[c for c in log.columns if c != "month"]),
                                                "batch_id").alias("_r"))
     return latest.select("month", "_r.total_transactions", "_r.active_customers", "_r.total_spend",
@@ -49,6 +91,6 @@ def current_summary(spark: SparkSession, summary: str) -> DataFrame:
 def monthly_summary_stream(spark: SparkSession, source: str, cards: DataFrame, table: str, summary: str,
                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream raw rows under ``source``, keep monthly totals current, return the totals."""
-    run_ingest(spark, source, table, checkpoint, after=_refresh_months(cards, table, summary),
+    run_ingest(spark, source, table, checkpoint, after=_refresh_months(cards, summary),
                files_per_batch=files_per_batch)
     return current_summary(spark, summary)
