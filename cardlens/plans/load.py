@@ -64,17 +64,24 @@ def transactions_in_range(spark: SparkSession, path: str, start: str, end: str)
 
 
 def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataFrame, raw_mcc: DataFrame,
-                       out_root: str, audit: bool = True) -> DataFrame:
+                       out_root: str, audit: bool = True, quarantine: bool = False) -> DataFrame:
     """Build and write the seven tables under ``out_root``, replacing earlier copies.
 
     The raw transaction scan feeds three tables (zip codes, facts, errors),
     so it is persisted (memory, spilling to disk) for the run and released
     afterwards.  Returns ``(table_name, row_count)`` read from the written
     tables.  With ``audit`` the key, reference and domain audits of the
-    raw inputs are written under ``out_root/audits`` after the load.
+    raw inputs are written under ``out_root/audits`` after the load.  With
+    ``quarantine`` the raw transactions are first checked against the load
+    rules; failing rows and their reasons go to ``out_root/quarantine`` and
+    only passing rows reach the three transaction tables.
     """
+    from cardlens.plans.validate import quarantine_raw_transactions
+
     spark = raw_tx.sparkSession
     root = out_root.rstrip("/")
+    if quarantine:
+        raw_tx = quarantine_raw_transactions(raw_tx, raw_cards, raw_mcc, f"{root}/quarantine")
     tx_scan = raw_tx.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         built = {

@@ -134,3 +134,14 @@ def test_sample_cap_keeps_smallest_ids(spark, sf0001):
     got = [r.id for r in normalize.transaction_sample(t.transactions, 133, 5).collect()]
     ids = sorted(r.id for r in t.transactions.where(F.col("id") % 133 == 0).select("id").collect())
     assert sorted(got) == ids[:5] and len(ids) > 5
+
+
+def test_load_with_quarantine_keeps_only_passing_rows(spark, sf0001):
+    t = CardTables.from_raw(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="cardlens-load-")
+    counts = {r.table_name: r.row_count for r in load.load_card_database(
+        t.raw("users_data"), t.raw("cards_data"), t.raw("transactions_data"), t.raw("mcc_codes"), folder,
+        audit=False, quarantine=True).collect()}
+    failing = {r.id for r in jobs.validate_raw_transactions(spark, sf0001).collect()}
+    total = t.transactions.count()
+    assert counts["transactions"] == total - len(failing)
