@@ -2,8 +2,8 @@
 
 A band is an ordered list of ``(label, lower, upper)`` rules with inclusive
 bounds, checked in order, plus a catch-all label for everything else
-(nulls included).  ``band(col, BAND)`` turns one into a ``CASE WHEN`` chain,
-so bucketing stays a JVM expression.
+(nulls included).  ``band(value_sql, BAND)`` turns one into a ``CASE WHEN``
+expression, so bucketing stays a JVM expression.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlens.functions.sql_text import ident, literal
+
 
 @dataclass(frozen=True)
 class Band:
@@ -26,18 +28,18 @@ class Band:
         return [r[0] for r in self.rules] + [self.otherwise]
 
 
-def band(c: Column | str, spec: Band) -> Column:
-    """Label of the first rule whose inclusive range holds the value."""
-    c = F.col(c) if isinstance(c, str) else c
-    expr = None
+def band(value_sql: str, spec: Band) -> Column:
+    """Label of the first rule whose inclusive range holds the value.
+
+    ``value_sql`` is a column name or any Spark SQL expression; the result
+    is one ``CASE WHEN`` expression.
+    """
+    value = ident(value_sql) if value_sql.isidentifier() else f"({value_sql})"
+    whens = []
     for label, lo, hi in spec.rules:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (c >= lo)
-        if hi is not None:
-            cond = cond & (c <= hi)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(spec.otherwise)
+        conds = ([f"{value} >= {lo}"] if lo is not None else []) + ([f"{value} <= {hi}"] if hi is not None else [])
+        whens.append(f"WHEN {' AND '.join(conds)} THEN {literal(label)}")
+    return F.expr(f"CASE {' '.join(whens)} ELSE {literal(spec.otherwise)} END")
 
 
 # Age bands in years: four-, three- and six-way splits.

@@ -3,22 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlens.functions.sql_text import ident
 
-def zip_value(c: Column | str) -> Column:
-    """Five-character zip code of a raw zip text, null when blank.
+
+def zip_sql(column: str) -> str:
+    """Spark SQL text of the zip value of the text column ``column``."""
+    t = f"trim({ident(column)})"
+    cut = (f"(CASE WHEN contains({t}, '-') THEN substr({t}, 1, 5) "
+           f"WHEN endswith({t}, '.0') THEN substr({t}, 1, length({t}) - 2) "
+           f"WHEN endswith({t}, '.') THEN substr({t}, 1, length({t}) - 1) ELSE {t} END)")
+    padded = (f"(CASE WHEN {cut} <> '' AND translate({cut}, '0123456789', '') = '' AND length({cut}) < 5 "
+              f"THEN lpad({cut}, 5, '0') ELSE {cut} END)")
+    return f"nullif({padded}, '')"
+
+
+def zip_value(column: str) -> Column:
+    """Five-character zip code of a raw zip text column, null when blank.
 
     Rule: trim; a value holding ``-`` keeps its first 5 characters; otherwise
     a trailing ``.0`` or ``.`` is dropped; all-digit values are left-padded
-    with ``0`` to 5 characters; blank and null become null.  Character-level
-    functions only, so it stays cheap per row.
+    with ``0`` to 5 characters; blank and null become null.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    t = F.trim(c)
-    n = F.length(t)
-    cut = (F.when(t.contains("-"), t.substr(1, 5))
-           .when(t.endswith(".0"), t.substr(F.lit(1), n - 2))
-           .when(t.endswith("."), t.substr(F.lit(1), n - 1))
-           .otherwise(t))
-    digits = (F.translate(cut, "0123456789", "") == "") & (cut != "")
-    padded = F.when(digits & (F.length(cut) < 5), F.lpad(cut, 5, "0")).otherwise(cut)
-    return F.when(padded != "", padded)
+    return F.expr(zip_sql(column))

@@ -154,7 +154,7 @@ def _rfm_finish(scored: DataFrame, users: DataFrame) -> DataFrame:
     return (scored.join(users.select(F.col("id").alias("client_id")), "client_id", "left_semi")
             .select("client_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                     F.round(total.cast("decimal(10,0)") / 3, 2).cast("decimal(5,2)").alias("rfm_composite"),
-                    band(total, RFM).alias("customer_segment"))
+                    band("r_score + f_score + m_score", RFM).alias("customer_segment"))
             .orderBy(F.desc("rfm_composite"), "client_id"))
 
 

@@ -99,7 +99,7 @@ def card_counts(cards: DataFrame) -> DataFrame:
 def holdings_by_credit_tier(users: DataFrame, cards: DataFrame) -> DataFrame:
     """Users and mean debt per HOLDINGS x CREDIT3 cell, counting the cards actually held."""
     held = (users.join(card_counts(cards).withColumnRenamed("client_id", "id"), "id", "left")
-            .select(band(F.coalesce("n_cards", F.lit(0)), HOLDINGS).alias("holding_tier"),
+            .select(band("coalesce(n_cards, 0)", HOLDINGS).alias("holding_tier"),
                     band("credit_score", CREDIT3).alias("credit_tier"), "total_debt"))
     return (held.groupBy("holding_tier", "credit_tier")
             .agg(F.count(F.lit(1)).alias("customer_count"),

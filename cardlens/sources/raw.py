@@ -12,11 +12,31 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Column types of the raw tables as they arrive (texts that hold numbers stay texts).
+RAW_SCHEMAS = {
+    "users_data": "id bigint, current_age int, retirement_age int, birth_year int, birth_month int, gender string, "
+                  "address string, latitude string, longitude string, per_capita_income string, "
+                  "yearly_income string, total_debt string, credit_score int, num_credit_cards int",
+    "cards_data": "id bigint, client_id bigint, card_brand string, card_type string, card_number bigint, "
+                  "expires string, cvv int, has_chip string, num_cards_issued int, credit_limit string, "
+                  "acct_open_date string, year_pin_last_changed int, card_on_dark_web string",
+    "transactions_data": "id bigint, date timestamp_ntz, client_id bigint, card_id bigint, amount string, "
+                         "use_chip string, merchant_id bigint, merchant_city string, merchant_state string, "
+                         "zip string, mcc int, errors string",
+    "mcc_codes": "mcc_code string, description string",
+    "mcc_json": "body string",
+}
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazy scan of one raw table; Catalyst prunes its columns and pushes filters."""
+    """Lazy scan of one raw table with its declared schema.
+
+    Catalyst prunes its columns and pushes filters; the declared schema
+    spares a footer-reading job per scan.
+    """
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
-    return spark.read.parquet(raw_path(root, name))
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(root, name))
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
