@@ -18,6 +18,16 @@ def output_root(spark: SparkSession, fallback: str | None = None) -> str:
     return f"{root.rstrip('/')}/cardlens"
 
 
+# Folders this process has written; only these may be replaced by a later overwrite.
+_WRITTEN_THIS_RUN: set[str] = set()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -27,6 +37,11 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
+    ``mode='overwrite'`` replaces only a folder this process wrote itself
+    (a rerun of a job in the same run); an existing folder from elsewhere
+    is never removed, and the write fails instead.  ``mode='append'``
+    adds files without key checks.
+
     With ``partition_by`` the rows are range-partitioned on the partition
     columns followed by ``sort_by``: each output folder is written by few
     tasks (few, large files), yet a folder holding a third of all rows is
@@ -35,6 +50,9 @@ def write_table(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    key = path.rstrip("/")
+    if mode == "overwrite" and key not in _WRITTEN_THIS_RUN and _exists(df.sparkSession, path):
+        raise FileExistsError(f"{path} exists and was not written by this run; choose a new folder")
     out = df
     if partition_by:
         out = out.repartitionByRange(*(list(partition_by) + list(sort_by or [])))
@@ -44,6 +62,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _WRITTEN_THIS_RUN.add(key)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

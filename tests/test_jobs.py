@@ -145,3 +145,20 @@ def test_load_with_quarantine_keeps_only_passing_rows(spark, sf0001):
     failing = {r.id for r in jobs.validate_raw_transactions(spark, sf0001).collect()}
     total = t.transactions.count()
     assert counts["transactions"] == total - len(failing)
+
+
+def test_overwrite_never_removes_a_foreign_folder(spark, sf0001):
+    import os
+    import pytest
+    from cardlens.sources.tables import write_table
+    folder = tempfile.mkdtemp(prefix="cardlens-foreign-")
+    with open(os.path.join(folder, "keep.txt"), "w") as fh:
+        fh.write("not ours")
+    df = spark.range(3)
+    with pytest.raises(FileExistsError):
+        write_table(df, folder)
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
+    mine = folder + "/mine"
+    write_table(df, mine)
+    write_table(df, mine)  # a rerun in the same run may replace its own output
+    assert spark.read.parquet(mine).count() == 3
