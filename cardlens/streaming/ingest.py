@@ -73,7 +73,9 @@ def new_rows(batch: DataFrame, table: str) -> DataFrame:
     of the batch's months are read (partition pruning), not the whole table.
     """
     spark = batch.sparkSession
-    cleaned = typed_transactions(batch).dropDuplicates(["id"]).withColumn("month", month_text("date"))
+    # Copies are exact, so de-duplicating on every column is one row per id (hash aggregate, no sort).
+    typed = typed_transactions(batch)
+    cleaned = typed.dropDuplicates(typed.columns).withColumn("month", month_text("date"))
     # One value per calendar month present in the batch: bounded by the calendar span.
     months = [r.month for r in cleaned.select("month").distinct().collect()]
     known = [m for m in months if m is not None]
