@@ -37,3 +37,20 @@ def test_rank_within_groups_matches_window_rank(spark):
     got = ranked_within_groups(df, ["g"], ["k"], "r", rows_per_range=3).select("id", "r")
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy("k")).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_a_hot_group_is_spread_over_many_ranges(spark):
+    from cardlens.operators.positions import _range_number
+    # One group holds nearly all rows; its rows must land in several ranges.
+    rows = [(i, 1, "hot") for i in range(900)] + [(900 + i, 2, "cold") for i in range(10)]
+    df = spark.createDataFrame(rows, "id long, k int, g string")
+    placed, n = global_positions(df, ["g", "k", "id"], rows_per_range=100)
+    assert n == 910
+    got = sorted((r.id, r.pos) for r in placed.collect())
+    want = sorted((r.id, r.pos) for r in df.select(
+        "id", (F.row_number().over(Window.orderBy("g", "k", "id")) - 1).alias("pos")).collect())
+    assert got == want
+    bounds = [("hot", 1, 300), ("hot", 1, 600)]
+    ranges = {r.r for r in df.where("g = 'hot'").select(
+        _range_number([F.col("g"), F.col("k"), F.col("id")], bounds).alias("r")).collect()}
+    assert ranges == {0, 1, 2}
