@@ -51,36 +51,42 @@ def rapid_alerts(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "
 
     The comparison window is partitioned by (card, day), not by card alone,
     so a card holding a third of all rows is still spread over many tasks.
-    The first row of each (card, day) takes its previous row from the last
-    kept row of the card's latest earlier day: a one-row-per-(card, day)
-    table whose own window runs over at most one row per calendar day.
+    An alert needs a gap under ``minutes``, so the first row of a day can
+    only alert against a row from the last ``minutes`` of the day before.
+    Those tail rows (a small fraction of all rows) are reduced to the last
+    one per (card, day) and joined to the next day's rows on the same
+    null-safe (card, day) key the window is partitioned by.
     """
+    width = int(minutes * 60)
+    if not 0 < width < 86400:
+        raise ValueError("minutes must be positive and under a day")
     kept = (tx.where((F.col("amount") > 0)
                      & F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
-            .select("id", "card_id", "merchant_id", "date", "amount", F.to_date("date").alias("_day")))
-    in_day = Window.partitionBy("card_id", "_day").orderBy("date", "id")
+            .select("id", "card_id", "merchant_id", "date", "amount",
+                    # A null card is one card: key it by a null flag plus a stand-in id.
+                    F.col("card_id").isNull().alias("_cnull"), F.coalesce("card_id", F.lit(0)).alias("_ccard"),
+                    F.to_date("date").alias("_day"),
+                    (F.hour("date") * 3600 + F.minute("date") * 60 + F.second("date")).alias("_sod")))
+    key = ["_cnull", "_ccard", "_day"]
+    in_day = Window.partitionBy(*key).orderBy("date", "id")
     paired = kept.select(
         "*",
-        F.lag("date").over(in_day).alias("prev_date"),
-        F.lag("amount").over(in_day).alias("prev_amount"),
-        F.lag("merchant_id").over(in_day).alias("prev_merchant"))
-
-    day_last = (kept.groupBy("card_id", "_day")
-                .agg(F.max_by(F.struct("date", "amount", "merchant_id"), F.struct("date", "id")).alias("_last")))
-    carried = day_last.select(
-        F.col("card_id").alias("_card"), F.col("_day").alias("_cday"),
-        F.lag("_last").over(Window.partitionBy("card_id").orderBy("_day")).alias("_carry"))
-    firsts = paired.where(F.col("prev_date").isNull())
-    filled = (firsts.join(carried, firsts["card_id"].eqNullSafe(carried["_card"])
-                          & (firsts["_day"] == carried["_cday"]), "left")
-              .select("id", "card_id", "merchant_id", "date", "amount", "_day",
-                      F.col("_carry.date").alias("prev_date"), F.col("_carry.amount").alias("prev_amount"),
-                      F.col("_carry.merchant_id").alias("prev_merchant")))
-    linked = paired.where(F.col("prev_date").isNotNull()).unionByName(filled)
+        F.lag("date").over(in_day).alias("_pd"),
+        F.lag("amount").over(in_day).alias("_pa"),
+        F.lag("merchant_id").over(in_day).alias("_pm"))
+    tail = (kept.where(F.col("_sod") >= 86400 - width - 1)
+            .groupBy(*key)
+            .agg(F.max_by(F.struct("date", "amount", "merchant_id"), F.struct("date", "id")).alias("_carry"))
+            .select("_cnull", "_ccard", F.date_add("_day", 1).alias("_day"), "_carry"))
+    linked = paired.join(tail, key, "left").select(
+        "id", "card_id", "merchant_id", "date", "amount",
+        F.coalesce("_pd", "_carry.date").alias("prev_date"),
+        F.when(F.col("_pd").isNotNull(), F.col("_pa")).otherwise(F.col("_carry.amount")).alias("prev_amount"),
+        F.when(F.col("_pd").isNotNull(), F.col("_pm")).otherwise(F.col("_carry.merchant_id")).alias("prev_merchant"))
 
     gap = F.col("date") - F.col("prev_date")
     return (linked.where(F.col("prev_date").isNotNull()
-                         & (gap < F.expr(f"INTERVAL '{int(minutes * 60)}' SECOND"))
+                         & (gap < F.expr(f"INTERVAL '{width}' SECOND"))
                          & (F.col("amount") != F.col("prev_amount"))
                          & ~F.col("merchant_id").eqNullSafe(F.col("prev_merchant")))
             .select("id", "card_id", F.col("merchant_id").alias("current_merchant_id"),
