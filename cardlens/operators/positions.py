@@ -61,10 +61,9 @@ def global_positions(
 
     ``keys`` must be non-null and together unique.  With ``weight`` the
     position is the sum of the weights of all earlier rows instead of their
-    number.  Returns the frame and the total (row count or weight sum).
+    number.  Returns the frame and its row count.
     """
     base = df.checkpoint(eager=True) if checkpoint else df
-    spark = base.sparkSession
     n = base.count()
     n_ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
     key_cols = [F.col(k) for k in keys]
@@ -78,8 +77,13 @@ def global_positions(
         step = len(sample) / n_ranges
         bounds = sorted({sample[int(i * step)] for i in range(1, n_ranges) if int(i * step) < len(sample)})
 
-    tagged = base.withColumn("_range", _range_number(key_cols, bounds) if bounds else F.lit(0))
     w_col = F.col(weight) if weight else F.lit(1)
+    if not bounds:
+        # Everything fits in one range (at most ``rows_per_range`` rows): no offsets needed.
+        before = Window.orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, -1)
+        out = base.withColumn(pos_col, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("long"))
+        return out, n
+    tagged = base.withColumn("_range", _range_number(key_cols, bounds))
     sizes = tagged.groupBy("_range").agg(F.sum(w_col).alias("_size"))
     offsets = sizes.select(
         "_range",
@@ -93,10 +97,7 @@ def global_positions(
            .join(F.broadcast(offsets), "_range")
            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
            .drop("_range", "_local", "_offset"))
-    total = n
-    if weight:
-        total = int(base.agg(F.sum(weight)).first()[0] or 0)
-    return out, total
+    return out, n
 
 
 def ntile_from_position(pos: Column, n: int, tiles: int) -> Column:
