@@ -189,7 +189,7 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
                                      for c in ("n_outsized", "n_rapid", "n_outlier_weeks", "n_high")])
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 _RAPID_CTES = """
 , k AS (SELECT * FROM tx WHERE amount > 0

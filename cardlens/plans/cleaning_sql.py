@@ -1,4 +1,4 @@
-"""DuckDB SQL of the cleaning rules, shared by the reference statements of the jobs.
+"""DuckDB SQL of the cleaning rules, shared by the DuckDB statements of the jobs.
 
 These statements restate the jobs independently in another engine so that
 tests can compare results; the jobs themselves never run them.  They read

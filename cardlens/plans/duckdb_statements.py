@@ -1,4 +1,4 @@
-"""Reference DuckDB statements of job results, keyed by job name.
+"""DuckDB statements of job results, keyed by job name.
 
 Each statement is defined beside its job and restates the job's result
 independently, over the raw tables registered as views under their own
@@ -9,7 +9,7 @@ from cardlens.plans import (
     anomaly, audits, errors, lifecycle, load, normalize, profile, reports, spending, trends, validate,
 )
 
-ORACLE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "build_users": normalize.BUILD_USERS_SQL,
     "build_cards": normalize.BUILD_CARDS_SQL,
     "build_transactions": normalize.BUILD_TRANSACTIONS_SQL,

@@ -35,7 +35,7 @@ def error_label_trend(raw_tx: DataFrame) -> DataFrame:
             .orderBy("month", "error"))
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 ERROR_LABEL_TREND_SQL = f"""
 WITH t AS (SELECT DISTINCT id, "date", errors FROM transactions_data WHERE "date" IS NOT NULL),
 tot AS (SELECT strftime("date", '%Y-%m') AS month, count(*) AS total FROM t GROUP BY 1),

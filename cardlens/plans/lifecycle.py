@@ -226,7 +226,7 @@ def customer_profile(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: s
                       "lifetime_transactions", "lifetime_spend", "activity_status", "customer_segment")
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 _ACTIVITY_CTE = """
 , a AS (SELECT client_id, max("date") AS last_transaction_date, count(*) AS lifetime_transactions,

@@ -110,7 +110,7 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
     return out
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 WRITE_TRANSACTIONS_BY_MONTH_SQL = with_clean("""SELECT *, strftime("date", '%Y-%m') AS month FROM tx""")
 
 LOAD_MERCHANT_CATEGORIES_SQL = """

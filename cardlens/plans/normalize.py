@@ -170,7 +170,7 @@ def transaction_sample(transactions: DataFrame, modulus: int = 133, cap: int = 1
     return placed.where(F.col("_pos") < cap).drop("_pos")
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 BUILD_USERS_SQL = _with("SELECT * FROM users")
 BUILD_CARDS_SQL = _with("SELECT * FROM cards")

@@ -112,7 +112,7 @@ def card_brand_counts(cards: DataFrame) -> DataFrame:
     return cards.groupBy("card_brand").agg(F.count(F.lit(1)).alias("total_cards")).orderBy(F.desc("total_cards"))
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 INCOME_DEBT_BY_GENDER_SQL = _with(f"""
 SELECT gender, {_mean('sum(yearly_income)', 'count(yearly_income)')} AS avg_income,

@@ -52,7 +52,7 @@ def segment_leaderboards(top: DataFrame) -> DataFrame:
             .orderBy(order_by_list("gender", LEADERBOARD_GENDERS), "age_group"))
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 CREDIT_TIER_MATRIX_SQL = with_clean("""
 , c AS (
   SELECT CASE WHEN current_age BETWEEN 18 AND 25 THEN '18-25' WHEN current_age BETWEEN 26 AND 39 THEN '26-39'

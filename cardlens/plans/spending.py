@@ -241,7 +241,7 @@ def top_categories_gross(tx: DataFrame, mcc: DataFrame, k: int = 10) -> DataFram
                  [F.desc("total_spending"), F.asc("category")], k)
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 _AGE4 = """CASE WHEN current_age BETWEEN 18 AND 25 THEN '18-25' WHEN current_age BETWEEN 26 AND 39 THEN '26-39'
   WHEN current_age BETWEEN 40 AND 59 THEN '40-59' ELSE '60+' END"""

@@ -163,7 +163,7 @@ def available_years(yoy: DataFrame) -> DataFrame:
             .orderBy(F.desc("year")))
 
 
-# --- reference SQL (DuckDB) used by the tests ------------------------------
+# --- DuckDB statements of the same results, used by the tests --------------
 
 _MONTHLY_CTE = f"""
 , monthly AS (

@@ -1,4 +1,4 @@
-"""Row comparison of Spark results with DuckDB reference statements."""
+"""Row comparison of Spark results with DuckDB statements of the same results."""
 
 from __future__ import annotations
 
