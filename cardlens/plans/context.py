@@ -53,6 +53,43 @@ class CardTables:
         return normalize.build_zip_codes(self.raw("transactions_data"))
 
 
+class LoadedTables(CardTables):
+    """Cleaned tables read back from a folder written by ``load_card_database``.
+
+    Analytics over these skip the raw parsing and de-duplication: load once,
+    then run any number of jobs.  ``transactions`` keeps its ``month``
+    partition column, so a filter on month prunes whole folders.
+    """
+
+    @classmethod
+    def from_loaded(cls, spark: SparkSession, root: str) -> "LoadedTables":
+        return cls(spark, root)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._table("users")
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._table("cards")
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        from cardlens.plans.load import read_transactions_by_month
+        return read_transactions_by_month(self.spark, f"{self.root.rstrip('/')}/transactions")
+
+    @cached_property
+    def merchant_categories(self) -> DataFrame:
+        return self._table("merchant_categories")
+
+    @cached_property
+    def zip_codes(self) -> DataFrame:
+        return self._table("zip_codes")
+
+
 def register_views(tables: CardTables, sample_modulus: int = 133, sample_cap: int = 100_000) -> list[str]:
     """Name the cleaned tables, the sample and two report views for ad hoc ``spark.sql``.
 

@@ -94,7 +94,12 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
             "transaction_errors": normalize.build_transaction_errors(tx_scan),
         }
         for name in TABLE_ORDER:
-            write_table(built[name], f"{root}/{name}", "overwrite")
+            if name == "transactions":
+                # Month folders sorted by card and date: date filters prune folders and row groups.
+                write_table(built[name].withColumn("month", month_text("date")), f"{root}/{name}", "overwrite",
+                            partition_by=["month"], sort_by=["card_id", "date", "id"])
+            else:
+                write_table(built[name], f"{root}/{name}", "overwrite")
     finally:
         tx_scan.unpersist()
     if audit:

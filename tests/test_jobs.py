@@ -162,3 +162,17 @@ def test_overwrite_never_removes_a_foreign_folder(spark, sf0001):
     write_table(df, mine)
     write_table(df, mine)  # a rerun in the same run may replace its own output
     assert spark.read.parquet(mine).count() == 3
+
+
+def test_jobs_over_loaded_tables_match_raw(spark, sf0001):
+    from cardlens.plans import spending, trends
+    from cardlens.plans.context import LoadedTables
+    raw = CardTables.from_raw(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="cardlens-loaded-") + "/db"
+    load.load_card_database(raw.raw("users_data"), raw.raw("cards_data"), raw.raw("transactions_data"),
+                            raw.raw("mcc_codes"), folder, audit=False).collect()
+    loaded = LoadedTables.from_loaded(spark, folder)
+    for job in (lambda t: trends.month_over_month(t.transactions, t.cards),
+                lambda t: spending.spend_by_gender(t.transactions, t.cards, t.users),
+                lambda t: spending.top_zip_codes(t.transactions, t.zip_codes)):
+        assert normalize_rows(job(loaded).collect()) == normalize_rows(job(raw).collect())
