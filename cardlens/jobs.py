@@ -155,6 +155,10 @@ def audit_dependencies(spark, root):
     return audits.audit_dependencies(t.raw("users_data"), t.raw("transactions_data"))
 
 
+def merchant_location_history(spark, root):
+    return audits.merchant_location_history(_t(spark, root).raw("transactions_data"))
+
+
 # --- profile --------------------------------------------------------------
 
 def income_debt_by_gender(spark, root):

@@ -70,6 +70,7 @@ DUCKDB_SQL: dict[str, str] = {
     "customer_profile": lifecycle.CUSTOMER_PROFILE_SQL,
     "audit_domains": audits.AUDIT_DOMAINS_SQL,
     "audit_dependencies": audits.AUDIT_DEPENDENCIES_SQL,
+    "merchant_location_history": audits.MERCHANT_LOCATION_HISTORY_SQL,
     "validate_raw_transactions": validate.VALIDATE_RAW_TRANSACTIONS_SQL,
     "write_transactions_by_month": load.WRITE_TRANSACTIONS_BY_MONTH_SQL,
     "load_merchant_categories": load.LOAD_MERCHANT_CATEGORIES_SQL,
