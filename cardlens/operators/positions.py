@@ -22,21 +22,33 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
 SAMPLES_PER_RANGE = 40
 
 
-def _ge_tuple(cols: list[Column], values: tuple[Any, ...]) -> Column:
+def _lit(value: Any, dtype: T.DataType | None) -> Column:
+    """A literal in the key column's own type (zone-less timestamps stay zone-less)."""
+    if dtype is None:
+        return F.lit(value)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value).cast(dtype)
+
+
+def _ge_tuple(cols: list[Column], values: tuple[Any, ...], types: list[T.DataType] | None = None) -> Column:
     """Lexicographic ``(cols) >= (values)`` for non-null columns."""
-    expr = cols[-1] >= F.lit(values[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(values[:-1])):
-        expr = (c > F.lit(v)) | ((c == F.lit(v)) & expr)
+    types = types or [None] * len(cols)
+    expr = cols[-1] >= _lit(values[-1], types[-1])
+    for c, v, t in zip(reversed(cols[:-1]), reversed(values[:-1]), reversed(types[:-1])):
+        expr = (c > _lit(v, t)) | ((c == _lit(v, t)) & expr)
     return expr
 
 
-def _range_number(cols: list[Column], bounds: list[tuple[Any, ...]]) -> Column:
+def _range_number(cols: list[Column], bounds: list[tuple[Any, ...]],
+                  types: list[T.DataType] | None = None) -> Column:
     """Number of sorted ``bounds`` that are ``<=`` the key, as a balanced CASE tree."""
 
     def build(lo: int, hi: int) -> Column:
@@ -44,7 +56,7 @@ def _range_number(cols: list[Column], bounds: list[tuple[Any, ...]]) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(_ge_tuple(cols, bounds[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
+        return F.when(_ge_tuple(cols, bounds[mid - 1], types), build(mid, hi)).otherwise(build(lo, mid - 1))
 
     return build(0, len(bounds))
 
@@ -83,7 +95,8 @@ def global_positions(
         before = Window.orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, -1)
         out = base.withColumn(pos_col, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("long"))
         return out, n
-    tagged = base.withColumn("_range", _range_number(key_cols, bounds))
+    key_types = [base.schema[k].dataType for k in keys]
+    tagged = base.withColumn("_range", _range_number(key_cols, bounds, key_types))
     sizes = tagged.groupBy("_range").agg(F.sum(w_col).alias("_size"))
     offsets = sizes.select(
         "_range",
