@@ -42,6 +42,20 @@ def clean_money_values(df: DataFrame, columns: list[str], key: str = "id") -> Da
     return df.select(F.col(key), *[money_value(c).alias(c) for c in present])
 
 
+def clean_money_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with each named money-text column replaced by its exact value; other columns kept.
+
+    Names that are not columns of ``df`` are skipped.
+    """
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: money_value(c) for c in present})
+
+
+def clean_zip_column(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the named raw zip column replaced by its 5-character zip value."""
+    return df.withColumn(column, zip_value(column))
+
+
 def clean_zip_values(raw_tx: DataFrame) -> DataFrame:
     """``id`` and the 5-character zip value of every raw transaction row."""
     return raw_tx.select("id", zip_value("zip").alias("zip"))

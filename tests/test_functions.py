@@ -71,3 +71,18 @@ def test_week_number_matches_sunday_weeks(spark):
     df = spark.createDataFrame([(d,) for d in days], "d date")
     got = [r.w for r in df.select(week_number_sunday("d").alias("w")).collect()]
     assert got == [int(d.strftime("%U")) for d in days]
+
+
+def test_generic_money_and_zip_cleaners_keep_other_columns(spark):
+    from cardlens.plans.normalize import clean_money_columns, clean_zip_column
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "$1,234.50", " 501. ", "x")], "id int, limit string, zip string, note string")
+    out = clean_zip_column(clean_money_columns(df, ["limit", "missing"]), "zip").first()
+    assert (out.id, out.limit, out.zip, out.note) == (1, Decimal("1234.50"), "00501", "x")
+
+
+def test_composite_key_audit(spark):
+    from cardlens.operators.audit import repeated_or_null_keys
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, "c"), (2, None)], "t int, e string")
+    got = sorted((r.key_value or "", r.row_count) for r in repeated_or_null_keys(df, ["t", "e"], "errors").collect())
+    assert got == [("", 1), ("", 1), ("1,a", 2)]
