@@ -19,24 +19,23 @@ def income_debt_by_gender(users: DataFrame) -> DataFrame:
     )
 
 
-def _user_means(users: DataFrame, cols: list[str]) -> DataFrame:
-    """One row with the exact mean of each column over its non-null values."""
-    return users.agg(*[(F.sum(c) / F.count(c)).alias(f"_mean_{c}") for c in cols])
+def _mean_of(df: DataFrame, c: str):
+    """Exact mean of a column over its non-null values, as a scalar subquery (run once)."""
+    return df.agg(F.sum(c) / F.count(c)).scalar()
 
 
 def debt_by_credit_side(users: DataFrame) -> DataFrame:
     """Mean debt and score of users above and below the mean credit score; always two rows.
 
-    The mean is a one-row aggregate joined to every user (a broadcast of
-    one row); both sides are then summed in a single pass.
+    The mean is a scalar subquery, evaluated once; both sides are then
+    summed in a single pass.
     """
-    means = _user_means(users, ["credit_score"])
-    side = (users.crossJoin(F.broadcast(means))
-            .select(
-                F.when(F.col("credit_score") > F.col("_mean_credit_score"), "Above average credit score")
-                .when(F.col("credit_score") < F.col("_mean_credit_score"), "Below average credit score")
-                .alias("credit_score_group"),
-                "total_debt", "credit_score"))
+    mean_score = _mean_of(users, "credit_score")
+    side = users.select(
+        F.when(F.col("credit_score") > mean_score, "Above average credit score")
+        .when(F.col("credit_score") < mean_score, "Below average credit score")
+        .alias("credit_score_group"),
+        "total_debt", "credit_score")
     groups = F.broadcast(
         users.sparkSession.createDataFrame(
             [("Above average credit score",), ("Below average credit score",)], "credit_score_group string"))
@@ -60,20 +59,16 @@ def credit_tiers_by_age(users: DataFrame) -> DataFrame:
 
 def risky_users(users: DataFrame) -> DataFrame:
     """Users with debt above the mean and score below the mean, most indebted first."""
-    means = _user_means(users, ["total_debt", "credit_score"])
-    return (users.crossJoin(F.broadcast(means))
-            .where((F.col("total_debt") > F.col("_mean_total_debt"))
-                   & (F.col("credit_score") < F.col("_mean_credit_score")))
+    return (users.where((F.col("total_debt") > _mean_of(users, "total_debt"))
+                        & (F.col("credit_score") < _mean_of(users, "credit_score")))
             .select("id", "total_debt", "credit_score", "yearly_income")
             .orderBy(F.desc("total_debt"), "id"))
 
 
 def high_income_low_debt(users: DataFrame) -> DataFrame:
     """Users with income above the mean and debt below the mean, richest first."""
-    means = _user_means(users, ["yearly_income", "total_debt"])
-    return (users.crossJoin(F.broadcast(means))
-            .where((F.col("yearly_income") > F.col("_mean_yearly_income"))
-                   & (F.col("total_debt") < F.col("_mean_total_debt")))
+    return (users.where((F.col("yearly_income") > _mean_of(users, "yearly_income"))
+                        & (F.col("total_debt") < _mean_of(users, "total_debt")))
             .select("id", "yearly_income", "total_debt", "credit_score")
             .orderBy(F.desc("yearly_income"), "id"))
 

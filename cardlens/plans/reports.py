@@ -42,12 +42,11 @@ def segment_leaderboards(top: DataFrame) -> DataFrame:
                      F.col("user_id").cast("bigint").alias("user_id"),
                      F.col("total_spent").cast("decimal(22,2)").alias("total_spent"))
     lists = top.groupBy("gender", "age_group").agg(F.sort_array(F.collect_list(entry)).alias("users"))
-    peak = top.agg(F.max("total_spent").alias("_peak"))
-    chart_max = F.coalesce(F.round(F.col("_peak") * F.lit(1.1).cast("decimal(2,1)"), 2),
+    peak = top.agg(F.max("total_spent")).scalar()
+    chart_max = F.coalesce(F.round(peak * F.lit(1.1).cast("decimal(2,1)"), 2),
                            F.lit(1000)).cast("decimal(24,2)")
     empty = F.array().cast("array<struct<spending_rank:int,user_id:bigint,total_spent:decimal(22,2)>>")
     return (F.broadcast(cells).join(lists, ["gender", "age_group"], "left")
-            .crossJoin(F.broadcast(peak))
             .select("gender", "age_group", F.coalesce("users", empty).alias("users"), chart_max.alias("chart_max"))
             .orderBy(order_by_list("gender", LEADERBOARD_GENDERS), "age_group"))
 

@@ -86,12 +86,11 @@ def user_period_summary(tx: DataFrame, cards: DataFrame, users: DataFrame,
 
 def frequent_low_spenders(summary: DataFrame, k: int = 10) -> DataFrame:
     """Period users with more transactions and less spend than average; top ``k`` by count."""
-    means = summary.agg((F.sum("total_transactions") / F.count("total_transactions")).alias("_mc"),
-                        (F.sum("total_spent") / F.count("total_spent")).alias("_ms"))
-    kept = (summary.crossJoin(F.broadcast(means))
-            .where((F.col("total_transactions") > F.col("_mc")) & (F.col("total_spent") < F.col("_ms")))
+    mean_count = summary.agg(F.sum("total_transactions") / F.count("total_transactions")).scalar()
+    mean_spent = summary.agg(F.sum("total_spent") / F.count("total_spent")).scalar()
+    kept = (summary.where((F.col("total_transactions") > mean_count) & (F.col("total_spent") < mean_spent))
             .withColumn("avg_per_transaction", mean_2("total_spent", "total_transactions")))
-    return top_k(kept.drop("_mc", "_ms"), [F.desc("total_transactions"), F.asc("id")], k)
+    return top_k(kept, [F.desc("total_transactions"), F.asc("id")], k)
 
 
 def transactions_between(tx: DataFrame, start: str = "2018-07-12 00:00:00",
