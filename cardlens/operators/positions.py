@@ -2,115 +2,51 @@
 
 A window with no ``partitionBy`` (``ntile`` over all customers) or with a
 handful of partitions (rank within four age bands) makes Spark move every
-row to one task.  Here the sort order is cut into contiguous key ranges
-instead: boundaries come from a bounded sample of the composite sort key,
-every row gets the number of its range as a plain expression, rows are
-numbered inside their range by a window partitioned on that number, and
-each range's running offset comes from a table with one row per range.
-Positions are exact; only the balance of the ranges depends on the sample.
-
-The input is checkpointed first (``spark.checkpoint.dir``), so the count,
-the sample and the numbering read one fixed copy, the ranges are the same
-on every read, and a lost executor recomputes from the checkpoint rather
-than from the raw scan.
+row to one task.  Here Spark range-partitions the rows on the sort key,
+sorts each partition and writes them once to shared storage with their
+partition and place in it.  A table with one row per partition holds how
+much lies before each, so a position is a sum of two numbers.  The same
+steps run at every size.
 """
 
 from __future__ import annotations
 
-import math
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
-SAMPLES_PER_RANGE = 40
-
-
-def _lit(value: Any, dtype: T.DataType | None) -> Column:
-    """A literal in the key column's own type (zone-less timestamps stay zone-less)."""
-    if dtype is None:
-        return F.lit(value)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(value).cast(dtype)
-
 
-def _ge_tuple(cols: list[Column], values: tuple[Any, ...], types: list[T.DataType] | None = None) -> Column:
-    """Lexicographic ``(cols) >= (values)`` for non-null columns."""
-    types = types or [None] * len(cols)
-    expr = cols[-1] >= _lit(values[-1], types[-1])
-    for c, v, t in zip(reversed(cols[:-1]), reversed(values[:-1]), reversed(types[:-1])):
-        expr = (c > _lit(v, t)) | ((c == _lit(v, t)) & expr)
-    return expr
+from cardlens.sources.tables import staged
 
+#: ``monotonically_increasing_id`` keeps the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
-def _range_number(cols: list[Column], bounds: list[tuple[Any, ...]],
-                  types: list[T.DataType] | None = None) -> Column:
-    """Number of sorted ``bounds`` that are ``<=`` the key, as a balanced CASE tree."""
 
-    def build(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]; bounds[lo:hi] decide it.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_ge_tuple(cols, bounds[mid - 1], types), build(mid, hi)).otherwise(build(lo, mid - 1))
-
-    return build(0, len(bounds))
-
-
-def global_positions(
-    df: DataFrame,
-    keys: list[str],
-    pos_col: str = "pos",
-    weight: str | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    checkpoint: bool = True,
-) -> tuple[DataFrame, int]:
+def global_positions(df: DataFrame, keys: list[str], pos_col: str = "pos",
+                     weight: str | None = None) -> tuple[DataFrame, int]:
     """Add ``pos_col``, the 0-based position of each row in ascending ``keys`` order.
 
-    ``keys`` must be non-null and together unique.  With ``weight`` the
-    position is the sum of the weights of all earlier rows instead of their
-    number.  Returns the frame and its row count.
+    ``keys`` should together be unique, or nearly so: rows with equal keys
+    share a partition and get neighbouring positions in any order.  With
+    ``weight`` the position is the sum of the weights of all earlier rows
+    instead of their number.  Returns the frame and its row count.
     """
-    base = df.checkpoint(eager=True) if checkpoint else df
-    n = base.count()
-    n_ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
-    key_cols = [F.col(k) for k in keys]
-
-    bounds: list[tuple[Any, ...]] = []
-    if n_ranges > 1:
-        want = n_ranges * SAMPLES_PER_RANGE
-        sample = (base.select(*keys).sample(fraction=min(1.0, 2.0 * want / n), seed=17)
-                  .limit(4 * want).collect())
-        sample = sorted(tuple(r) for r in sample)
-        step = len(sample) / n_ranges
-        bounds = sorted({sample[int(i * step)] for i in range(1, n_ranges) if int(i * step) < len(sample)})
-
-    w_col = F.col(weight) if weight else F.lit(1)
-    if not bounds:
-        # Everything fits in one range (at most ``rows_per_range`` rows): no offsets needed.
-        before = Window.orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, -1)
-        out = base.withColumn(pos_col, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("long"))
-        return out, n
-    key_types = [base.schema[k].dataType for k in keys]
-    tagged = base.withColumn("_range", _range_number(key_cols, bounds, key_types))
-    sizes = tagged.groupBy("_range").agg(F.sum(w_col).alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    in_range = Window.partitionBy("_range").orderBy(*key_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum(w_col).over(in_range), F.lit(0))
-    # One row per range, at most MAX_RANGES rows: safe to broadcast.
-    out = (tagged.withColumn("_local", local)
-           .join(F.broadcast(offsets), "_range")
+    ordered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+               .withColumn("_place", F.monotonically_increasing_id()))
+    placed = (staged(ordered, "positions")
+              .withColumn("_range", F.shiftright("_place", PLACE_BITS)))
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    ranges = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), amount.alias("_amount"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted copy, however many rows it holds.
+    offsets = ranges.select("_range", F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).alias("_offset"))
+    if weight:
+        in_range = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+        local = F.coalesce(F.sum(weight).over(in_range), F.lit(0))
+    else:
+        local = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    out = (placed.withColumn("_local", local).join(offsets, "_range")
            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
-           .drop("_range", "_local", "_offset"))
-    return out, n
+           .drop("_range", "_place", "_local", "_offset"))
+    return out, placed.count()
 
 
 def ntile_from_position(pos: Column, n: int, tiles: int) -> Column:
@@ -127,25 +63,14 @@ def ntile_from_position(pos: Column, n: int, tiles: int) -> Column:
         F.floor((pos - big) / q) + r + 1).cast("int")
 
 
-def ntile(df: DataFrame, keys: list[str], tiles: int, out_col: str,
-          rows_per_range: int = DEFAULT_ROWS_PER_RANGE, checkpoint: bool = True) -> DataFrame:
-    """Add ``out_col``, the ``NTILE(tiles)`` of each row in ascending ``keys`` order.
-
-    Pass ``checkpoint=False`` when ``df`` is already a checkpoint (or a
-    deterministic projection of one).
-    """
+def ntile(df: DataFrame, keys: list[str], tiles: int, out_col: str) -> DataFrame:
+    """Add ``out_col``, the ``NTILE(tiles)`` of each row in ascending ``keys`` order."""
     pos_name = f"_pos_{out_col}"
-    ranked, n = global_positions(df, keys, pos_name, rows_per_range=rows_per_range, checkpoint=checkpoint)
+    ranked, n = global_positions(df, keys, pos_name)
     return ranked.withColumn(out_col, ntile_from_position(F.col(pos_name), n, tiles)).drop(pos_name)
 
 
-def ranked_within_groups(
-    df: DataFrame,
-    groups: list[str],
-    keys: list[str],
-    out_col: str,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-) -> DataFrame:
+def ranked_within_groups(df: DataFrame, groups: list[str], keys: list[str], out_col: str) -> DataFrame:
     """Add ``out_col``, SQL ``RANK`` within ``groups`` in ascending ``keys`` order.
 
     Equal keys share a rank and the next rank skips.  Rows are first
@@ -153,10 +78,11 @@ def ranked_within_groups(
     (partially aggregated before the shuffle), positions are taken over
     that table weighted by the counts, and ranks are joined back.  A
     group holding a third of all rows is spread over many ranges.
-    ``groups`` and ``keys`` must be non-null.
+    ``groups`` and ``keys`` must be non-null.  ``df`` is read twice; pass a
+    stored table if it is costly to compute.
     """
     ties = df.groupBy(*groups, *keys).agg(F.count(F.lit(1)).alias("_w"))
-    placed, _ = global_positions(ties, groups + keys, "_before", weight="_w", rows_per_range=rows_per_range)
+    placed, _ = global_positions(ties, groups + keys, "_before", weight="_w")
     starts = placed.groupBy(*groups).agg(F.min("_before").alias("_start"))
     ranks = (placed.join(starts, groups)
              .select(*groups, *keys, (F.col("_before") - F.col("_start") + 1).cast("int").alias(out_col)))

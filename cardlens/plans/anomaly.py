@@ -46,49 +46,37 @@ def outsized_transactions(tx: DataFrame, cards: DataFrame, zips: DataFrame, fact
 
 
 def rapid_alerts(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",
-                 minutes: int = 2, split_hot_cards: bool = False,
-                 rows_per_range: int | None = None) -> DataFrame:
+                 minutes: int = 2) -> DataFrame:
     """Rapid-use alerts, unordered: each kept row against the card's previous kept row.
 
-    The comparison window is partitioned by (card, day), not by card alone,
-    so a card holding a third of all rows is still spread over many tasks.
-    An alert needs a gap under ``minutes``, so the first row of a day can
-    only alert against a row from the last ``minutes`` of the day before.
-    Those tail rows (a small fraction of all rows) are reduced to the last
-    one per (card, day) and joined to the next day's rows on the same
-    null-safe (card, day) key the window is partitioned by.
-    
-    ``split_hot_cards=True`` drops the window altogether for data where a
-    single card-day may hold a large share of all rows: every kept row
-    gets its exact global position in (card, time) order from the
-    distributed range-numbering operator, and is joined to the row one
-    position earlier, which is its previous row when it belongs to the
-    same card.  No task ever holds more than one position range, at the
-    cost of a checkpoint and a self-join on the position.
+    The comparison window is partitioned by (card, hour), not by card alone,
+    so a card holding a third of all rows, or the rows without a card, are
+    spread over many tasks.  An alert needs a gap under ``minutes``, so the
+    first row of an hour can only alert against the last ``minutes`` of the
+    hour before.  Those tail rows (a small fraction of all rows) are reduced
+    to the last one per (card, hour) and joined to the next hour's rows.
     """
-    width = int(minutes * 60)
-    if not 0 < width < 86400:
-        raise ValueError("minutes must be positive and under a day")
-    kept = (tx.where((F.col("amount") > 0)
-                     & F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    width = minutes * 60
+    slot = max(3600, width)
+    second = (F.datediff("date", F.lit("1970-01-01")).cast("long") * 86400
+              + F.hour("date") * 3600 + F.minute("date") * 60 + F.second("date"))
+    kept = (tx.where((F.col("amount") > 0) & F.col("date").between(F.lit(start).cast("timestamp_ntz"),
+                                                                   F.lit(end).cast("timestamp_ntz")))
             .select("id", "card_id", "merchant_id", "date", "amount",
                     # A null card is one card: key it by a null flag plus a stand-in id.
                     F.col("card_id").isNull().alias("_cnull"), F.coalesce("card_id", F.lit(0)).alias("_ccard"),
-                    F.to_date("date").alias("_day"),
-                    (F.hour("date") * 3600 + F.minute("date") * 60 + F.second("date")).alias("_sod")))
-    if split_hot_cards:
-        return _alerts_from(_previous_by_position(kept, rows_per_range), width)
-    key = ["_cnull", "_ccard", "_day"]
-    in_day = Window.partitionBy(*key).orderBy("date", "id")
+                    F.floor(second / slot).alias("_slot"), (second % slot).alias("_into")))
+    key = ["_cnull", "_ccard", "_slot"]
+    in_slot = Window.partitionBy(*key).orderBy("date", "id")
     paired = kept.select(
         "*",
-        F.lag("date").over(in_day).alias("_pd"),
-        F.lag("amount").over(in_day).alias("_pa"),
-        F.lag("merchant_id").over(in_day).alias("_pm"))
-    tail = (kept.where(F.col("_sod") >= 86400 - width - 1)
+        F.lag("date").over(in_slot).alias("_pd"),
+        F.lag("amount").over(in_slot).alias("_pa"),
+        F.lag("merchant_id").over(in_slot).alias("_pm"))
+    tail = (kept.where(F.col("_into") >= slot - width - 1)
             .groupBy(*key)
             .agg(F.max_by(F.struct("date", "amount", "merchant_id"), F.struct("date", "id")).alias("_carry"))
-            .select("_cnull", "_ccard", F.date_add("_day", 1).alias("_day"), "_carry"))
+            .select("_cnull", "_ccard", (F.col("_slot") + 1).alias("_slot"), "_carry"))
     linked = paired.join(tail, key, "left").select(
         "id", "card_id", "merchant_id", "date", "amount",
         F.coalesce("_pd", "_carry.date").alias("prev_date"),
@@ -98,24 +86,6 @@ def rapid_alerts(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "
     return _alerts_from(linked, width)
 
 
-def _previous_by_position(kept: DataFrame, rows_per_range: int | None = None) -> DataFrame:
-    """Each kept row with its card's previous kept row, found by global position instead of a window."""
-    from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, global_positions
-
-    rows = kept.select("id", "card_id", "merchant_id", "date", "amount", "_cnull", "_ccard")
-    placed, _ = global_positions(rows, ["_cnull", "_ccard", "date", "id"], "_pos",
-                                 rows_per_range=rows_per_range or DEFAULT_ROWS_PER_RANGE)
-    earlier = placed.select((F.col("_pos") + 1).alias("_pos"), F.col("_cnull").alias("_pn"),
-                            F.col("_ccard").alias("_pc"), F.col("date").alias("_pd"),
-                            F.col("amount").alias("_pa"), F.col("merchant_id").alias("_pm"))
-    same_card = (F.col("_pn") == F.col("_cnull")) & (F.col("_pc") == F.col("_ccard"))
-    return placed.join(earlier, "_pos", "left").select(
-        "id", "card_id", "merchant_id", "date", "amount",
-        F.when(same_card, F.col("_pd")).alias("prev_date"),
-        F.when(same_card, F.col("_pa")).alias("prev_amount"),
-        F.when(same_card, F.col("_pm")).alias("prev_merchant"))
-
-
 def _alerts_from(linked: DataFrame, width: int) -> DataFrame:
     """Alert rows: gap under ``width`` seconds, different amount and different merchant."""
     gap = F.col("date") - F.col("prev_date")
@@ -130,15 +100,13 @@ def _alerts_from(linked: DataFrame, width: int) -> DataFrame:
 
 
 def rapid_transactions(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",
-                       minutes: int = 2, split_hot_cards: bool = False) -> DataFrame:
+                       minutes: int = 2) -> DataFrame:
     """Card uses under ``minutes`` apart at a different merchant for a different amount.
 
     Only positive amounts inside the period take part, so refunds and rows
-    outside it are never the previous row.  ``split_hot_cards=True`` uses
-    the window-free position join for data where one card-day may hold a
-    large share of all rows.
+    outside it are never the previous row.
     """
-    return rapid_alerts(tx, start, end, minutes, split_hot_cards).orderBy("card_id", "current_trans_time", "id")
+    return rapid_alerts(tx, start, end, minutes).orderBy("card_id", "current_trans_time", "id")
 
 
 def _client_weeks(tx: DataFrame, cards: DataFrame, by_year: bool = False) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.bands import IDLE3, IDLE4, RFM, band
 from cardlens.plans.cleaning_sql import half_even_div_sql as _even, half_up_div_sql as _div, with_clean as _with
-from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, _ge_tuple, ntile
+from cardlens.operators.positions import ntile
+from cardlens.sources.tables import staged
 from cardlens.plans.common import SUM_TYPE, order_by_list, with_client
 
 # Churn bands with their recommended action, in report order.
@@ -159,63 +160,53 @@ def _rfm_finish(scored: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def rfm_segments(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31",
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE, invert_recency: bool = False) -> DataFrame:
+                 invert_recency: bool = False) -> DataFrame:
     """Recency, frequency and spend quintiles (exact ``NTILE(5)``) with an RFM segment.
 
     Scores are taken over all card owners, then only users are kept.
-    The per-client table is checkpointed once and each score is a
-    distributed tiling of it; the three score tables are joined on client.
+    The per-client table is stored once and each score is a distributed
+    tiling of it that adds its column to the rows it sorts.
     """
-    base = _rfm_base(tx, cards, as_of, invert_recency).checkpoint(eager=True)
-    scored = base.select("client_id", "recency_days", "frequency", "monetary")
+    scored = staged(_rfm_base(tx, cards, as_of, invert_recency), "rfm")
     for name, keys in RFM_KEYS.items():
-        tiles = ntile(base.select(*set(keys)), keys, 5, name, rows_per_range=rows_per_range, checkpoint=False)
-        scored = scored.join(tiles.select("client_id", name), "client_id")
+        scored = ntile(scored, keys, 5, name)
     return _rfm_finish(scored, users)
 
 
-def _tile_starts(n: int, tiles: int) -> list[int]:
-    q, r = divmod(n, tiles)
-    return [t * (q + 1) if t <= r else r * (q + 1) + (t - r) * q for t in range(1, tiles)]
-
-
 def rfm_segments_approx(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31",
-                        sample_size: int = 1_000_000) -> DataFrame:
-    """RFM scores with tile edges taken from a bounded uniform sample of the clients.
-
-    No sort of the client table: each score is ``1 +`` the number of sampled
-    edges at or below the client's sort key, a plain expression.  The
-    sample (at most ``2 * sample_size`` keys) is numbered in Spark and only
-    the four edges per score reach the driver.  With a sample of ``m`` keys
-    an edge's position is off by about ``0.4 / sqrt(m)`` of the client
-    count; when every client is sampled the scores are exact.
-    """
-    base = _rfm_base(tx, cards, as_of).checkpoint(eager=True)
-    n = base.count()
-    fraction = min(1.0, 1.2 * sample_size / max(n, 1))
-    scored = base
-    for name, keys in RFM_KEYS.items():
-        sample = base.select(*keys).sample(fraction=fraction, seed=29).limit(2 * sample_size)
-        m = sample.count() if fraction < 1.0 else n
-        wanted = sorted({min(m - 1, (start * m) // n) for start in _tile_starts(n, 5)}) if m else []
-        numbered = sample.withColumn("_p", F.row_number().over(Window.orderBy(*keys)) - 1)
-        edges = [tuple(r[k] for k in keys) for r in
-                 numbered.where(F.col("_p").isin(wanted)).orderBy("_p").collect()] if wanted else []
-        cols = [F.col(k) for k in keys]
-        score = F.lit(1)
-        for e in edges:
-            score = score + F.when(_ge_tuple(cols, e), 1).otherwise(0)
-        scored = scored.withColumn(name, score.cast("int"))
-    return _rfm_finish(scored, users)
-
+                        accuracy: int = 10_000) -> DataFrame:
+    """RFM scores with tile edges from quantile summaries of every client, without a sort.
 
-def customer_profile(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31",
-                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    One aggregation builds a mergeable summary per score, so an edge is off
+    by about ``1 / accuracy`` of the clients.  Many clients share a recency
+    day or a count; the client id breaks those ties as a fraction added to
+    the whole-numbered key.  Only the four edges per score reach the driver.
+    """
+    base = staged(_rfm_base(tx, cards, as_of), "rfm")
+    n, low, high = base.agg(F.count(F.lit(1)), F.min("client_id"), F.max("client_id")).first()
+    if not n:
+        return _rfm_finish(base.select("*", *(F.lit(1).alias(k) for k in RFM_KEYS)), users)
+    tie = (F.col("client_id") - F.lit(low)) / F.lit(high - low + 1)
+    beyond = 1e12  # further out than any recency or spend in cents
+    keys = {
+        "r_score": F.when(F.col("_r1"), beyond).otherwise(F.col("_r2").cast("double")) + tie,
+        "f_score": F.col("frequency").cast("double") + tie,
+        "m_score": F.when(F.col("_m1"), (F.col("_m2") * 100).cast("double")).otherwise(-beyond) + tie,
+    }
+    starts = [(sum(n // 5 + (i < n % 5) for i in range(t)) + 0.5) / n for t in range(1, 5)]
+    shares = [min(x, 1.0) for x in starts]
+    edges = base.agg(*(F.percentile_approx(k, shares, accuracy).alias(name) for name, k in keys.items())).first()
+    scores = {name: F.lit(1) + sum(F.when(k >= F.lit(e), 1).otherwise(0) for e in edges[name])
+              for name, k in keys.items()}
+    return _rfm_finish(base.withColumns({name: s.cast("int") for name, s in scores.items()}), users)
+
+
+def customer_profile(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31") -> DataFrame:
     """One row per user: profile, cards held, lifetime activity, churn band and RFM segment."""
     from cardlens.plans.profile import card_counts
     detail = churn_detail(tx, cards, users, as_of).select(
         "client_id", "lifetime_transactions", "lifetime_spend", "activity_status")
-    segments = rfm_segments(tx, cards, users, as_of, rows_per_range).select("client_id", "customer_segment")
+    segments = rfm_segments(tx, cards, users, as_of).select("client_id", "customer_segment")
     held = card_counts(cards)
     out = (users.select(F.col("id").alias("client_id"), "gender", "current_age", "credit_score", "total_debt")
            .join(held, "client_id", "left")

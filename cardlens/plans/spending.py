@@ -14,7 +14,8 @@ from cardlens.functions.bands import AGE3, AGE4, AGE6, SIZE, band
 from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
 from cardlens.functions.numeric import rounded_ratio
 from cardlens.functions.text import currency_text
-from cardlens.operators.positions import DEFAULT_ROWS_PER_RANGE, ranked_within_groups
+from cardlens.operators.positions import ranked_within_groups
+from cardlens.sources.tables import staged
 from cardlens.operators.topk import top_k, top_k_per_group
 from cardlens.plans.common import SUM_TYPE, mean_2, order_by_list, with_client
 from cardlens.plans.normalize import CARD_BRANDS
@@ -41,19 +42,17 @@ def _user_spend(tx: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
     return users.join(totals, "id")
 
 
-def spend_rank_in_age_group(tx: DataFrame, cards: DataFrame, users: DataFrame,
-                            rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def spend_rank_in_age_group(tx: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
     """Every spending user ranked by total spend within their AGE4 band.
 
     Ranks come from the distributed range-numbering operator, so a band
     holding a quarter (or all) of the users is not sorted in one task.
     """
-    spend = _user_spend(tx, cards, users).select(
-        "id", band("current_age", AGE4).alias("age_group"), F.col("total").alias("total_spending"))
+    spend = staged(_user_spend(tx, cards, users).select(
+        "id", band("current_age", AGE4).alias("age_group"), F.col("total").alias("total_spending")), "user_spend")
     keyed = spend.select("*", F.col("total_spending").isNull().alias("_null_last"),
                          F.coalesce(-F.col("total_spending"), F.lit(0)).alias("_neg_total"))
-    ranked = ranked_within_groups(keyed, ["age_group"], ["_null_last", "_neg_total"], "spending_rank",
-                                  rows_per_range=rows_per_range)
+    ranked = ranked_within_groups(keyed, ["age_group"], ["_null_last", "_neg_total"], "spending_rank")
     return (ranked.select("id", "age_group", "total_spending", "spending_rank")
             .orderBy("age_group", "spending_rank", "id"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,3 +70,14 @@ def write_table(
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a table written by :func:`write_table`; partition columns are discovered."""
     return spark.read.parquet(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to a new shared folder and read back.
+
+    Cuts the lineage before a table is read several times: a lost executor
+    re-reads files from shared storage instead of recomputing the plan.
+    """
+    path = f"{output_root(df.sparkSession)}/staged/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -48,12 +48,3 @@ def test_rapid_alerts_match_brute_force(spark):
     want = _brute_force(rows, dt.datetime(2019, 1, 1), dt.datetime(2019, 12, 31, 23, 59, 59))
     assert got == want
     assert any(r[3].date() != r[4].date() for r in want)  # some pairs cross midnight
-
-
-def test_rapid_alerts_by_position_match_brute_force(spark):
-    rows = _made_up_rows(seed=9, n=500)
-    df = spark.createDataFrame(rows, SCHEMA)
-    hot = anomaly.rapid_alerts(df, split_hot_cards=True, rows_per_range=37)
-    got = {tuple(r) for r in hot.collect()}
-    want = _brute_force(rows, dt.datetime(2019, 1, 1), dt.datetime(2019, 12, 31, 23, 59, 59))
-    assert got == want

@@ -12,23 +12,23 @@ from cardlens.plans.context import CardTables
 from tests.compare import normalize_rows
 
 
-def test_rfm_approx_equals_exact_when_fully_sampled(spark, sf001):
-    t = CardTables.from_raw(spark, sf001)
-    exact = lifecycle.rfm_segments(t.transactions, t.cards, t.users)
-    approx = lifecycle.rfm_segments_approx(t.transactions, t.cards, t.users)
-    assert normalize_rows(exact.collect()) == normalize_rows(approx.collect())
-
-
-def test_rfm_approx_from_small_sample_is_within_one(spark, sf001):
+def test_rfm_approx_differs_only_near_a_tile_edge(spark, sf001):
     t = CardTables.from_raw(spark, sf001)
     exact = {r.client_id: r for r in lifecycle.rfm_segments(t.transactions, t.cards, t.users).collect()}
-    approx = lifecycle.rfm_segments_approx(t.transactions, t.cards, t.users, sample_size=120).collect()
+    approx = lifecycle.rfm_segments_approx(t.transactions, t.cards, t.users, accuracy=50).collect()
     assert len(approx) == len(exact)
+    everyone = lifecycle._rfm_base(t.transactions, t.cards, "2019-12-31").collect()
+    place = {s: {r.client_id: i for i, r in enumerate(sorted(everyone, key=lambda r: [r[k] for k in keys]))}
+             for s, keys in lifecycle.RFM_KEYS.items()}
+    n = len(everyone)
     for r in approx:
         e = exact[r.client_id]
         assert (r.recency_days, r.frequency, r.monetary) == (e.recency_days, e.frequency, e.monetary)
         for s in ("r_score", "f_score", "m_score"):
-            assert abs(getattr(r, s) - getattr(e, s)) <= 1
+            if r[s] != e[s]:
+                assert abs(r[s] - e[s]) == 1
+                # accuracy=50 allows 2% of the clients around an edge
+                assert min(abs(place[s][r.client_id] - n * i / 5) for i in range(1, 5)) <= 0.02 * n + 1
 
 
 def test_rfm_tiles_balanced(spark, sf001):

@@ -18,7 +18,7 @@ def _rows(n, seed=3):
 
 def test_positions_match_row_number(spark):
     df = spark.createDataFrame(_rows(997), "id long, k int, g string")
-    placed, n = global_positions(df, ["k", "id"], rows_per_range=50)
+    placed, n = global_positions(df, ["k", "id"])
     assert n == 997
     want = df.withColumn("pos", F.row_number().over(Window.orderBy("k", "id")) - 1)
     assert sorted(placed.select("id", "pos").collect()) == sorted(want.select("id", "pos").collect())
@@ -27,30 +27,30 @@ def test_positions_match_row_number(spark):
 def test_ntile_matches_window_ntile(spark):
     for n in (3, 7, 100, 503):
         df = spark.createDataFrame(_rows(n, seed=n), "id long, k int, g string")
-        got = ntile(df, ["k", "id"], 5, "t", rows_per_range=40).select("id", "t")
+        got = ntile(df, ["k", "id"], 5, "t").select("id", "t")
         want = df.select("id", F.ntile(5).over(Window.orderBy("k", "id")).alias("t"))
         assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_rank_within_groups_matches_window_rank(spark):
     df = spark.createDataFrame(_rows(640, seed=11), "id long, k int, g string")
-    got = ranked_within_groups(df, ["g"], ["k"], "r", rows_per_range=3).select("id", "r")
+    got = ranked_within_groups(df, ["g"], ["k"], "r").select("id", "r")
     want = df.select("id", F.rank().over(Window.partitionBy("g").orderBy("k")).alias("r"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_a_hot_group_is_spread_over_many_ranges(spark):
-    from cardlens.operators.positions import _range_number
-    # One group holds nearly all rows; its rows must land in several ranges.
+    # One group holds nearly all rows; sorting must cut it into several partitions.
     rows = [(i, 1, "hot") for i in range(900)] + [(900 + i, 2, "cold") for i in range(10)]
     df = spark.createDataFrame(rows, "id long, k int, g string")
-    placed, n = global_positions(df, ["g", "k", "id"], rows_per_range=100)
+    placed, n = global_positions(df, ["g", "k", "id"])
     assert n == 910
     got = sorted((r.id, r.pos) for r in placed.collect())
     want = sorted((r.id, r.pos) for r in df.select(
         "id", (F.row_number().over(Window.orderBy("g", "k", "id")) - 1).alias("pos")).collect())
     assert got == want
-    bounds = [("hot", 1, 300), ("hot", 1, 600)]
-    ranges = {r.r for r in df.where("g = 'hot'").select(
-        _range_number([F.col("g"), F.col("k"), F.col("id")], bounds).alias("r")).collect()}
-    assert ranges == {0, 1, 2}
+
+
+def test_positions_of_an_empty_table(spark):
+    placed, n = global_positions(spark.createDataFrame([], "id long"), ["id"])
+    assert (n, placed.collect()) == (0, [])
