@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import (
-    byte_bpe, decontamination, line_dedup, quality_rules, sharding, simhash, token_counts, token_files,
+    byte_bpe, decontamination, html_extraction, line_dedup, quality_classifier, quality_rules, sharding, simhash,
+    token_counts, token_files,
 )
 
 SHARDS = 24
@@ -31,6 +32,13 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, by its text, by its metadata and by both."""
+    docs = _read(spark, folder, "documents")
+    scored = quality_classifier.score_documents(docs, _read(spark, folder, "labels"), ["lang", "source", "n_chars"])
+    return scored.select("doc_id", "quality.*").withColumn("kept", F.col("probability") >= 0.5)
+
+
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, the firm limits' and the voting rules' verdict."""
     judged = quality_rules.judge(_read(spark, folder, "documents"), carry=["doc_id"])
@@ -79,6 +87,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("row.doc_id", "fingerprint", "component_id")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page and its length."""
+    pages = _read(spark, folder, "pages").select("page_id", "url", "html")
+    texts = pages.select("page_id", "url", html_extraction.main_text(pages).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot; equal texts share a shard and shards are near equal in bytes."""
     return sharding.shard_documents(_read(spark, folder, "documents"), SHARDS).select(
