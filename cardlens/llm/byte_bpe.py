@@ -17,11 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.segments import SEGMENT, Remembered, once_per_worker, vocabulary
-
-#: The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+from cardlens.llm.segments import PATTERN, PackedIds, once_per_worker, vocabulary
 
 def read_ranks(content: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """An encoding without special tokens from the content of a ``.tiktoken`` file."""
@@ -29,9 +25,9 @@ def read_ranks(content: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def _packed_ids(content: bytes) -> Remembered:
+def _packed_ids(content: bytes) -> PackedIds:
     encoding = read_ranks(content)
-    return Remembered(lambda s: np.asarray(encoding.encode_ordinary(s), dtype="<u4").tobytes())
+    return PackedIds(lambda s: np.asarray(encoding.encode_ordinary(s), dtype="<u4").tobytes())
 
 
 def encode(texts: DataFrame, text: str, rank_file: str) -> Column:
@@ -45,8 +41,7 @@ def encode(texts: DataFrame, text: str, rank_file: str) -> Column:
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = once_per_worker("packed ids", ranks.value, _packed_ids)
         for batch in batches:
-            yield pd.Series([b"".join(map(ids.__getitem__, SEGMENT.findall(t))) if t else b"" for t in batch],
-                            dtype=object)
+            yield pd.Series([ids(t) for t in batch], dtype=object)
 
     return packed(F.col(text))
 

@@ -22,28 +22,53 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: A run of white space with what follows it; the rest of a text may be white space only.
 SEGMENT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 WORD = re.compile(f"[^{WHITE}]+")
+SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
+#: The split pattern of the byte-level tokenizers.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries and characters per entry that a worker remembers; beyond them it starts afresh.
+#: Entries and characters per entry that a worker remembers.
 MOST_KEPT = 400_000
 LONGEST_KEPT = 64
 
 
 class Remembered(dict):
-    """Results of ``make`` by segment, bounded in number and size."""
+    """Results of ``make`` by segment, bounded in number and size.
+
+    When half of ``most`` have come in, they become the older half and the
+    one before goes, except for entries that are used again.
+    """
 
     def __init__(self, make: Callable, most: int = MOST_KEPT) -> None:
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, segment: str):
-        made = self.make(segment)
+        made = self.older.get(segment) or self.make(segment)
         if len(segment) <= LONGEST_KEPT:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.older = dict(self)
                 self.clear()
             self[segment] = made
         return made
 
 
+class PackedIds:
+    """Packed ids of whole texts from ``make``, which encodes one segment."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self.segments = Remembered(make, MOST_KEPT // 10)
+        self.after_space = Remembered(lambda rest: make(" " + rest))
+
+    def __call__(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if SPACE_IN_RUN.search(text):
+            return b"".join(map(self.segments.__getitem__, SEGMENT.findall(text)))
+        # Every space follows another character, so each one starts a segment.
+        first, *others = text.split(" ")
+        return b"".join([self.segments[first], *map(self.after_space.__getitem__, others)])
+
+
 _PER_WORKER: dict[str, tuple[bytes, object]] = {}
 
 

@@ -11,17 +11,20 @@ or of the counts alone, skips the rest.  Files follow the document order.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardlens.llm.segments import SEGMENT, Remembered, once_per_worker, vocabulary
+from cardlens.llm.segments import PATTERN, PackedIds, Remembered, once_per_worker, vocabulary
 from cardlens.operators.positions import PLACE_BITS
 from cardlens.sources.tables import output_root
 
@@ -30,10 +33,36 @@ PAGE_BYTES = 256 << 10
 END_ID = 2
 
 
-def _packed_ids(content: bytes) -> Remembered:
+#: Bytes as the characters that stand for them in a byte-level vocabulary: printable ones as
+#: themselves, the others in order from U+0100.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_CHARACTERS = [chr(byte if byte in _PRINTABLE else 0x100 + _OTHERS.index(byte)) for byte in range(256)]
+
+
+def _packed_ids(content: bytes) -> PackedIds:
+    """Ids from the tokenizer's own BPE model, which is asked once for each piece of the split pattern.
+
+    A segment that holds an added token goes through the whole tokenizer.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     tokenizer = Tokenizer.from_buffer(content)
-    return Remembered(lambda s: np.asarray(tokenizer.encode(s, add_special_tokens=False).ids, "<i4").tobytes())
+    added = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+    tokenize, split, character = tokenizer.model.tokenize, regex.compile(PATTERN).findall, BYTE_CHARACTERS.__getitem__
+
+    def piece_ids(piece: str) -> bytes:
+        return array("i", [token.id for token in tokenize("".join(map(character, piece.encode())))]).tobytes()
+
+    pieces = Remembered(piece_ids)
+
+    def segment_ids(segment: str) -> bytes:
+        if segment[1:].isalpha() and segment[0] == " ":
+            return pieces[segment]
+        if added.search(segment):
+            return array("i", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(pieces.__getitem__, split(segment)))
+
+    return PackedIds(segment_ids)
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, text: str = "text", doc_id: str = "doc_id",
@@ -52,8 +81,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, text: str =
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = once_per_worker("token file ids", content.value, _packed_ids)
         for batch in batches:
-            packed = (b"".join([*map(ids.__getitem__, SEGMENT.findall(t or "")), end]) for t in batch)
-            yield pd.Series([np.frombuffer(p, "<i4") for p in packed], dtype=object)
+            yield pd.Series([np.frombuffer(ids(t) + end, "<i4") for t in batch], dtype=object)
 
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
