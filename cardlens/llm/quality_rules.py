@@ -53,7 +53,7 @@ class Rule:
 
 RULES = (
     Rule("few symbols", "n_symbols", "n_words", 0.05, 0.2),
-    Rule("few capitals", "n_capitals", "n_letters", 0.15, 0.4),
+    Rule("few capitals", "n_capitals", "word_chars", 0.15, 0.4),
     Rule("few exclamation marks", "n_exclamations", "n_words", 0.05, 0.2),
     Rule("few repeated windows", "n_repeat_words", "n_words", 0.1, 0.3),
     Rule("few repeated lines", "n_dup_lines", "n_lines", 0.1, 0.3),
@@ -93,9 +93,6 @@ def _repeated_words(words: Column) -> Column:
 def measures(text: str) -> Column:
     """Counts over a whole text as a struct; a null text counts as an empty one."""
     def of(whole: Column) -> Column:
-        def count(found: Column, kind: str) -> Column:
-            return F.regexp_count(found, F.lit(kind)).cast("long")
-
         def with_words(words: Column) -> Column:
             lines = F.filter(F.split(whole, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\f\r", "")) > 0)
             return F.struct(
@@ -106,8 +103,7 @@ def measures(text: str) -> Column:
                     F.size(found).cast("long").alias("n"),
                     (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_repeated"))).alias("lines"),
                 _repeated_words(words).cast("long").alias("n_repeat_words"),
-                count(whole, "\\p{Lu}").alias("n_capitals"),
-                count(whole, "\\p{L}").alias("n_letters"),
+                F.regexp_count(whole, F.lit("\\p{Lu}")).cast("long").alias("n_capitals"),
                 (F.length(whole) - F.length(F.translate(whole, "!", ""))).cast("long").alias("n_exclamations"),
                 F.size(F.filter(words, lambda word: F.length(word).between(2, 3))).cast("long").alias("n_short_words"),
                 F.size(F.filter(words, lambda word: F.length(word) == 1)).cast("long").alias("n_lone_characters"))
