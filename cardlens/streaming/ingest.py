@@ -3,11 +3,11 @@
 Arriving raw rows are cleaned exactly as the batch load cleans them.  Each
 micro-batch drops the ids the table already holds (an anti join against
 the stored id column) and ids repeated inside the batch, then is written
-to its own ``batch_id=N`` folder, sub-partitioned by month.  A batch
-whose folder is already committed (``_SUCCESS`` present) is skipped, so a
-restart that replays a batch neither loses nor doubles rows; nothing is
-ever deleted.  The de-duplication state is the table itself, not a state
-store that would have to hold every id ever seen in memory.
+as an attempt of its own (:mod:`cardlens.streaming.batches`), partitioned by
+month.  A batch that is already published is skipped and an unfinished
+attempt is never read, so a restart neither loses nor doubles rows.  The
+de-duplication state is the table itself, not a state store that would have
+to hold every id ever seen in memory.
 """
 
 from __future__ import annotations
@@ -21,17 +21,15 @@ from pyspark.sql import types as T
 from cardlens.functions.calendar import month_text
 from cardlens.plans.load import TRANSACTIONS_SCHEMA
 from cardlens.plans.normalize import typed_transactions
+from cardlens.streaming.batches import publish, published, read_published
+
+#: Files taken into one batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 STORED_SCHEMA = T.StructType(TRANSACTIONS_SCHEMA.fields + [
     T.StructField("month", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,19 +37,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds a completed Spark write."""
-    return _fs_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
-
-
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
-    """All committed rows of a streamed transactions table (empty if none yet)."""
-    if not _fs_exists(spark, table):
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(table)
+    """All published rows of a streamed transactions table (empty if none yet)."""
+    return read_published(spark, table, STORED_SCHEMA)
 
 
-def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw transaction files under ``source`` (a file, folder or glob) as a stream."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
@@ -60,9 +51,7 @@ def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = N
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("basePath", folder)
         source = f"{folder}/{name}*"
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def new_rows(batch: DataFrame, table: str) -> DataFrame:
@@ -90,20 +79,15 @@ def append_batch(batch: DataFrame, batch_id: int, table: str,
                  after: Callable[[DataFrame, int], None] | None = None) -> None:
     """Append one micro-batch to ``table`` once; replays of a committed batch do nothing."""
     spark = batch.sparkSession
-    folder = f"{table.rstrip('/')}/batch_id={batch_id}"
-    if not committed(spark, folder):
-        if _fs_exists(spark, folder):
-            raise RuntimeError(f"{folder} holds an incomplete write; inspect it before restarting")
-        fresh = new_rows(batch, table)
-        (fresh.repartitionByRange("month", "card_id", "date", "id")
-         .write.partitionBy("month").parquet(folder))
+    if batch_id not in published(spark, table):
+        publish(new_rows(batch, table).repartitionByRange("month", "card_id", "date", "id"), table, batch_id, "month")
     if after is not None:
-        after(spark.read.schema(STORED_SCHEMA).parquet(table).where(F.col("batch_id") == batch_id), batch_id)
+        after(read_published(spark, table, STORED_SCHEMA, batch_id), batch_id)
 
 
 def run_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                after: Callable[[DataFrame, int], None] | None = None,
-               files_per_batch: int | None = None) -> None:
+               files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every file currently under ``source`` and stop (``availableNow``).
 
     Progress is recorded in ``checkpoint``; running again later picks up
@@ -118,7 +102,7 @@ def run_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def append_transactions_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream raw rows under ``source`` into ``table``; return the table's rows, one per id."""
     run_ingest(spark, source, table, checkpoint, files_per_batch=files_per_batch)
     return read_stored(spark, table).drop("month", "batch_id")

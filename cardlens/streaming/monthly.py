@@ -4,10 +4,10 @@ Each micro-batch appends its new rows (see :mod:`cardlens.streaming.ingest`;
 repeats are already gone), then:
 
 1. writes its additive deltas, rows, amount sum and non-null amount count
-   per ``(month, client)``, to ``deltas/batch_id=N``;
+   per ``(month, client)``, to ``deltas``;
 2. rebuilds the totals of just the months it touched from the delta log of
    those months (partition-pruned), and appends them to
-   ``totals/batch_id=N``.
+   ``totals``.
 
 The exact count of active clients is the number of ``(month, client)``
 groups, and the deltas are far smaller than the rows.  The current summary
@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from cardlens.functions.calendar import month_text
 from cardlens.plans.common import SUM_TYPE, mean_2, with_client
-from cardlens.streaming.ingest import committed, run_ingest
+from cardlens.streaming.batches import publish, published, read_published
+from cardlens.streaming.ingest import FILES_PER_BATCH, run_ingest
 
 DELTA_SCHEMA = T.StructType([
     T.StructField("client_id", T.LongType()), T.StructField("n_rows", T.LongType()),
@@ -64,24 +65,23 @@ def _refresh_months(cards: DataFrame, summary: str):
 
     def refresh(batch_rows: DataFrame, batch_id: int) -> None:
         spark = batch_rows.sparkSession
-        deltas_out = f"{root}/deltas/batch_id={batch_id}"
-        totals_out = f"{root}/totals/batch_id={batch_id}"
-        if not committed(spark, deltas_out):
-            month_client_deltas(batch_rows, cards).write.partitionBy("month").parquet(deltas_out)
-        if committed(spark, totals_out):
+        deltas, totals = f"{root}/deltas", f"{root}/totals"
+        if batch_id not in published(spark, deltas):
+            publish(month_client_deltas(batch_rows, cards), deltas, batch_id, "month")
+        if batch_id in published(spark, totals):
             return
         # One value per calendar month in the batch: bounded by the calendar span.
-        months = [r.month for r in spark.read.schema(DELTA_SCHEMA).parquet(deltas_out)
+        months = [r.month for r in read_published(spark, deltas, DELTA_SCHEMA, batch_id)
                   .select("month").distinct().collect()]
-        log = spark.read.schema(DELTA_SCHEMA).parquet(f"{root}/deltas").where(F.col("month").isin(months))
-        totals_from_deltas(log).write.parquet(totals_out)
+        log = read_published(spark, deltas, DELTA_SCHEMA).where(F.col("month").isin(months))
+        publish(totals_from_deltas(log), totals, batch_id)
 
     return refresh
 
 
 def current_summary(spark: SparkSession, summary: str) -> DataFrame:
     """Latest totals per month from the totals log."""
-    log = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary.rstrip('/')}/totals")
+    log = read_published(spark, f"{summary.rstrip('/')}/totals", SUMMARY_SCHEMA)
     latest = log.groupBy("month").agg(F.max_by(F.struct(*[c for c in log.columns if c != "month"]),
                                                "batch_id").alias("_r"))
     return latest.select("month", "_r.total_transactions", "_r.active_customers", "_r.total_spend",
@@ -89,7 +89,7 @@ def current_summary(spark: SparkSession, summary: str) -> DataFrame:
 
 
 def monthly_summary_stream(spark: SparkSession, source: str, cards: DataFrame, table: str, summary: str,
-                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+                           checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream raw rows under ``source``, keep monthly totals current, return the totals."""
     run_ingest(spark, source, table, checkpoint, after=_refresh_months(cards, summary),
                files_per_batch=files_per_batch)

@@ -13,7 +13,7 @@ of any such row lies in ``[t - minutes, t + minutes]``.  Each micro-batch theref
    cross product;
 3. re-evaluates the alert of every row in ``[t, t + minutes)`` from those
    candidates;
-4. appends the evaluations to a log under ``batch_id=N``.
+4. appends the evaluations to a log, a batch at a time.
 
 The current alerts are the latest evaluation of each row that is an alert.
 Work per batch grows with the rows near the new ones, not with the table,
@@ -24,9 +24,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlens.plans.anomaly import rapid_alerts
-from cardlens.streaming.ingest import committed, read_stored, run_ingest
+from cardlens.functions.calendar import month_text
+from cardlens.streaming.batches import publish, published, read_published
+from cardlens.streaming.ingest import FILES_PER_BATCH, read_stored, run_ingest
+
+
+ALERT_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("id", T.LongType()), ("card_id", T.LongType()), ("current_merchant_id", T.LongType()),
+    ("current_trans_time", T.TimestampNTZType()), ("prev_trans_time", T.TimestampNTZType()),
+    ("current_amount", T.DecimalType(12, 2)), ("prev_amount", T.DecimalType(12, 2)),
+    ("amount_diff", T.DecimalType(13, 2)), ("is_alert", T.BooleanType()), ("batch_id", T.LongType()))])
 
 
 def _seconds(c: str) -> Column:
@@ -51,15 +61,18 @@ def _refresh_alerts(table: str, alerts: str, start: str, end: str, minutes: int)
 
     def refresh(batch_rows: DataFrame, batch_id: int) -> None:
         spark = batch_rows.sparkSession
-        out = f"{alerts.rstrip('/')}/batch_id={batch_id}"
-        if committed(spark, out):
+        if batch_id in published(spark, alerts):
             return
         arrived = (_kept(batch_rows, start, end)
                    .select(*_card_key("n"), _seconds("date").alias("_t"))
                    .withColumn("_bucket", F.floor(F.col("_t") / width))
                    .withColumn("_bucket", F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"),
                                                             F.col("_bucket") + 1))))
-        stored = _kept(read_stored(spark, table).where(F.col("month").between(start[:7], end[:7])), start, end)
+        # Rows near an arrival lie in its month or, across a month's end, the next one.
+        step = F.expr(f"INTERVAL '{width}' SECOND")
+        around = F.array(*(month_text(d) for d in (F.col("date") - step, F.col("date"), F.col("date") + step)))
+        months = [r.m for r in _kept(batch_rows, start, end).select(F.explode(around).alias("m")).distinct().collect()]
+        stored = _kept(read_stored(spark, table).where(F.col("month").isin(months)), start, end)
         stored = stored.select("id", "card_id", "merchant_id", "date", "amount", *_card_key("s"),
                                _seconds("date").alias("_s"))
         stored = stored.withColumn("_bucket", F.floor(F.col("_s") / width))
@@ -74,14 +87,14 @@ def _refresh_alerts(table: str, alerts: str, start: str, end: str, minutes: int)
         evaluated = (candidates.join(targets, "id", "left_semi").select("id", "card_id")
                      .join(found.drop("card_id"), "id", "left")
                      .withColumn("is_alert", F.col("current_trans_time").isNotNull()))
-        evaluated.write.parquet(out)
+        publish(evaluated, alerts, batch_id)
 
     return refresh
 
 
 def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """Alerts standing after the latest evaluation of each row."""
-    log = spark.read.parquet(alerts)
+    log = read_published(spark, alerts, ALERT_SCHEMA)
     cols = [c for c in log.columns if c not in ("id", "batch_id")]
     latest = log.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_e"))
     return (latest.select("id", "_e.*").where(F.col("is_alert"))
@@ -91,7 +104,7 @@ def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 def rapid_transactions_stream(spark: SparkSession, source: str, table: str, alerts: str, checkpoint: str,
                               start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",
-                              minutes: int = 2, files_per_batch: int | None = None) -> DataFrame:
+                              minutes: int = 2, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream raw rows under ``source``, keep rapid-use alerts current, return them."""
     run_ingest(spark, source, table, checkpoint, after=_refresh_alerts(table, alerts, start, end, minutes),
                files_per_batch=files_per_batch)

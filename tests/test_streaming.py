@@ -60,6 +60,27 @@ def test_streams_survive_restarts(spark, sf0001):
     assert again.count() == want.count()
 
 
+def test_streams_restart_after_a_stop_in_mid_write(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cardlens-stop-")
+    raw = _chunks(spark, sf0001, folder)
+    cards = normalize.build_cards(spark.read.parquet(f"{sf0001}/cards_data.parquet"))
+    for part in (1, 2, 3):
+        _arrive(folder, part)
+    src, summary, alerts = f"{folder}/arrived", f"{folder}/summary", f"{folder}/alerts"
+    # What a killed write leaves at each place: a full data file without the mark of a finished write.
+    left = next(f"{src}/{name}" for name in os.listdir(src))
+    for written in (f"{folder}/mtx", f"{summary}/deltas", f"{summary}/totals", f"{folder}/rtx", alerts):
+        attempt = f"{written}/batch_id=0/attempt=stopped"
+        os.makedirs(attempt)
+        os.link(left, f"{attempt}/part-00000.parquet")
+    got_monthly = monthly.monthly_summary_stream(spark, src, cards, f"{folder}/mtx", summary, f"{folder}/mckpt")
+    got_alerts = rapid.rapid_transactions_stream(spark, src, f"{folder}/rtx", alerts, f"{folder}/rckpt")
+    want = normalize.build_transactions(raw)
+    assert ingest.read_stored(spark, f"{folder}/mtx").count() == want.count()
+    assert normalize_rows(got_monthly.collect()) == normalize_rows(trends.monthly_totals(want, cards).collect())
+    assert normalize_rows(got_alerts.collect()) == normalize_rows(anomaly.rapid_transactions(want).collect())
+
+
 RAW_SCHEMA = ("id long, date timestamp_ntz, client_id long, card_id long, amount string, use_chip string, "
               "merchant_id long, merchant_city string, merchant_state string, zip string, mcc int, errors string")
 
