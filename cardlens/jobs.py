@@ -97,10 +97,11 @@ def transaction_sample(spark, root):
 
 def validate_raw_transactions(spark, root):
     t = _t(spark, root)
-    folder = f"{run_folder(spark, 'validate_raw_transactions')}/quarantine"
-    validate.quarantine_raw_transactions(t.raw("transactions_data"), t.raw("cards_data"), t.raw("mcc_codes"),
-                                         folder)
-    return validate.read_quarantine(spark, folder)
+    folder = run_folder(spark, "validate_raw_transactions")
+    passing = validate.quarantine_raw_transactions(t.raw("transactions_data"), t.raw("cards_data"), t.raw("mcc_codes"),
+                                                   f"{folder}/quarantine")
+    load.write_transactions_by_month(normalize.build_transactions(passing), f"{folder}/transactions")
+    return validate.read_quarantine(spark, f"{folder}/quarantine")
 
 
 # --- streaming ------------------------------------------------------------
@@ -353,6 +354,11 @@ def available_years(spark, root):
     return trends.available_years(_yoy(spark, root))
 
 
+def dark_web_card_activity(spark, root):
+    t = _t(spark, root)
+    return trends.dark_web_card_activity(t.transactions, t.cards)
+
+
 # --- lifecycle ------------------------------------------------------------
 
 def rfm_segments(spark, root):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlens.plans import normalize
 from cardlens.sources.merchant_categories import load_merchant_categories
 from cardlens.sources.raw import read_raw
+from cardlens.sources.tables import read_table
 
 
 @dataclass
@@ -66,7 +67,7 @@ class LoadedTables(CardTables):
         return cls(spark, root)
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}")
+        return read_table(self.spark, f"{self.root.rstrip('/')}/{name}")
 
     @cached_property
     def users(self) -> DataFrame:

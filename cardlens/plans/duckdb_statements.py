@@ -56,6 +56,7 @@ DUCKDB_SQL: dict[str, str] = {
     "rolling_and_cumulative_spend": trends.ROLLING_AND_CUMULATIVE_SPEND_SQL,
     "monthly_gross_spend": trends.MONTHLY_GROSS_SPEND_SQL,
     "available_years": trends.AVAILABLE_YEARS_SQL,
+    "dark_web_card_activity": trends.DARK_WEB_CARD_ACTIVITY_SQL,
     "top_debt_to_income": profile.TOP_DEBT_TO_INCOME_SQL,
     "frequent_low_spenders": spending.FREQUENT_LOW_SPENDERS_SQL,
     "churn_summary": lifecycle.CHURN_SUMMARY_SQL,

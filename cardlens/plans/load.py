@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +11,7 @@ from cardlens.plans import audits, normalize
 from cardlens.plans.cleaning_sql import with_clean
 from cardlens.plans.normalize import BUILD_TRANSACTION_ERRORS_SQL, BUILD_USER_LOCATIONS_SQL
 from cardlens.sources.merchant_categories import load_merchant_categories
-from cardlens.sources.tables import read_table, write_table
+from cardlens.sources.tables import current_version, read_table, staged, write_table
 
 TABLE_ORDER = ["user_locations", "users", "cards", "merchant_categories", "zip_codes", "transactions",
                "transaction_errors"]
@@ -48,7 +47,7 @@ def write_transactions_by_month(transactions: DataFrame, path: str, mode: str =
 def read_transactions_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Scan a month-partitioned transactions folder; ``month`` stays text."""
     schema = T.StructType(TRANSACTIONS_SCHEMA.fields + [T.StructField("month", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(current_version(spark, path))
 
 
 def transactions_in_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
@@ -67,46 +66,40 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
                        out_root: str, audit: bool = True, quarantine: bool = False) -> DataFrame:
     """Build and write the seven tables under ``out_root``, replacing earlier copies.
 
-    The raw transaction scan feeds three tables (zip codes, facts, errors),
-    so it is persisted (memory, spilling to disk) for the run and released
-    afterwards.  Returns ``(table_name, row_count)`` read from the written
-    tables.  With ``audit`` the key, reference and domain audits of the
-    raw inputs are written under ``out_root/audits`` after the load.  With
-    ``quarantine`` the raw transactions are first checked against the load
-    rules; failing rows and their reasons go to ``out_root/quarantine`` and
-    only passing rows reach the three transaction tables.
+    Each raw input is read once and copied to shared storage; the tables and
+    the audits read the copies.  Returns ``(table_name, row_count)`` read from
+    the written tables.  With ``audit`` the key, reference and domain audits
+    of the raw inputs are written under ``out_root/audits``.  With
+    ``quarantine`` the raw transactions are checked against the load rules;
+    failing rows and their reasons go to ``out_root/quarantine`` and only
+    passing rows reach the three transaction tables.  The audits still see
+    all raw rows.
     """
     from cardlens.plans.validate import quarantine_raw_transactions
 
     spark = raw_tx.sparkSession
     root = out_root.rstrip("/")
-    if quarantine:
-        raw_tx = quarantine_raw_transactions(raw_tx, raw_cards, raw_mcc, f"{root}/quarantine")
-    tx_scan = raw_tx.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        built = {
-            "user_locations": normalize.build_user_locations(raw_users),
-            "users": normalize.build_users(raw_users),
-            "cards": normalize.build_cards(raw_cards),
-            "merchant_categories": load_merchant_categories(raw_mcc, "csv"),
-            "zip_codes": normalize.build_zip_codes(tx_scan),
-            "transactions": normalize.build_transactions(tx_scan),
-            "transaction_errors": normalize.build_transaction_errors(tx_scan),
-        }
-        for name in TABLE_ORDER:
-            if name == "transactions":
-                # Month folders sorted by card and date: date filters prune folders and row groups.
-                write_table(built[name].withColumn("month", month_text("date")), f"{root}/{name}", "overwrite",
-                            partition_by=["month"], sort_by=["card_id", "date", "id"])
-            else:
-                write_table(built[name], f"{root}/{name}", "overwrite")
-    finally:
-        tx_scan.unpersist()
+    raw_users, raw_cards, raw_tx, raw_mcc = (staged(df, "raw_inputs") for df in (raw_users, raw_cards, raw_tx, raw_mcc))
+    passing = quarantine_raw_transactions(raw_tx, raw_cards, raw_mcc, f"{root}/quarantine") if quarantine else raw_tx
+    built = {
+        "user_locations": normalize.build_user_locations(raw_users),
+        "users": normalize.build_users(raw_users),
+        "cards": normalize.build_cards(raw_cards),
+        "merchant_categories": load_merchant_categories(raw_mcc, "csv"),
+        "zip_codes": normalize.build_zip_codes(passing),
+        "transactions": normalize.build_transactions(passing),
+        "transaction_errors": normalize.build_transaction_errors(passing),
+    }
+    for name in TABLE_ORDER:
+        if name == "transactions":
+            write_transactions_by_month(built[name], f"{root}/{name}")
+        else:
+            write_table(built[name], f"{root}/{name}")
     if audit:
         for name, job in (("primary_keys", audits.audit_primary_keys),
                           ("foreign_keys", audits.audit_foreign_keys),
                           ("domains", audits.audit_domains)):
-            write_table(job(raw_users, raw_cards, raw_tx, raw_mcc), f"{root}/audits/{name}", "overwrite")
+            write_table(job(raw_users, raw_cards, raw_tx, raw_mcc), f"{root}/audits/{name}")
     counts = [read_table(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in TABLE_ORDER]
     out = counts[0]

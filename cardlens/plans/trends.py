@@ -163,6 +163,26 @@ def available_years(yoy: DataFrame) -> DataFrame:
             .orderBy(F.desc("year")))
 
 
+def dark_web_card_activity(tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """Monthly transactions and spend on cards seen on the dark web, against all cards.
+
+    Sizes the exposure to compromised cards.  Rows are summed per card and
+    month before the join with the cards; months without a flagged card stay.
+    """
+    per_card = (tx.where(F.col("date").isNotNull() & F.col("card_id").isNotNull())
+                .groupBy(month_text("date").alias("month"), "card_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("spend")))
+    seen = F.coalesce(F.col("card_on_dark_web") == "Yes", F.lit(False))
+    flags = cards.select(F.col("id").alias("card_id"), seen.alias("flagged"))
+    sums = per_card.join(flags, "card_id").groupBy("month").agg(
+        F.sum(F.when(F.col("flagged"), F.col("n")).otherwise(0)).alias("flagged_transactions"),
+        F.sum(F.when(F.col("flagged"), F.col("spend")).otherwise(0)).cast(SUM_TYPE).alias("flagged_spend"),
+        F.sum("n").alias("total_transactions"), F.sum("spend").cast(SUM_TYPE).alias("total_spend"))
+    share = F.when(F.col("total_spend") != 0,
+                   F.col("flagged_spend").cast("double") / F.col("total_spend").cast("double") * 100)
+    return sums.withColumn("flagged_spend_pct", share).orderBy("month")
+
+
 # --- DuckDB statements of the same results, used by the tests --------------
 
 _MONTHLY_CTE = f"""
@@ -245,3 +265,14 @@ SELECT month, 'spend' AS metric, CAST(total_spend AS DECIMAL(22,2)) AS value, yo
 UNION ALL SELECT month, 'transactions', CAST(total_transactions AS DECIMAL(22,2)), yoy_pct_change FROM yoy WHERE year = 2018
 UNION ALL SELECT month, 'customers', CAST(active_customers AS DECIMAL(22,2)), yoy_pct_change FROM yoy WHERE year = 2018
 """)
+
+DARK_WEB_CARD_ACTIVITY_SQL = _with("""
+SELECT strftime(t."date", '%Y-%m') AS month,
+  count(*) FILTER (WHERE c.card_on_dark_web = 'Yes') AS flagged_transactions,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE c.card_on_dark_web = 'Yes'), 0) AS DECIMAL(22,2)) AS flagged_spend,
+  count(*) AS total_transactions, CAST(coalesce(sum(t.amount), 0) AS DECIMAL(22,2)) AS total_spend,
+  CASE WHEN coalesce(sum(t.amount), 0) <> 0 THEN
+    CAST(coalesce(sum(t.amount) FILTER (WHERE c.card_on_dark_web = 'Yes'), 0) AS DOUBLE) / CAST(sum(t.amount) AS DOUBLE) * 100
+  END AS flagged_spend_pct
+FROM tx t JOIN cards c ON c.id = t.card_id WHERE t."date" IS NOT NULL GROUP BY 1 ORDER BY 1
+""")

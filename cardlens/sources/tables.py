@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,11 @@ def output_root(spark: SparkSession, fallback: str | None = None) -> str:
     return f"{root.rstrip('/')}/cardlens"
 
 
-# Folders this process has written; only these may be replaced by a later overwrite.
-_WRITTEN_THIS_RUN: set[str] = set()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest finished version of a table; ``path`` itself if it holds no versions."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((file.getPath().getParent().toString() for file in found), default=path)
 
 
 def write_table(
@@ -37,12 +35,12 @@ def write_table(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as Parquet at ``path``.
+    """Write ``df`` as Parquet under ``path``, to be read with :func:`read_table`.
 
-    ``mode='overwrite'`` replaces only a folder this process wrote itself
-    (a rerun of a job in the same run); an existing folder from elsewhere
-    is never removed, and the write fails instead.  ``mode='append'``
-    adds files without key checks.
+    ``mode='overwrite'`` writes a new version beside the earlier ones.  It
+    becomes the table once it is complete, so readers see the old rows or the
+    new ones, a killed write changes nothing, and no file is removed.
+    ``mode='append'`` adds files to the current version without key checks.
 
     With ``partition_by`` the rows are range-partitioned on the partition
     columns followed by ``sort_by``: each output folder is written by few
@@ -52,24 +50,23 @@ def write_table(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    key = path.rstrip("/")
-    if mode == "overwrite" and key not in _WRITTEN_THIS_RUN and _exists(df.sparkSession, path):
-        raise FileExistsError(f"{path} exists and was not written by this run; choose a new folder")
+    folder = current_version(df.sparkSession, path)
+    if mode == "overwrite" or folder == path:
+        folder = f"{path.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out = df
     if partition_by:
         out = out.repartitionByRange(*(list(partition_by) + list(sort_by or [])))
     if sort_by:
         out = out.sortWithinPartitions(*((partition_by or []) + sort_by))
-    writer = out.write.mode(mode)
+    writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _WRITTEN_THIS_RUN.add(key)
+    writer.parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a table written by :func:`write_table`; partition columns are discovered."""
-    return spark.read.parquet(path)
+    """Scan the current version of a table; partition columns are discovered."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -107,10 +107,16 @@ def test_segment_leaderboards_six_cells(spark, sf001):
 
 
 def test_quarantine_splits_every_row(spark, sf0001):
-    failing = jobs.validate_raw_transactions(spark, sf0001)
-    ids = {r.id for r in failing.collect()}
-    total = spark.read.parquet(f"{sf0001}/transactions_data.parquet").select("id").distinct().count()
-    assert 0 < len(ids) < total
+    from cardlens.plans import validate
+    raw = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("transactions_data", "cards_data", "mcc_codes")}
+    folder = tempfile.mkdtemp(prefix="cardlens-quarantine-") + "/q"
+    passing = validate.quarantine_raw_transactions(raw["transactions_data"], raw["cards_data"], raw["mcc_codes"], folder)
+    kept, failing = ({r.id for r in df.select("id").collect()}
+                     for df in (passing, validate.read_quarantine(spark, folder)))
+    everything = {r.id for r in raw["transactions_data"].select("id").collect()}
+    assert failing and kept and not kept & failing and kept | failing == everything
+    direct = validate.validate_raw_transactions(raw["transactions_data"], raw["cards_data"], raw["mcc_codes"])
+    assert {r.id for r in direct.collect()} == failing
 
 
 def test_weekly_outliers_by_year_keeps_years_apart(spark, sf001):
@@ -147,21 +153,20 @@ def test_load_with_quarantine_keeps_only_passing_rows(spark, sf0001):
     assert counts["transactions"] == total - len(failing)
 
 
-def test_overwrite_never_removes_a_foreign_folder(spark, sf0001):
+def test_overwrite_replaces_the_table_and_removes_nothing(spark):
     import os
-    import pytest
-    from cardlens.sources.tables import write_table
-    folder = tempfile.mkdtemp(prefix="cardlens-foreign-")
+    from cardlens.sources.tables import read_table, write_table
+    folder = tempfile.mkdtemp(prefix="cardlens-versions-")
     with open(os.path.join(folder, "keep.txt"), "w") as fh:
         fh.write("not ours")
-    df = spark.range(3)
-    with pytest.raises(FileExistsError):
-        write_table(df, folder)
+    write_table(spark.range(3), folder)
+    write_table(spark.range(5), folder)
+    # What a killed later write leaves: a version without the mark of a finished one.
+    os.makedirs(f"{folder}/version-99999999999999999999-stopped")
+    assert read_table(spark, folder).count() == 5
+    write_table(spark.range(2), folder, mode="append")
+    assert read_table(spark, folder).count() == 7
     assert os.path.exists(os.path.join(folder, "keep.txt"))
-    mine = folder + "/mine"
-    write_table(df, mine)
-    write_table(df, mine)  # a rerun in the same run may replace its own output
-    assert spark.read.parquet(mine).count() == 3
 
 
 def test_jobs_over_loaded_tables_match_raw(spark, sf0001):

@@ -36,7 +36,7 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
-def test_rapid_windows_are_partitioned_by_card_and_day(spark, sf0001):
+def test_rapid_windows_are_partitioned_by_card_and_hour(spark, sf0001):
     plan = _plan(jobs.rapid_transactions(spark, sf0001))
     assert "SinglePartition" not in plan
-    assert re.search(r"hashpartitioning\(_cnull#\d+, _ccard#\d+L, _day#\d+", plan)
+    assert re.search(r"hashpartitioning\(_cnull#\d+, _ccard#\d+L, _slot#\d+", plan)
