@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def output_root(spark: SparkSession, fallback: str | None = None) -> str:
+def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables: ``<spark.checkpoint.dir>/cardlens``.
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can
-    reach, so tables written there survive the loss of any executor.
-    ``fallback`` is used only when the session names no such folder.
+    reach, so tables written there survive the loss of any executor.  A
+    session in local mode without that setting gets a new temporary folder;
+    any other must set it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for written tables")
+        if not spark.sparkContext.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a shared folder for written tables")
+        root = tempfile.mkdtemp(prefix="cardlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/cardlens"
 
 
