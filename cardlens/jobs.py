@@ -199,102 +199,102 @@ def card_brand_counts(spark, root):
 
 def spend_rank_in_age_group(spark, root):
     t = _t(spark, root)
-    return spending.spend_rank_in_age_group(t.transactions, t.cards, t.users)
+    return spending.spend_rank_in_age_group(t.transactions_with("card_id", "amount"), t.cards, t.users)
 
 
 def top_spenders_by_segment(spark, root):
     t = _t(spark, root)
-    return spending.top_spenders_by_segment(t.transactions, t.cards, t.users)
+    return spending.top_spenders_by_segment(t.transactions_with("card_id", "amount"), t.cards, t.users)
 
 
 def user_period_summary(spark, root):
     t = _t(spark, root)
-    return spending.user_period_summary(t.transactions, t.cards, t.users)
+    return spending.user_period_summary(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def frequent_low_spenders(spark, root):
-    t = _t(spark, root)
-    return spending.frequent_low_spenders(spending.user_period_summary(t.transactions, t.cards, t.users))
+    return spending.frequent_low_spenders(user_period_summary(spark, root))
 
 
 def transactions_between(spark, root):
-    return spending.transactions_between(_t(spark, root).transactions)
+    return spending.transactions_between(_t(spark, root).transactions_with("date", "amount"))
 
 
 def top_zip_codes(spark, root):
     t = _t(spark, root)
-    return spending.top_zip_codes(t.transactions, t.zip_codes)
+    return spending.top_zip_codes(t.transactions_with("amount", "zip"), t.zip_codes)
 
 
 def last_large_debt_free_transaction(spark, root):
     t = _t(spark, root)
-    return spending.last_large_debt_free_transaction(t.transactions, t.cards, t.users)
+    return spending.last_large_debt_free_transaction(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def large_transactions(spark, root):
     t = _t(spark, root)
-    return spending.large_transactions(t.transactions, t.cards)
+    return spending.large_transactions(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def spend_by_age_bracket(spark, root):
     t = _t(spark, root)
-    return spending.spend_by_age_bracket(t.transactions, t.cards, t.users)
+    return spending.spend_by_age_bracket(t.transactions_with("card_id", "amount"), t.cards, t.users)
 
 
 def avg_amount_by_brand(spark, root):
     t = _t(spark, root)
-    return spending.avg_amount_by_brand(t.transactions, t.cards)
+    return spending.avg_amount_by_brand(t.transactions_with("card_id", "amount"), t.cards)
 
 
 def spend_by_gender(spark, root):
     t = _t(spark, root)
-    return spending.spend_by_gender(t.transactions, t.cards, t.users)
+    return spending.spend_by_gender(t.transactions_with("card_id", "amount"), t.cards, t.users)
 
 
 def brand_spend_rank(spark, root):
     t = _t(spark, root)
-    return spending.brand_spend_rank(t.transactions, t.cards)
+    return spending.brand_spend_rank(t.transactions_with("card_id", "amount"), t.cards)
 
 
 def size_tiers_by_card_type(spark, root):
     t = _t(spark, root)
-    return spending.size_tiers_by_card_type(t.transactions, t.cards)
+    return spending.size_tiers_by_card_type(t.transactions_with("card_id", "amount"), t.cards)
 
 
 def top_categories_per_brand(spark, root):
     t = _t(spark, root)
-    return spending.top_categories_per_brand(t.transactions, t.cards, t.merchant_categories)
+    return spending.top_categories_per_brand(t.transactions_with("card_id", "amount", "mcc"), t.cards,
+                                             t.merchant_categories)
 
 
 def brand_spend_at_least(spark, root):
     t = _t(spark, root)
-    return spending.brand_spend_at_least(t.transactions, t.cards)
+    return spending.brand_spend_at_least(t.transactions_with("card_id", "amount"), t.cards)
 
 
 def top_categories_gross(spark, root):
     t = _t(spark, root)
-    return spending.top_categories_gross(t.transactions, t.merchant_categories)
+    return spending.top_categories_gross(t.transactions_with("amount", "mcc"), t.merchant_categories)
 
 
 # --- anomalies ------------------------------------------------------------
 
 def outsized_transactions(spark, root):
     t = _t(spark, root)
-    return anomaly.outsized_transactions(t.transactions, t.cards, t.zip_codes)
+    return anomaly.outsized_transactions(t.transactions_with("date", "card_id", "amount", "zip"), t.cards, t.zip_codes)
 
 
 def rapid_transactions(spark, root):
-    return anomaly.rapid_transactions(_t(spark, root).transactions)
+    return anomaly.rapid_transactions(_t(spark, root).transactions_with("date", "card_id", "amount", "merchant_id"))
 
 
 def weekly_count_outliers(spark, root):
     t = _t(spark, root)
-    return anomaly.weekly_count_outliers(t.transactions, t.cards)
+    return anomaly.weekly_count_outliers(t.transactions_with("date", "card_id"), t.cards)
 
 
 def habitual_high_spenders(spark, root):
     t = _t(spark, root)
-    return anomaly.habitual_high_spenders(t.transactions, t.cards, t.users)
+    return anomaly.habitual_high_spenders(t.transactions_with("card_id", "amount"), t.cards, t.users)
 
 
 def error_label_trend(spark, root):
@@ -303,43 +303,43 @@ def error_label_trend(spark, root):
 
 def client_fraud_signals(spark, root):
     t = _t(spark, root)
-    return anomaly.client_fraud_signals(t.transactions, t.cards)
+    return anomaly.client_fraud_signals(t.transactions_with("date", "card_id", "amount", "merchant_id"), t.cards)
 
 
 # --- trends ---------------------------------------------------------------
 
 def month_over_month(spark, root):
     t = _t(spark, root)
-    return trends.month_over_month(t.transactions, t.cards)
+    return trends.month_over_month(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def year_over_year_for(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year_for(t.transactions, t.cards)
+    return trends.year_over_year_for(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def year_over_year(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year(t.transactions, t.cards)
+    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def rolling_and_cumulative_spend(spark, root):
     t = _t(spark, root)
-    return trends.rolling_and_cumulative_spend(t.transactions, t.cards)
+    return trends.rolling_and_cumulative_spend(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def monthly_gross_spend(spark, root):
-    return trends.monthly_gross_spend(_t(spark, root).transactions)
+    return trends.monthly_gross_spend(_t(spark, root).transactions_with("date", "amount"))
 
 
 def monthly_active_customers_approx(spark, root):
     t = _t(spark, root)
-    return trends.monthly_active_customers_approx(t.transactions, t.cards)
+    return trends.monthly_active_customers_approx(t.transactions_with("date", "card_id"), t.cards)
 
 
 def _yoy(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year(t.transactions, t.cards)
+    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 def yearly_kpis(spark, root):
@@ -356,29 +356,29 @@ def available_years(spark, root):
 
 def dark_web_card_activity(spark, root):
     t = _t(spark, root)
-    return trends.dark_web_card_activity(t.transactions, t.cards)
+    return trends.dark_web_card_activity(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
 # --- lifecycle ------------------------------------------------------------
 
 def rfm_segments(spark, root):
     t = _t(spark, root)
-    return lifecycle.rfm_segments(t.transactions, t.cards, t.users)
+    return lifecycle.rfm_segments(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def rfm_segments_approx(spark, root):
     t = _t(spark, root)
-    return lifecycle.rfm_segments_approx(t.transactions, t.cards, t.users)
+    return lifecycle.rfm_segments_approx(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def activity_status(spark, root):
     t = _t(spark, root)
-    return lifecycle.activity_status(t.transactions, t.cards, t.users)
+    return lifecycle.activity_status(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def churn_detail(spark, root):
     t = _t(spark, root)
-    return lifecycle.churn_detail(t.transactions, t.cards, t.users)
+    return lifecycle.churn_detail(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 def churn_summary(spark, root):
@@ -395,7 +395,7 @@ def win_back_list(spark, root):
 
 def customer_profile(spark, root):
     t = _t(spark, root)
-    return lifecycle.customer_profile(t.transactions, t.cards, t.users)
+    return lifecycle.customer_profile(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
 
 
 # --- reports --------------------------------------------------------------

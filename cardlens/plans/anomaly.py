@@ -38,11 +38,14 @@ def _above_client_mean(tx: DataFrame, cards: DataFrame, factor: float) -> DataFr
 
 def outsized_transactions(tx: DataFrame, cards: DataFrame, zips: DataFrame, factor: float = 5,
                           k: int = 20) -> DataFrame:
-    """The ``k`` largest transactions above ``factor`` x their client's mean, with zip location."""
+    """The ``k`` largest transactions above ``factor`` x their client's mean, with zip location.
+
+    Every zip of a transaction has a row in ``zips``, so the largest are chosen first.
+    """
+    order = [F.desc("amount"), F.asc("trans_id")]
     hits = _above_client_mean(tx, cards, factor).where(F.col("zip").isNotNull())
-    located = hits.join(zips.select("zip", "city", "state"), "zip")
-    return top_k(located.select(F.col("id").alias("trans_id"), "client_id", "amount", "date", "city", "state"),
-                 [F.desc("amount"), F.asc("trans_id")], k)
+    top = top_k(hits.select(F.col("id").alias("trans_id"), "client_id", "amount", "date", "zip"), order, k)
+    return top.join(zips, "zip").select("trans_id", "client_id", "amount", "date", "city", "state").orderBy(*order)
 
 
 def rapid_alerts(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: str = "2019-12-31 23:59:59",

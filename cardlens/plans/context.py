@@ -45,6 +45,10 @@ class CardTables:
     def transactions(self) -> DataFrame:
         return normalize.build_transactions(self.raw("transactions_data"))
 
+    def transactions_with(self, *columns: str) -> DataFrame:
+        """Transactions with their id and these columns only; no others are read or shuffled."""
+        return normalize.build_transactions(self.raw("transactions_data"), list(columns))
+
     @cached_property
     def merchant_categories(self) -> DataFrame:
         return load_merchant_categories(self.raw("mcc_codes"), "csv")
@@ -82,6 +86,9 @@ class LoadedTables(CardTables):
         from cardlens.plans.load import read_transactions_by_month
         return read_transactions_by_month(self.spark, f"{self.root.rstrip('/')}/transactions")
 
+    def transactions_with(self, *columns: str) -> DataFrame:
+        return self.transactions
+
     @cached_property
     def merchant_categories(self) -> DataFrame:
         return self._table("merchant_categories")
@@ -94,7 +101,8 @@ class LoadedTables(CardTables):
 def register_views(tables: CardTables, sample_modulus: int = 133, sample_cap: int = 100_000) -> list[str]:
     """Name the cleaned tables, the sample and two report views for ad hoc ``spark.sql``.
 
-    Views are lazy: registering reads nothing.  Returns the view names.
+    Only the sample is computed on registration, since its rows are numbered
+    first; the other views read nothing until queried.  Returns the view names.
     """
     from cardlens.plans import anomaly, spending
 

@@ -10,7 +10,8 @@ from cardlens.functions.calendar import month_text
 from cardlens.plans import audits, normalize
 from cardlens.plans.cleaning_sql import with_clean
 from cardlens.plans.normalize import BUILD_TRANSACTION_ERRORS_SQL, BUILD_USER_LOCATIONS_SQL
-from cardlens.sources.merchant_categories import load_merchant_categories
+from cardlens.sources.merchant_categories import load_merchant_categories, read_categories_json
+from cardlens.sources.raw import read_csv_table
 from cardlens.sources.tables import current_version, read_table, staged, write_table
 
 TABLE_ORDER = ["user_locations", "users", "cards", "merchant_categories", "zip_codes", "transactions",
@@ -108,6 +109,14 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
     return out
 
 
+def load_card_files(spark: SparkSession, users: str, cards: str, transactions: str, categories: str,
+                    out_root: str, **options) -> DataFrame:
+    """:func:`load_card_database` from three CSV files or folders and the JSON file of category codes."""
+    return load_card_database(read_csv_table(spark, users, "users_data"), read_csv_table(spark, cards, "cards_data"),
+                              read_csv_table(spark, transactions, "transactions_data"),
+                              read_categories_json(spark, categories), out_root, **options)
+
+
 # --- DuckDB statements of the same results, used by the tests --------------
 WRITE_TRANSACTIONS_BY_MONTH_SQL = with_clean("""SELECT *, strftime("date", '%Y-%m') AS month FROM tx""")
 

@@ -26,8 +26,7 @@ USE_CHIP_VALUES = ["Swipe Transaction", "Online Transaction", "Chip Transaction"
 ERROR_LABELS = ["Bad Card Number", "Bad CVV", "Bad Expiration", "Bad PIN", "Bad Zipcode",
                 "Insufficient Balance", "Technical Glitch"]
 
-# Raw columns a transaction copy repeats exactly; de-duplication groups on all of them.
-TX_IDENTITY = ["id", "date", "card_id", "amount", "merchant_id", "mcc"]
+TX_COLUMNS = ["id", "date", "card_id", "amount", "use_chip", "merchant_id", "zip", "mcc"]
 
 USER_MONEY_COLUMNS = ["per_capita_income", "yearly_income", "total_debt"]
 COORDINATE_TYPE = "decimal(9,6)"
@@ -108,47 +107,39 @@ def build_cards(raw_cards: DataFrame) -> DataFrame:
 
 
 def typed_transactions(raw_tx: DataFrame) -> DataFrame:
-    """Row-wise typing of raw transactions, without de-duplication."""
-    return raw_tx.select(
-        "id", "date", "card_id",
-        money_value("amount").alias("amount"),
-        canonical_spelling("use_chip", USE_CHIP_VALUES).alias("use_chip"),
-        "merchant_id",
-        zip_value("zip").alias("zip"),
-        "mcc",
-    )
-
-
-def build_transactions(raw_tx: DataFrame) -> DataFrame:
+    """Row-wise typing of the transaction columns that ``raw_tx`` has, without de-duplication."""
+    typed = {"amount": money_value, "use_chip": lambda c: canonical_spelling(c, USE_CHIP_VALUES), "zip": zip_value}
+    return raw_tx.select(*[typed.get(c, F.col)(c).alias(c) for c in TX_COLUMNS if c in raw_tx.columns])
+
+
+def build_transactions(raw_tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Transactions fact table: one row per id, amount and zip parsed.
 
     Client id, city, state and errors are dropped (they live in cards,
     zip codes and transaction errors).  Orphan cards and codes and late
     rows are kept.
 
-    Raw rows with equal ids are exact copies, so de-duplicating the raw
-    rows on the identity columns ``TX_IDENTITY`` gives one row per id while
-    letting Catalyst push filters on date, card, amount, merchant or code
-    below the de-duplication shuffle (a filter on the parsed amount is
-    rewritten onto the raw text) and date and card filters into the
-    Parquet scan.  Parsing runs after the shuffle, once per distinct row
-    and spread over all reduce tasks.  The other text columns are carried
-    only when a query reads them.
+    ``columns`` names what the caller reads besides ``id``; nothing else
+    leaves the scan or is shuffled.  Raw rows with equal ids are exact
+    copies, so distinct rows of any columns with the id are one per id.
+    Filters on them pass below the shuffle (one on the parsed amount is
+    rewritten onto the raw text), those on date and card into the Parquet
+    scan.  Parsing runs after the shuffle, once per distinct row.
     """
-    return typed_transactions(one_row_per_key(raw_tx, TX_IDENTITY))
+    wanted = [c for c in TX_COLUMNS if columns is None or c == "id" or c in columns]
+    return typed_transactions(one_row_per_key(raw_tx.select(*wanted), wanted))
 
 
 def build_zip_codes(raw_tx: DataFrame) -> DataFrame:
     """One city and state per zip value: those of the lowest transaction id with it.
 
-    Aggregated with a partial ``min_by`` per zip, so a zip carried by a
-    third of all rows ships one row per task.
+    The lowest id is a number, so it is found by hash aggregation with one
+    row per zip and task.  The few ids found then fetch their places.
     """
-    zips = raw_tx.select("id", zip_value("zip").alias("zip"), "merchant_city", "merchant_state")
-    return (zips.where(F.col("zip").isNotNull())
-            .groupBy("zip")
-            .agg(F.min_by(F.struct("merchant_city", "merchant_state"), "id").alias("_loc"))
-            .select("zip", F.col("_loc.merchant_city").alias("city"), F.col("_loc.merchant_state").alias("state")))
+    zips = raw_tx.select("id", zip_value("zip").alias("zip"))
+    first = zips.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.min("id").alias("id"))
+    places = raw_tx.select("id", F.col("merchant_city").alias("city"), F.col("merchant_state").alias("state"))
+    return places.join(first, "id").select("zip", "city", "state").distinct()
 
 
 def error_pieces(errors: str = "errors") -> "F.Column":

@@ -101,11 +101,13 @@ def transactions_between(tx: DataFrame, start: str = "2018-07-12 00:00:00",
 
 
 def top_zip_codes(tx: DataFrame, zips: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` zips with the highest net amount, shown as currency text."""
+    """The ``k`` zips with the highest net amount, shown as currency text.
+
+    Every zip of a transaction has a row in ``zips``, so the best are chosen first.
+    """
     per_zip = tx.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.sum("amount").alias("_s"))
-    ranked = zips.join(per_zip, "zip", "left")
-    top = top_k(ranked, [F.desc_nulls_last("_s"), F.asc("zip")], k)
-    return top.select("city", "zip", currency_text("_s").alias("total_amount"), "_s") \
+    top = top_k(per_zip, [F.desc_nulls_last("_s"), F.asc("zip")], k)
+    return top.join(zips, "zip").select("city", "zip", currency_text("_s").alias("total_amount"), "_s") \
         .orderBy(F.desc_nulls_last("_s"), "zip").drop("_s")
 
 
@@ -190,11 +192,13 @@ def brand_spend_rank(tx: DataFrame, cards: DataFrame) -> DataFrame:
 
 def size_tiers_by_card_type(tx: DataFrame, cards: DataFrame) -> DataFrame:
     """Count, spend and mean per card type x SIZE tier; refunds are Low Value."""
-    rows = with_client(tx.select("card_id", "amount"), cards, ["card_type"]).withColumn(
-        "transaction_tier", band("amount", SIZE))
-    agg = rows.groupBy("card_type", "transaction_tier").agg(
-        F.count(F.lit(1)).alias("total_transactions"), F.sum("amount").alias("total_spending"),
-        F.count("amount").alias("_n"))
+    per_card_tier = (tx.where(F.col("card_id").isNotNull())
+                     .groupBy("card_id", band("amount", SIZE).alias("transaction_tier"))
+                     .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total"),
+                          F.count("amount").alias("n_amount")))
+    agg = with_client(per_card_tier, cards, ["card_type"]).groupBy("card_type", "transaction_tier").agg(
+        F.sum("n_rows").alias("total_transactions"), F.sum("total").cast(SUM_TYPE).alias("total_spending"),
+        F.sum("n_amount").alias("_n"))
     return (agg.select("card_type", "transaction_tier", "total_transactions", "total_spending",
                        mean_2("total_spending", "_n").alias("avg_transaction_amount"))
             .orderBy(F.asc_nulls_first("card_type"), F.desc_nulls_last("total_spending")))
@@ -203,13 +207,12 @@ def size_tiers_by_card_type(tx: DataFrame, cards: DataFrame) -> DataFrame:
 def top_categories_per_brand(tx: DataFrame, cards: DataFrame, mcc: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` category descriptions by spend for each card brand.
 
-    Transactions are first summed per ``(card, code)``; the category table
-    has at most 10,000 four-digit codes, so it is broadcast.
+    Transactions are first summed per ``(card, code)``.
     """
     per_card_code = (tx.where(F.col("card_id").isNotNull() & F.col("mcc").isNotNull())
                      .groupBy("card_id", "mcc")
                      .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total")))
-    codes = F.broadcast(mcc.select(F.col("mcc_code").alias("mcc"), "description"))
+    codes = mcc.select(F.col("mcc_code").alias("mcc"), "description")
     rows = with_client(per_card_code.join(codes, "mcc"), cards, ["card_brand"])
     agg = rows.groupBy("card_brand", "description").agg(
         F.sum("n_rows").alias("total_transactions"), F.sum("total").cast(SUM_TYPE).alias("total_spending"))
@@ -232,7 +235,7 @@ def top_categories_gross(tx: DataFrame, mcc: DataFrame, k: int = 10) -> DataFram
     """The ``k`` category descriptions with the highest sum of absolute amounts."""
     per_code = (tx.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
                 .groupBy("mcc").agg(F.sum(F.abs("amount")).alias("_gross")))
-    codes = F.broadcast(mcc.select(F.col("mcc_code").alias("mcc"), "description"))
+    codes = mcc.select(F.col("mcc_code").alias("mcc"), "description")
     agg = per_code.join(codes, "mcc").groupBy("description").agg(
         F.sum("_gross").cast("decimal(22,2)").alias("total_spending"))
     return top_k(agg.select(F.col("description").alias("category"), "total_spending"),

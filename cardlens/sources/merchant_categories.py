@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,9 @@ def load_merchant_categories(raw: DataFrame, fmt: str = "csv") -> DataFrame:
     else:
         raise ValueError("fmt must be 'csv' or 'json'")
     return out.where(F.col("mcc_code").isNotNull()).dropDuplicates(["mcc_code"])
+
+
+def read_categories_json(spark: SparkSession, path: str) -> DataFrame:
+    """Code and description texts of a JSON file that maps one to the other, as the raw two-column table."""
+    bodies = spark.read.text(path, wholetext=True)
+    return bodies.select(F.explode(F.from_json("value", "map<string,string>")).alias("mcc_code", "description"))

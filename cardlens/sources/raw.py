@@ -54,5 +54,18 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
                           + [T.StructField("_corrupt_record", T.StringType())])
     return (spark.read.schema(schema)
             .options(header=True, quote='"', escape='"', mode="PERMISSIVE",
-                     columnNameOfCorruptRecord="_corrupt_record", multiLine=False)
+                     columnNameOfCorruptRecord="_corrupt_record", multiLine=False, columnPruning=False)
             .csv(path))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw table from CSV files with its columns in order, typed as its Parquet form.
+
+    Lines with too few or too many fields are left out; :func:`read_raw_csv`
+    shows them.  A field that does not fit its type becomes null.
+    """
+    from pyspark.sql import types as T
+
+    fields = T.StructType.fromDDL(RAW_SCHEMAS[name]).fields
+    rows = read_raw_csv(spark, path, [f.name for f in fields]).where("_corrupt_record IS NULL")
+    return rows.select(*[rows[f.name].try_cast(f.dataType).alias(f.name) for f in fields])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from cardlens import jobs
 
 
@@ -22,7 +24,27 @@ def test_date_slice_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.transactions_between(spark, sf0001))
     scan = [line for line in plan.splitlines() if "transactions_data" in line][0]
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date", scan)
-    assert "ReadSchema: struct<id:bigint,date:timestamp_ntz,card_id:bigint,amount:string," in scan
+    assert "ReadSchema: struct<id:bigint,date:timestamp_ntz,amount:string>" in scan
+
+
+@pytest.mark.parametrize("job, columns", [
+    ("month_over_month", "id:bigint,date:timestamp_ntz,card_id:bigint,amount:string"),
+    ("size_tiers_by_card_type", "id:bigint,card_id:bigint,amount:string"),
+    ("weekly_count_outliers", "id:bigint,date:timestamp_ntz,card_id:bigint"),
+])
+def test_only_the_columns_a_job_needs_are_read(spark, sf0001, job, columns):
+    plan = _plan(getattr(jobs, job)(spark, sf0001))
+    assert f"ReadSchema: struct<{columns}>" in plan
+
+
+@pytest.mark.parametrize("job", ["month_over_month", "top_zip_codes", "outsized_transactions", "audit_domains"])
+def test_transactions_are_not_sorted_to_aggregate_them(spark, sf0001, job):
+    for aggregate in re.findall(r"SortAggregate\(key=\[([^\]]*)", _plan(getattr(jobs, job)(spark, sf0001))):
+        assert aggregate.startswith("id#") and "current_age" not in aggregate  # users or cards, one row each
+
+
+def test_domain_audit_reads_each_table_once(spark, sf0001):
+    assert _plan(jobs.audit_domains(spark, sf0001)).count("FileScan") == 4
 
 
 def test_amount_filter_runs_before_the_dedup_shuffle(spark, sf0001):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 from cardlens.plans.context import CardTables, register_views
-from cardlens.sources.raw import read_raw_csv
+from cardlens.plans.load import load_card_database, load_card_files
+from cardlens.sources.raw import read_raw, read_raw_csv
+from cardlens.sources.tables import read_table
 
 
 def test_read_raw_csv_keeps_text_and_flags_bad_lines(spark):
@@ -24,6 +27,27 @@ def test_read_raw_csv_keeps_text_and_flags_bad_lines(spark):
     assert rows[2]._corrupt_record is not None
 
 
+def test_csv_and_json_files_load_like_parquet(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="cardlens-files-")
+    raw = {name: read_raw(spark, sf0001, name) for name in ("users_data", "cards_data", "transactions_data", "mcc_codes")}
+    raw["transactions_data"] = raw["transactions_data"].where("id % 10 = 0")
+    for name in ("users_data", "cards_data", "transactions_data"):
+        raw[name].selectExpr(*(f"CAST({c} AS STRING) AS {c}" for c in raw[name].columns)).toPandas().to_csv(
+            f"{folder}/{name}.csv", index=False, lineterminator="\r\n")
+    with open(f"{folder}/transactions_data.csv", "a") as file:
+        file.write("7,made-up line that is too short\n")
+    with open(f"{folder}/mcc_codes.json", "w") as file:
+        json.dump({r.mcc_code: r.description for r in raw["mcc_codes"].collect()}, file)
+    load_card_database(*raw.values(), f"{folder}/from_parquet", audit=False)
+    counts = load_card_files(spark, *(f"{folder}/{name}.csv" for name in ("users_data", "cards_data", "transactions_data")),
+                             f"{folder}/mcc_codes.json", f"{folder}/from_files", audit=False).collect()
+    assert len(counts) == 7
+    for table, n in counts:
+        want, got = (read_table(spark, f"{folder}/{source}/{table}") for source in ("from_parquet", "from_files"))
+        assert got.schema == want.schema and got.count() == n > 0
+        assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty(), table
+
+
 def test_register_views_serves_sql(spark, sf0001):
     names = register_views(CardTables.from_raw(spark, sf0001))
     assert {"users", "cards", "transactions", "rapid_transaction_alerts"} <= set(names)
