@@ -1,34 +1,38 @@
 """Document quality by co-training a classifier of the text and one of the metadata.
 
-Both views start from the same labelled documents.  In each round either one
-labels the unlabelled documents it is sure of, and these join the other's
+Both views start from the same labelled documents.  In each round both judge
+every unlabelled document, and those that one view is sure of join the other's
 training rows.  Labelled rows held back from all rounds calibrate each view
 and weigh them against each other; a view that tells nothing ends up with
 next to no weight.  The result scores every document.
 
-The classifiers are fitted on at most ``sample_rows`` labelled and as many
-unlabelled documents, chosen by a hash of their ids.  Only the feature rows of
-those reach the driver.
+Feature rows are made once, on the executors, and judged there in each round.
+Two samples, drawn by a hash of the document ids, reach the driver to fit the
+classifiers: at most ``sample_rows`` labelled documents, and in each round at
+most ``exchanged_rows`` of all those that a view is sure of, half of them good
+and half bad.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 SAMPLE_ROWS = 6_000
+EXCHANGED_ROWS = 6_000
 ROUNDS = 4
 CONFIDENT = 0.97
-MOST_EXCHANGED = 500
 WORD_SLOTS = 192
 SLOTS = 64
+WIDTHS = {"text": WORD_SLOTS + 8, "meta": SLOTS}
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -91,56 +95,88 @@ class Model:
         return np.column_stack([_sigmoid(o) for o in (*odds, both)])
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> Model:
-    """Fit both views; ``labelled`` and ``unlabelled`` hold each view's feature rows."""
+#: For each view, feature rows and labels to learn from, as the other one judges them.
+Lessons = list[tuple[np.ndarray, np.ndarray]]
+
+
+def co_train(labelled: list[np.ndarray], y: np.ndarray, exchange: Callable[[list[np.ndarray]], Lessons],
+             rounds: int = ROUNDS) -> Model:
+    """Fit both views; ``labelled`` holds each view's feature rows, ``exchange`` gives lessons from the views' weights."""
     held = np.arange(len(y)) % 4 == 0
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:  # nothing to tell apart: everything gets the known share
         share = np.log((y.sum() + 1) / ((1 - y).sum() + 1))
         return Model([np.zeros(x.shape[1] + 1) for x in labelled], [np.array([0.0, share])] * 2,
                      np.array([0.5, 0.5, 0.0]))
-    rows = [[x[~held]] for x in labelled]
-    labels = [[y[~held]], [y[~held]]]
-    free = np.ones(len(unlabelled[0]), dtype=bool)
+    views = [fit_logistic(x[~held], y[~held]) for x in labelled]
     for _ in range(rounds):
-        views = [fit_logistic(np.vstack(rows[v]), np.concatenate(labels[v])) for v in (0, 1)]
-        for v in (0, 1):
-            p = _sigmoid(_odds(unlabelled[v], views[v]))
-            sure = np.flatnonzero(free & (np.abs(p - 0.5) >= CONFIDENT - 0.5))
-            sure = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:MOST_EXCHANGED]
-            rows[1 - v].append(unlabelled[1 - v][sure])
-            labels[1 - v].append((p[sure] > 0.5).astype(y.dtype))
-            free[sure] = False
-    views = [fit_logistic(np.vstack(rows[v]), np.concatenate(labels[v])) for v in (0, 1)]
+        views = [fit_logistic(np.vstack([x[~held], more]), np.concatenate([y[~held], judged]))
+                 for x, (more, judged) in zip(labelled, exchange(views))]
     odds = [_odds(x[held], w)[:, None] for x, w in zip(labelled, views)]
     calibration = [fit_logistic(o, y[held], 1e-3) for o in odds]
     calibrated = np.column_stack([_odds(o, c) for o, c in zip(odds, calibration)])
     return Model(views, calibration, fit_logistic(calibrated, y[held], 1e-3))
 
 
-def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], text: str = "text", doc_id: str = "doc_id",
-        label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Co-train on a bounded sample of ``docs``; ``labels`` gives 1 for good documents and 0 for bad ones."""
+def feature_rows(docs: DataFrame, labels: DataFrame, metadata: list[str], text: str, doc_id: str,
+                 label: str) -> DataFrame:
+    """Each document's features as bytes, its label or null as ``y``, and ``draw``, from 0 to 1 by its id."""
+
+    @F.pandas_udf("struct<text: binary, meta: binary>")
+    def features(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for texts, *others in batches:
+            yield pd.DataFrame({name: [row.tobytes() for row in x] for name, x in zip(WIDTHS, _features(texts, others))})
+
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
-             .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("y")))
-    unknown = docs.select(F.col(doc_id).alias("id")).where("id is not null").join(known, "id", "left_anti")
-    order = [F.xxhash64("id", F.lit(11)), F.col("id")]
-    chosen = known.orderBy(*order).limit(sample_rows).union(
-        unknown.distinct().select("id", F.lit(-1).alias("y")).orderBy(*order).limit(sample_rows))
-    inputs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("t"), *(F.col(m).alias(f"m{i}")
-                                                                            for i, m in enumerate(metadata)))
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = _features(batch["t"], [batch[f"m{i}"] for i in range(len(metadata))])
-            yield pd.DataFrame({"id": batch["id"], "y": batch["y"], "text": list(found[0]), "meta": list(found[1])})
-
-    rows = (inputs.join(F.broadcast(chosen), "id")
-            .mapInPandas(features, "id long, y int, text array<float>, meta array<float>").toPandas())
-    rows = rows.sort_values("id", ignore_index=True)
-    views = [np.vstack([np.zeros((0, width), np.float32), *rows[c]]) for c, width in (("text", WORD_SLOTS + 8),
-                                                                                      ("meta", SLOTS))]
-    y = rows["y"].to_numpy()
-    return co_train([v[y >= 0] for v in views], y[y >= 0].astype(np.float32), [v[y < 0] for v in views])
+             .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("y"))
+             .withColumn("place", F.lit(0).cast("long")))
+    # Documents without an id are told apart by their place, so they spread over the join's partitions.
+    place = F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id()).otherwise(0)
+    rows = docs.select(F.col(doc_id).alias("id"), place.alias("place"), features(text, *metadata).alias("features"))
+    draw = F.shiftrightunsigned(F.xxhash64("id", "place", F.lit(11)), 11) / float(1 << 53)
+    return rows.join(known, ["id", "place"], "left").select("id", "y", draw.alias("draw"), "features.*")
+
+
+def _matrix(rows: pd.DataFrame, view: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[view]), np.float32).reshape(-1, WIDTHS[view])
+
+
+def confident_rows(unlabelled: DataFrame, views: list[np.ndarray], most: int) -> Lessons:
+    """Judge all of ``unlabelled``; from what each view is sure of, draw at most ``most`` rows for the other."""
+
+    def verdict(view: str, weights: np.ndarray) -> Column:
+        @F.pandas_udf("int")
+        def judge(rows: pd.Series) -> pd.Series:
+            p = _sigmoid(_odds(_matrix({view: rows}, view), weights))
+            return pd.Series(np.where(p >= CONFIDENT, 1, np.where(p <= 1 - CONFIDENT, 0, -1)))
+
+        return judge(view).alias(f"by_{view}")
+
+    judged = unlabelled.select("*", *map(verdict, WIDTHS, views))
+    kinds = [(f"by_{view}", good) for view in WIDTHS for good in (0, 1)]
+    found = judged.agg(*(F.count_if(F.col(by) == good) for by, good in kinds)).first()
+    # A little more than the wanted share is drawn, and the surplus cut off, so that chance leaves no sample short.
+    wanted = [(F.col(by) == good) & (F.col("draw") <= (most // 2 * 1.1 + 50) / max(n, 1))
+              for (by, good), n in zip(kinds, found)]
+    drawn = judged.where(wanted[0] | wanted[1] | wanted[2] | wanted[3]).toPandas().sort_values(["draw", "id"])
+    lessons = []
+    for view, by in (("text", "by_meta"), ("meta", "by_text")):
+        rows = pd.concat([drawn[drawn[by] == good].head(most // 2) for good in (0, 1)])
+        lessons.append((_matrix(rows, view), rows[by].to_numpy(np.float32)))
+    return lessons
+
+
+def fit(docs: DataFrame, labels: DataFrame, metadata: list[str], text: str = "text", doc_id: str = "doc_id",
+        label: str = "quality", sample_rows: int = SAMPLE_ROWS, exchanged_rows: int = EXCHANGED_ROWS) -> Model:
+    """Co-train on ``docs``; ``labels`` gives 1 for good documents and 0 for bad ones."""
+    rows = feature_rows(docs, labels, metadata, text, doc_id, label).persist(StorageLevel.DISK_ONLY)
+    try:
+        known, unlabelled = rows.where("y IS NOT NULL"), rows.where("y IS NULL")
+        share = (sample_rows * 1.1 + 50) / max(known.count(), 1)
+        chosen = known.where(F.col("draw") <= share).toPandas().sort_values(["draw", "id"]).head(sample_rows)
+        return co_train([_matrix(chosen, view) for view in WIDTHS], chosen["y"].to_numpy(np.float32),
+                        lambda views: confident_rows(unlabelled, views, exchanged_rows))
+    finally:
+        rows.unpersist()
 
 
 def _features(texts: pd.Series, metadata: list[pd.Series]) -> list[np.ndarray]:

@@ -204,6 +204,29 @@ def test_quality_scores_on_held_out_labels(spark):
     assert sum((r.p >= 0.5) == (r.quality == 1) for r in rows) >= 0.95 * len(rows)
 
 
+def test_rare_documents_take_part_in_co_training(spark):
+    # Made-up texts: words that no label covers stand in 30 documents of each known source, among 3,000 others.
+    pick, rows = random.Random(6), []
+
+    def add(n: int, words: str, source: str | None) -> None:
+        for _ in range(n):
+            rows.append((len(rows), " ".join(pick.choices(words.split(), k=30)), source))
+
+    add(20, "lan mer nis", "a")
+    add(20, "pot rux sol", "b")
+    add(30, "tavo wim yest", "a")
+    add(30, "zorp quix jalm", "b")
+    for i in range(3_000):
+        add(1, "lan mer nis pot rux sol", f"other {i % 7}")
+    add(1, "tavo wim yest", None)
+    add(1, "zorp quix jalm", None)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int")
+    scored = quality_classifier.score_documents(docs, labels, ["source"], sample_rows=40)
+    good, bad = (r.quality.by_text for r in scored.orderBy(F.desc("doc_id")).limit(2).orderBy("doc_id").collect())
+    assert good > 0.8 and bad < 0.2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
