@@ -25,7 +25,8 @@ CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer fo
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>"""  # an empty drawing; the other elements below need an end tag
+    r"|<(?P<raw>script|style|template|noscript|iframe|svg|object)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -195,6 +195,14 @@ def test_main_text_of_odd_pages(spark):
     assert found == {1: "A & B First bold line goes on. Second <one>.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg class='a > b' />", "<svg/>", "<svg viewBox='0 0 9 9'><path d='M0'/><text>no</text></svg>", "<SVG\n/>",
+    "<svg-icon name='x'></svg-icon>", "<object-view></object-view>", "<template-x>", "<script src='/x'>no</script>"])
+def test_text_after_drawings_and_custom_elements_stays(tag):
+    page = f"<p>Before.</p>{tag}<p>After.</p><svg><path/></svg><p>End.</p>"
+    assert [b.text for b in blocks_of(page)] == ["Before.", "After.", "End."]
+
+
 def test_quality_scores_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
