@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import (
-    byte_bpe, decontamination, html_extraction, line_dedup, quality_classifier, quality_rules, sharding, simhash,
-    token_counts, token_files,
+    byte_bpe, collocations, decontamination, html_extraction, line_dedup, quality_classifier, quality_rules, sharding,
+    simhash, token_counts, token_files, url_rules,
 )
+from cardlens.operators.topk import top_k_per_group
 
 SHARDS = 24
 TOKEN_LIMIT = 2048
+PHRASES = 2000
+#: Web addresses to leave out of a corpus, with the exceptions: host, beginning of the path, verdict.
+ADDRESS_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -107,3 +114,18 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                           token_counts.count_tokens(docs, tokenizer("word_bpe_49k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most beyond chance."""
+    mined = collocations.mine_collocations(_read(spark, folder, "documents").select("lang", "text"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    return top_k_per_group(mined, ["group"], order, PHRASES).select(
+        F.col("group").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of each page's address, and whether the rules allow it."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge_addresses(_read(spark, folder, "pages"), rules, carry=["page_id"])
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
