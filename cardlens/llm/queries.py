@@ -55,11 +55,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, and checksums of its ids and of the bytes decoded from them."""
-    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_documents(docs, ranks).select("doc_id", "ids")
-    return encoded.select("doc_id", byte_bpe.n_ids("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(docs, "ids", ranks), 256).alias("decoded_sha256"))
+    both = byte_bpe.encode_and_decode(docs, "text", tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return docs.select("doc_id", both.alias("both")).select(
+        "doc_id", byte_bpe.n_ids("both.ids").alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

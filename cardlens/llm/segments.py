@@ -26,27 +26,22 @@ SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
 #: The split pattern of the byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries and characters per entry that a worker remembers.
-MOST_KEPT = 400_000
+#: Entries and characters per entry that a worker remembers: about 100 MB when full.
+MOST_KEPT = 500_000
 LONGEST_KEPT = 64
 
 
 class Remembered(dict):
-    """Results of ``make`` by segment, bounded in number and size.
-
-    When half of ``most`` have come in, they become the older half and the
-    one before goes, except for entries that are used again.
-    """
+    """Results of ``make`` by segment, bounded in number and size; a full one starts again."""
 
     def __init__(self, make: Callable, most: int = MOST_KEPT) -> None:
         super().__init__()
-        self.make, self.most, self.older = make, most, {}
+        self.make, self.most = make, most
 
     def __missing__(self, segment: str):
-        made = self.older.get(segment) or self.make(segment)
+        made = self.make(segment)
         if len(segment) <= LONGEST_KEPT:
-            if len(self) >= self.most // 2:
-                self.older = dict(self)
+            if len(self) >= self.most:
                 self.clear()
             self[segment] = made
         return made
@@ -59,6 +54,10 @@ class PackedIds:
         self.segments = Remembered(make, MOST_KEPT // 10)
         self.after_space = Remembered(lambda rest: make(" " + rest))
 
+    def piece(self, segment: str) -> bytes:
+        """Ids of one segment, remembered where texts would look for it."""
+        return self.after_space[segment[1:]] if segment[0] == " " else self.segments[segment]
+
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""

@@ -18,13 +18,13 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardlens.llm.segments import PATTERN, PackedIds, Remembered, once_per_worker, vocabulary
+from cardlens.llm.segments import PATTERN, PackedIds, once_per_worker, vocabulary
 from cardlens.operators.positions import PLACE_BITS
 from cardlens.sources.tables import output_root
 
@@ -51,18 +51,19 @@ def _packed_ids(content: bytes) -> PackedIds:
     tokenize, split, character = tokenizer.model.tokenize, regex.compile(PATTERN).findall, BYTE_CHARACTERS.__getitem__
 
     def piece_ids(piece: str) -> bytes:
-        return array("i", [token.id for token in tokenize("".join(map(character, piece.encode())))]).tobytes()
-
-    pieces = Remembered(piece_ids)
+        characters = "".join(map(character, piece.encode()))
+        return array("i", [token.id for token in tokenize(characters)]).tobytes()
 
     def segment_ids(segment: str) -> bytes:
         if segment[1:].isalpha() and segment[0] == " ":
-            return pieces[segment]
+            return piece_ids(segment)
         if added.search(segment):
             return array("i", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(pieces.__getitem__, split(segment)))
+        pieces = split(segment)
+        return piece_ids(segment) if len(pieces) == 1 else b"".join(map(packed.piece, pieces))
 
-    return PackedIds(segment_ids)
+    packed = PackedIds(segment_ids)
+    return packed
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, text: str = "text", doc_id: str = "doc_id",
@@ -77,11 +78,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, text: str =
     content = vocabulary(docs.sparkSession, tokenizer_file)
     end = np.asarray([end_id], "<i4").tobytes()
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = once_per_worker("token file ids", content.value, _packed_ids)
         for batch in batches:
-            yield pd.Series([np.frombuffer(ids(t) + end, "<i4") for t in batch], dtype=object)
+            packed = [ids(t) + end for t in batch.to_pylist()]
+            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+            # The lists are views of one buffer that holds the ids of all texts of the batch.
+            flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     ordered = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
@@ -122,8 +127,9 @@ def with_starts(tokens: DataFrame) -> DataFrame:
 
 def crc32_of_ids(ids: str = "ids") -> Column:
     """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    @F.pandas_udf("long")
-    def crc(lists: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in lists], dtype="int64")
+    @F.arrow_udf("long")
+    def crc(lists: pa.Array) -> pa.Array:
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
     return crc(F.col(ids))

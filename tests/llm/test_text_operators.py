@@ -70,10 +70,12 @@ def test_votes_outweigh_one_broken_rule():
 
 def test_encoding_equals_the_library_and_decodes_to_the_same_bytes(docs):
     encoding = byte_bpe.read_ranks(open(tokenizer(RANKS), "rb").read())
-    encoded = byte_bpe.encode_documents(docs, tokenizer(RANKS))
-    for r in encoded.select("text", "ids", byte_bpe.decode(docs, "ids", tokenizer(RANKS)).alias("raw")).collect():
+    encoded = byte_bpe.encode_documents(docs, tokenizer(RANKS)).withColumn(
+        "both", byte_bpe.encode_and_decode(docs, "text", tokenizer(RANKS)))
+    for r in encoded.withColumn("raw", byte_bpe.decode(docs, "ids", tokenizer(RANKS))).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == encoding.encode_ordinary(r.text or "")
         assert bytes(r.raw) == (r.text or "").encode()
+        assert (r.both["ids"], r.both["decoded"]) == (r.ids, r.raw)
 
 
 def test_token_counts_equal_the_library(docs):
