@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,8 +13,8 @@ from cardlens.plans import audits, normalize
 from cardlens.plans.cleaning_sql import with_clean
 from cardlens.plans.normalize import BUILD_TRANSACTION_ERRORS_SQL, BUILD_USER_LOCATIONS_SQL
 from cardlens.sources.merchant_categories import load_merchant_categories, read_categories_json
-from cardlens.sources.raw import read_csv_table
-from cardlens.sources.tables import current_version, read_table, staged, write_table
+from cardlens.sources.raw import read_csv_records
+from cardlens.sources.tables import current_version, read_table, temporary_tables, write_table
 
 TABLE_ORDER = ["user_locations", "users", "cards", "merchant_categories", "zip_codes", "transactions",
                "transaction_errors"]
@@ -67,8 +69,8 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
                        out_root: str, audit: bool = True, quarantine: bool = False) -> DataFrame:
     """Build and write the seven tables under ``out_root``, replacing earlier copies.
 
-    Each raw input is read once and copied to shared storage; the tables and
-    the audits read the copies.  Returns ``(table_name, row_count)`` read from
+    Each raw input is read once and copied to shared storage for the time of the
+    load; the tables and the audits read the copies.  Returns ``(table_name, row_count)`` read from
     the written tables.  With ``audit`` the key, reference and domain audits
     of the raw inputs are written under ``out_root/audits``.  With
     ``quarantine`` the raw transactions are checked against the load rules;
@@ -76,11 +78,16 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
     passing rows reach the three transaction tables.  The audits still see
     all raw rows.
     """
+    with temporary_tables(raw_tx.sparkSession) as keep:
+        return _load(*map(keep, (raw_users, raw_cards, raw_tx, raw_mcc)), out_root.rstrip("/"), audit, quarantine)
+
+
+def _load(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataFrame, raw_mcc: DataFrame, root: str,
+          audit: bool, quarantine: bool) -> DataFrame:
+    """:func:`load_card_database` from stored inputs."""
     from cardlens.plans.validate import quarantine_raw_transactions
 
     spark = raw_tx.sparkSession
-    root = out_root.rstrip("/")
-    raw_users, raw_cards, raw_tx, raw_mcc = (staged(df, "raw_inputs") for df in (raw_users, raw_cards, raw_tx, raw_mcc))
     passing = quarantine_raw_transactions(raw_tx, raw_cards, raw_mcc, f"{root}/quarantine") if quarantine else raw_tx
     built = {
         "user_locations": normalize.build_user_locations(raw_users),
@@ -110,11 +117,37 @@ def load_card_database(raw_users: DataFrame, raw_cards: DataFrame, raw_tx: DataF
 
 
 def load_card_files(spark: SparkSession, users: str, cards: str, transactions: str, categories: str,
-                    out_root: str, **options) -> DataFrame:
-    """:func:`load_card_database` from three CSV files or folders and the JSON file of category codes."""
-    return load_card_database(read_csv_table(spark, users, "users_data"), read_csv_table(spark, cards, "cards_data"),
-                              read_csv_table(spark, transactions, "transactions_data"),
-                              read_categories_json(spark, categories), out_root, **options)
+                    out_root: str, audit: bool = True, quarantine: bool = False) -> DataFrame:
+    """:func:`load_card_database` from three CSV files or folders and the JSON file of category codes.
+
+    Records with too few or too many fields are loaded nowhere; their text is
+    stored in ``out_root/malformed_records`` as ``(table_name, record)``.
+    """
+    root, paths = out_root.rstrip("/"), {"users_data": users, "cards_data": cards, "transactions_data": transactions}
+    with temporary_tables(spark) as keep:
+        records = {name: keep(read_csv_records(spark, path, name)) for name, path in paths.items()}
+        malformed = [rows.where("malformed IS NOT NULL").select(F.lit(name).alias("table_name"),
+                                                                F.col("malformed").alias("record"))
+                     for name, rows in records.items()]
+        write_table(reduce(DataFrame.union, malformed), f"{root}/malformed_records")
+        good = [rows.where("malformed IS NULL").drop("malformed") for rows in records.values()]
+        return _load(*good, read_categories_json(spark, categories), root, audit, quarantine)
+
+
+def loaded_columns(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows and nulls of every column of the seven tables under ``out_root``.
+
+    Each table is read once; one row per task leaves the scan.
+    """
+    reports = []
+    for name in TABLE_ORDER:
+        table = read_table(spark, f"{out_root.rstrip('/')}/{name}")
+        columns = [c for c in table.columns if (name, c) != ("transactions", "month")]  # names the folders only
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+        each = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in columns)))
+        reports.append(counts.select("row_count", each.alias("column")).select(
+            F.lit(name).alias("table_name"), "column.column_name", "row_count", "column.null_count"))
+    return reduce(DataFrame.union, reports)
 
 
 # --- DuckDB statements of the same results, used by the tests --------------

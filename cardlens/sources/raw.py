@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Raw inputs as they arrive before any load.
 RAW_TABLES = ("users_data", "cards_data", "transactions_data", "mcc_codes", "mcc_json")
@@ -40,32 +44,38 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Positional CSV scan of raw text files, every field read as a string.
-
-    The header line is skipped, fields are comma-separated and ``"``-quoted,
-    and LF or CRLF line ends are accepted.  ``columns`` names the fields
-    in file order; malformed lines keep their text in ``_corrupt_record``
-    instead of failing the load.  File splits, not a chunk loop, bound the
-    memory each task needs.
+    """Positional CSV scan of a file or folder, every field read as a string.
+
+    Each file has a header line, which is skipped.  Fields are separated by
+    commas and may be quoted with ``"``; a quoted field can hold commas, line
+    breaks and doubled quotes.  Nothing between two commas is null, ``""`` is an
+    empty text.  Lines end in LF or CRLF, the same in all files of ``path``; in
+    CRLF files a CR that ends the last field of a line counts to the line end.
+    ``columns`` names the fields in file order.  Records with too few or too many
+    fields keep their text in ``_corrupt_record``.  One task reads a file from
+    start to end, since only that tells which line breaks are quoted: large
+    tables should come in several files.
     """
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField("_corrupt_record", T.StringType())])
-    return (spark.read.schema(schema)
-            .options(header=True, quote='"', escape='"', mode="PERMISSIVE",
-                     columnNameOfCorruptRecord="_corrupt_record", multiLine=False, columnPruning=False)
+    empty = uuid.uuid4().hex  # stands for "" while the reader turns both forms into null
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_corrupt_record"]])
+    rows = (spark.read.schema(schema)
+            .options(header=True, quote='"', escape='"', mode="PERMISSIVE", emptyValue=empty, lineSep="\n",
+                     columnNameOfCorruptRecord="_corrupt_record", multiLine=True, columnPruning=False)
             .csv(path))
+    fields = {c: F.col(c) for c in columns}
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header[0].endswith("\r"):
+        fields[columns[-1]] = F.nullif(F.regexp_replace(columns[-1], r"\r\z", ""), F.lit(""))
+    return rows.select(*(F.when(c == empty, "").otherwise(c).alias(name) for name, c in fields.items()),
+                       "_corrupt_record")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A raw table from CSV files with its columns in order, typed as its Parquet form.
+def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A raw table from CSV files, typed as its Parquet form, with each malformed record's text in ``malformed``.
 
-    Lines with too few or too many fields are left out; :func:`read_raw_csv`
-    shows them.  A field that does not fit its type becomes null.
+    A field that does not fit its type becomes null.
     """
-    from pyspark.sql import types as T
-
     fields = T.StructType.fromDDL(RAW_SCHEMAS[name]).fields
-    rows = read_raw_csv(spark, path, [f.name for f in fields]).where("_corrupt_record IS NULL")
-    return rows.select(*[rows[f.name].try_cast(f.dataType).alias(f.name) for f in fields])
+    rows = read_raw_csv(spark, path, [f.name for f in fields])
+    return rows.select(*[rows[f.name].try_cast(f.dataType).alias(f.name) for f in fields],
+                       F.col("_corrupt_record").alias("malformed"))

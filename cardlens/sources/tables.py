@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,3 +85,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{output_root(df.sparkSession)}/staged/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a table once, like :func:`staged`, until the block ends.
+
+    The tables lie in one new shared folder, which is deleted at the end of the
+    block, so nothing that is returned from it may still read them.  After a
+    killed run the folder stays, under ``staged/run-*``.
+    """
+    folder = f"{output_root(spark)}/staged/run-{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
+
 from cardlens.plans.context import CardTables, register_views
-from cardlens.plans.load import load_card_database, load_card_files
+from cardlens.plans.load import load_card_database, load_card_files, loaded_columns
 from cardlens.sources.raw import read_raw, read_raw_csv
-from cardlens.sources.tables import read_table
+from cardlens.sources.tables import read_table, temporary_tables
 
 
 def test_read_raw_csv_keeps_text_and_flags_bad_lines(spark):
@@ -27,6 +29,25 @@ def test_read_raw_csv_keeps_text_and_flags_bad_lines(spark):
     assert rows[2]._corrupt_record is not None
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_fields_keep_every_character(spark, tmp_path, end):
+    # Made-up records: line breaks, quotes, white space, null and empty fields, and two malformed ones.
+    values = [("1", "a\nb", "c\r\nd"), ("2", " x ", None), ("3", "", ""), ("4", 'say "hi", é', "\\"), ("5", None, "\n"),
+              ("6", "\r", " $3.10 "), ("7", '"', "日本\u2028"), ("8", "\t", "l\r\n\r\nm")]
+
+    def line(fields: tuple) -> str:
+        return ",".join("" if f is None else '"' + f.replace('"', '""') + '"' if f == "" or set(f) & set(',"\r\n') else f
+                        for f in fields)
+
+    lines = ["id,t,u", *map(line, values[:4]), "broken", "9,x,y,z", *map(line, values[4:])]
+    (tmp_path / "a.csv").write_bytes((end.join(lines) + end).encode())
+    (tmp_path / "b.csv").write_bytes(("id,t,u" + end + '10,"last",line').encode())
+    rows = read_raw_csv(spark, str(tmp_path), ["id", "t", "u"]).collect()
+    good = {r.id: (r.id, r.t, r.u) for r in rows if r._corrupt_record is None}
+    assert good == {v[0]: v for v in [*values, ("10", "last", "line")]}
+    assert sorted(r._corrupt_record for r in rows if r._corrupt_record is not None) == ["9,x,y,z", "broken"]
+
+
 def test_csv_and_json_files_load_like_parquet(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="cardlens-files-")
     raw = {name: read_raw(spark, sf0001, name) for name in ("users_data", "cards_data", "transactions_data", "mcc_codes")}
@@ -46,6 +67,19 @@ def test_csv_and_json_files_load_like_parquet(spark, sf0001):
         want, got = (read_table(spark, f"{folder}/{source}/{table}") for source in ("from_parquet", "from_files"))
         assert got.schema == want.schema and got.count() == n > 0
         assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty(), table
+    malformed, = read_table(spark, f"{folder}/from_files/malformed_records").collect()
+    assert tuple(malformed) == ("transactions_data", "7,made-up line that is too short")
+    columns = {(r.table_name, r.column_name): r for r in loaded_columns(spark, f"{folder}/from_files").collect()}
+    zips = read_table(spark, f"{folder}/from_files/transactions").where("zip IS NULL").count()
+    assert len(columns) == 44 and columns["transactions", "zip"].null_count == zips > 0
+
+
+def test_temporary_tables_go_when_the_block_ends(spark):
+    with temporary_tables(spark) as keep:
+        kept = keep(spark.range(5))
+        assert kept.count() == 5
+    with pytest.raises(Exception):
+        spark.read.parquet(kept.inputFiles()[0])
 
 
 def test_register_views_serves_sql(spark, sf0001):
