@@ -70,6 +70,39 @@ def ntile(df: DataFrame, keys: list[str], tiles: int, out_col: str) -> DataFrame
     return ranked.withColumn(out_col, ntile_from_position(F.col(pos_name), n, tiles)).drop(pos_name)
 
 
+def tile_edges(df: DataFrame, keys: list[str], tiles: int) -> list[tuple]:
+    """The key values with which tiles 2, 3, ... begin in ascending ``keys`` order.
+
+    Only ``keys``, which must together be unique, are sorted and stored.  The
+    sizes of the sorted ranges, one row each, tell where a tile begins.
+    """
+    placed = staged(df.select(*keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_place", F.monotonically_increasing_id()), "positions")
+    sizes = sorted(placed.groupBy(F.shiftright("_place", PLACE_BITS)).count().collect())
+    q, r = divmod(sum(n for _, n in sizes), tiles)
+    places = []
+    for start in (t * q + min(t, r) for t in range(1, tiles)):
+        for part, n in sizes:
+            if start < n:
+                places.append((part << PLACE_BITS) + start)
+                break
+            start -= n
+    rows = placed.where(F.col("_place").isin(places)).orderBy("_place").collect() if places else []
+    return [tuple(row[k] for k in keys) for row in rows]
+
+
+def tile_from_edges(df: DataFrame, keys: list[str], edges: list[tuple]) -> Column:
+    """Tile (1-based) of a row of ``df`` among the tiles that begin at ``edges``."""
+    def at_or_after(edge: tuple) -> Column:
+        reached = F.lit(True)
+        for key, value in reversed(list(zip(keys, edge))):
+            bound = F.lit(value).cast(df.schema[key].dataType)
+            reached = (F.col(key) > bound) | ((F.col(key) == bound) & reached)
+        return reached
+
+    return (F.lit(1) + sum((at_or_after(edge).cast("int") for edge in edges), F.lit(0))).cast("int")
+
+
 def ranked_within_groups(df: DataFrame, groups: list[str], keys: list[str], out_col: str) -> DataFrame:
     """Add ``out_col``, SQL ``RANK`` within ``groups`` in ascending ``keys`` order.
 

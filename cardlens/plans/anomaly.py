@@ -19,6 +19,7 @@ from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
 from cardlens.operators.topk import top_k
 from cardlens.plans.common import mean_2, with_client
 from cardlens.plans.spending import per_client_totals
+from cardlens.sources.tables import staged
 
 
 def _client_card_stats(tx: DataFrame, cards: DataFrame) -> DataFrame:
@@ -176,12 +177,15 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per card owner with at least one signal, counting each signal.
 
     Uses the default parameters of the four signals over all rows, without
-    their top-k limits or zip match.  The two mean-based signals (amount
+    their top-k limits or zip match.  The columns they need are stored once,
+    de-duplicated, and all signals read that copy.  The two mean-based signals (amount
     above 5x and above 2x the client's mean) are counted in one pass over
     the rows; each signal is reduced to a count per client before the
     three counts are combined with full outer joins.
     """
-    rows = tx.where(F.col("card_id").isNotNull() & F.col("amount").isNotNull()).join(
+    tx = staged(tx.where(F.col("card_id").isNotNull()).select("id", "date", "card_id", "amount", "merchant_id"),
+                "card_uses")
+    rows = tx.where(F.col("amount").isNotNull()).join(
         _client_card_stats(tx, cards), "card_id")
     scaled = F.col("amount") * F.col("_n")
     means = rows.groupBy("client_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.bands import IDLE3, IDLE4, RFM, band
 from cardlens.plans.cleaning_sql import half_even_div_sql as _even, half_up_div_sql as _div, with_clean as _with
-from cardlens.operators.positions import ntile
+from cardlens.operators.positions import tile_edges, tile_from_edges
 from cardlens.sources.tables import staged
 from cardlens.plans.common import SUM_TYPE, order_by_list, with_client
 
@@ -45,8 +45,7 @@ def _days_inactive(as_of: str | dt.date) -> Column:
     return F.datediff(F.lit(str(as_of)).cast("date"), F.to_date("last_transaction_date"))
 
 
-def _lifecycle_rows(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str, idle) -> DataFrame:
-    activity = client_activity(tx, cards)
+def _lifecycle_rows(activity: DataFrame, users: DataFrame, as_of: str, idle) -> DataFrame:
     joined = users.select(F.col("id").alias("client_id"), "credit_score", "yearly_income", "gender",
                           "current_age", "total_debt").join(activity, "client_id")
     return joined.select(
@@ -60,7 +59,7 @@ def _lifecycle_rows(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: st
 
 def activity_status(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31") -> DataFrame:
     """Users with transactions labelled by idle days (IDLE4), with lifetime count and spend."""
-    rows = _lifecycle_rows(tx, cards, users, as_of, IDLE4)
+    rows = _lifecycle_rows(client_activity(tx, cards), users, as_of, IDLE4)
     return (rows.select("client_id", "credit_score", "yearly_income", "days_inactive", "lifetime_transactions",
                         "lifetime_spend", "activity_status")
             .orderBy("activity_status", F.desc_nulls_last("lifetime_spend"), "client_id"))
@@ -68,7 +67,7 @@ def activity_status(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: st
 
 def churn_detail(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31") -> DataFrame:
     """Per-client churn band (IDLE3) with profile, recency and distinct cards used."""
-    rows = _lifecycle_rows(tx, cards, users, as_of, IDLE3)
+    rows = _lifecycle_rows(client_activity(tx, cards), users, as_of, IDLE3)
     return rows.select(*DETAIL_COLUMNS).orderBy(F.desc_nulls_last("days_inactive"), "client_id")
 
 
@@ -122,14 +121,13 @@ def win_back_list(detail: DataFrame, k: int = 10) -> DataFrame:
 
 # --- RFM -----------------------------------------------------------------
 
-def _rfm_base(tx: DataFrame, cards: DataFrame, as_of: str, invert_recency: bool = False) -> DataFrame:
+def _rfm_base(activity: DataFrame, as_of: str, invert_recency: bool = False) -> DataFrame:
     """Per client: recency_days, frequency, monetary and the three non-null sort keys.
 
     ``invert_recency=True`` reproduces the older convention of last date
     minus ``as_of`` (a negative number), under which the most recent
     customers get the lowest recency score.
     """
-    activity = client_activity(tx, cards)
     recency = _days_inactive(as_of)
     base = activity.select(
         "client_id", (-recency if invert_recency else recency).alias("recency_days"),
@@ -164,13 +162,17 @@ def rfm_segments(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str =
     """Recency, frequency and spend quintiles (exact ``NTILE(5)``) with an RFM segment.
 
     Scores are taken over all card owners, then only users are kept.
-    The per-client table is stored once and each score is a distributed
-    tiling of it that adds its column to the rows it sorts.
+    The per-client table is stored once.  For each score its sort keys alone
+    are ordered, to find where the tiles begin; comparing with these few edges
+    then scores every client in one pass.
     """
-    scored = staged(_rfm_base(tx, cards, as_of, invert_recency), "rfm")
-    for name, keys in RFM_KEYS.items():
-        scored = ntile(scored, keys, 5, name)
-    return _rfm_finish(scored, users)
+    return _rfm_scores(_rfm_base(client_activity(tx, cards), as_of, invert_recency), users)
+
+
+def _rfm_scores(base: DataFrame, users: DataFrame) -> DataFrame:
+    base = staged(base, "rfm")
+    return _rfm_finish(base.withColumns({
+        name: tile_from_edges(base, keys, tile_edges(base, keys, 5)) for name, keys in RFM_KEYS.items()}), users)
 
 
 def rfm_segments_approx(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31",
@@ -182,7 +184,7 @@ def rfm_segments_approx(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of
     day or a count; the client id breaks those ties as a fraction added to
     the whole-numbered key.  Only the four edges per score reach the driver.
     """
-    base = staged(_rfm_base(tx, cards, as_of), "rfm")
+    base = staged(_rfm_base(client_activity(tx, cards), as_of), "rfm")
     n, low, high = base.agg(F.count(F.lit(1)), F.min("client_id"), F.max("client_id")).first()
     if not n:
         return _rfm_finish(base.select("*", *(F.lit(1).alias(k) for k in RFM_KEYS)), users)
@@ -202,11 +204,15 @@ def rfm_segments_approx(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of
 
 
 def customer_profile(tx: DataFrame, cards: DataFrame, users: DataFrame, as_of: str = "2019-12-31") -> DataFrame:
-    """One row per user: profile, cards held, lifetime activity, churn band and RFM segment."""
+    """One row per user: profile, cards held, lifetime activity, churn band and RFM segment.
+
+    Transactions are aggregated once; churn and RFM both read the stored result.
+    """
     from cardlens.plans.profile import card_counts
-    detail = churn_detail(tx, cards, users, as_of).select(
+    activity = staged(client_activity(tx, cards), "client_activity")
+    detail = _lifecycle_rows(activity, users, as_of, IDLE3).select(
         "client_id", "lifetime_transactions", "lifetime_spend", "activity_status")
-    segments = rfm_segments(tx, cards, users, as_of).select("client_id", "customer_segment")
+    segments = _rfm_scores(_rfm_base(activity, as_of), users).select("client_id", "customer_segment")
     held = card_counts(cards)
     out = (users.select(F.col("id").alias("client_id"), "gender", "current_age", "credit_score", "total_debt")
            .join(held, "client_id", "left")

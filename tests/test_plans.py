@@ -62,3 +62,9 @@ def test_rapid_windows_are_partitioned_by_card_and_hour(spark, sf0001):
     plan = _plan(jobs.rapid_transactions(spark, sf0001))
     assert "SinglePartition" not in plan
     assert re.search(r"hashpartitioning\(_cnull#\d+, _ccard#\d+L, _slot#\d+", plan)
+
+
+@pytest.mark.parametrize("job", ["client_fraud_signals", "customer_profile"])
+def test_signals_and_profiles_share_one_pass_over_the_transactions(spark, sf0001, job):
+    # What they need of the transactions is stored first; the result reads that copy alone.
+    assert "transactions_data" not in _plan(getattr(jobs, job)(spark, sf0001))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.positions import global_positions, ntile, ranked_within_groups
+from cardlens.operators.positions import (
+    global_positions, ntile, ranked_within_groups, tile_edges, tile_from_edges,
+)
 
 
 def _rows(n, seed=3):
@@ -54,3 +57,13 @@ def test_a_hot_group_is_spread_over_many_ranges(spark):
 def test_positions_of_an_empty_table(spark):
     placed, n = global_positions(spark.createDataFrame([], "id long"), ["id"])
     assert (n, placed.collect()) == (0, [])
+
+
+def test_tile_edges_match_ntile(spark):
+    rows = [(i % 3 == 0, Decimal(i * 7 % 11), i) for i in range(103)]
+    for n in (0, 3, 5, 103):
+        df = spark.createDataFrame(rows[:n], "a boolean, b decimal(22,2), c long")
+        edges = tile_edges(df, ["a", "b", "c"], 5)
+        tiles = {r.c: r.t for r in df.withColumn("t", tile_from_edges(df, ["a", "b", "c"], edges)).collect()}
+        wanted = [t for t in range(1, 6) for _ in range(n // 5 + (t <= n % 5))]
+        assert [tiles[c] for _, _, c in sorted(rows[:n])] == wanted
