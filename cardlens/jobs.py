@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans import (
-    anomaly, audits, errors, lifecycle, load, normalize, profile, reports, spending, trends, validate,
+    anomaly, audits, card_risk, errors, lifecycle, load, normalize, profile, reports, retention, spending, trends,
+    validate,
 )
 from cardlens.plans.context import CardTables
 from cardlens.sources.merchant_categories import load_merchant_categories as categories_from
@@ -359,8 +360,28 @@ def dark_web_card_activity(spark, root):
     return trends.dark_web_card_activity(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
+def breach_source_merchants(spark, root):
+    t = _t(spark, root)
+    return card_risk.breach_source_merchants(t.raw("transactions_data"), t.cards)
+
+
+def credit_limit_usage(spark, root):
+    t = _t(spark, root)
+    return card_risk.credit_limit_usage(t.transactions_with("date", "card_id", "amount"), t.cards)
+
+
 # --- lifecycle ------------------------------------------------------------
 
+def cohort_retention(spark, root):
+    t = _t(spark, root)
+    return retention.cohort_retention(t.raw("transactions_data"), t.cards)
+
+
+def churn_forecast(spark, root):
+    t = _t(spark, root)
+    return retention.churn_forecast(t.raw("transactions_data"), t.cards, t.users)
+
+
 def rfm_segments(spark, root):
     t = _t(spark, root)
     return lifecycle.rfm_segments(t.transactions_with("date", "card_id", "amount"), t.cards, t.users)
