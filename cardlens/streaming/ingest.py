@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cardlens.functions.calendar import month_text
 from cardlens.plans.load import TRANSACTIONS_SCHEMA
 from cardlens.plans.normalize import typed_transactions
-from cardlens.streaming.batches import publish, published, read_published
+from cardlens.streaming.batches import merge_batches, publish, published, read_published
 
 #: Files taken into one batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
@@ -80,6 +80,7 @@ def append_batch(batch: DataFrame, batch_id: int, table: str,
     """Append one micro-batch to ``table`` once; replays of a committed batch do nothing."""
     spark = batch.sparkSession
     if batch_id not in published(spark, table):
+        merge_batches(spark, table, STORED_SCHEMA, batch_id, "month")
         publish(new_rows(batch, table).repartitionByRange("month", "card_id", "date", "id"), table, batch_id, "month")
     if after is not None:
         after(read_published(spark, table, STORED_SCHEMA, batch_id), batch_id)

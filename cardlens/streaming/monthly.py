@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cardlens.functions.calendar import month_text
 from cardlens.plans.common import SUM_TYPE, mean_2, with_client
-from cardlens.streaming.batches import publish, published, read_published
+from cardlens.streaming.batches import merge_batches, publish, published, read_published
 from cardlens.streaming.ingest import FILES_PER_BATCH, run_ingest
 
 DELTA_SCHEMA = T.StructType([
@@ -60,6 +60,19 @@ def totals_from_deltas(deltas: DataFrame) -> DataFrame:
                       mean_2("total_spend", "_n").alias("avg_transaction_size"))
 
 
+def _sum_deltas(deltas: DataFrame) -> DataFrame:
+    """One delta per month and client instead of one per batch."""
+    return deltas.groupBy("month", "client_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total").cast(SUM_TYPE).alias("total"),
+        F.sum("n_amount").alias("n_amount"), F.max("batch_id").alias("batch_id"))
+
+
+def _latest_totals(log: DataFrame) -> DataFrame:
+    """Each month's row from the latest batch."""
+    values = F.struct(*(c for c in log.columns if c != "month"))
+    return log.groupBy("month").agg(F.max_by(values, "batch_id").alias("_r")).select("month", "_r.*")
+
+
 def _refresh_months(cards: DataFrame, summary: str):
     root = summary.rstrip("/")
 
@@ -67,6 +80,7 @@ def _refresh_months(cards: DataFrame, summary: str):
         spark = batch_rows.sparkSession
         deltas, totals = f"{root}/deltas", f"{root}/totals"
         if batch_id not in published(spark, deltas):
+            merge_batches(spark, deltas, DELTA_SCHEMA, batch_id, "month", _sum_deltas)
             publish(month_client_deltas(batch_rows, cards), deltas, batch_id, "month")
         if batch_id in published(spark, totals):
             return
@@ -74,6 +88,7 @@ def _refresh_months(cards: DataFrame, summary: str):
         months = [r.month for r in read_published(spark, deltas, DELTA_SCHEMA, batch_id)
                   .select("month").distinct().collect()]
         log = read_published(spark, deltas, DELTA_SCHEMA).where(F.col("month").isin(months))
+        merge_batches(spark, totals, SUMMARY_SCHEMA, batch_id, shorten=_latest_totals)
         publish(totals_from_deltas(log), totals, batch_id)
 
     return refresh
@@ -82,10 +97,7 @@ def _refresh_months(cards: DataFrame, summary: str):
 def current_summary(spark: SparkSession, summary: str) -> DataFrame:
     """Latest totals per month from the totals log."""
     log = read_published(spark, f"{summary.rstrip('/')}/totals", SUMMARY_SCHEMA)
-    latest = log.groupBy("month").agg(F.max_by(F.struct(*[c for c in log.columns if c != "month"]),
-                                               "batch_id").alias("_r"))
-    return latest.select("month", "_r.total_transactions", "_r.active_customers", "_r.total_spend",
-                         "_r.avg_transaction_size").orderBy("month")
+    return _latest_totals(log).drop("batch_id").orderBy("month")
 
 
 def monthly_summary_stream(spark: SparkSession, source: str, cards: DataFrame, table: str, summary: str,

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from cardlens.plans.anomaly import rapid_alerts
 from cardlens.functions.calendar import month_text
-from cardlens.streaming.batches import publish, published, read_published
+from cardlens.streaming.batches import merge_batches, publish, published, read_published
 from cardlens.streaming.ingest import FILES_PER_BATCH, read_stored, run_ingest
 
 
@@ -87,17 +87,22 @@ def _refresh_alerts(table: str, alerts: str, start: str, end: str, minutes: int)
         evaluated = (candidates.join(targets, "id", "left_semi").select("id", "card_id")
                      .join(found.drop("card_id"), "id", "left")
                      .withColumn("is_alert", F.col("current_trans_time").isNotNull()))
+        merge_batches(spark, alerts, ALERT_SCHEMA, batch_id, shorten=_latest_evaluations)
         publish(evaluated, alerts, batch_id)
 
     return refresh
 
 
+def _latest_evaluations(log: DataFrame) -> DataFrame:
+    """Each row's latest evaluation."""
+    values = F.struct(*(c for c in log.columns if c != "id"))
+    return log.groupBy("id").agg(F.max_by(values, "batch_id").alias("_e")).select("id", "_e.*")
+
+
 def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """Alerts standing after the latest evaluation of each row."""
     log = read_published(spark, alerts, ALERT_SCHEMA)
-    cols = [c for c in log.columns if c not in ("id", "batch_id")]
-    latest = log.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("_e"))
-    return (latest.select("id", "_e.*").where(F.col("is_alert"))
+    return (_latest_evaluations(log).where(F.col("is_alert"))
             .select("id", "card_id", "current_merchant_id", "current_trans_time", "prev_trans_time",
                     "current_amount", "prev_amount", "amount_diff"))
 

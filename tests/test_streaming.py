@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardlens.plans import anomaly, normalize, trends
-from cardlens.streaming import ingest, monthly, rapid
+from cardlens.streaming import batches, ingest, monthly, rapid
 from tests.compare import normalize_rows
 
 
@@ -109,3 +109,29 @@ def test_late_row_between_an_alert_pair_replaces_it(spark):
     want = anomaly.rapid_transactions(normalize.build_transactions(everything))
     assert normalize_rows(got2.collect()) == normalize_rows(want.collect())
     assert sorted(r.id for r in got2.collect()) == [4, 5]
+
+
+def test_many_batches_are_merged_and_change_nothing(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_BATCHES", 3)
+    raw = spark.read.parquet(f"{sf0001}/transactions_data.parquet").where("id % 8 = 0")
+    cards = normalize.build_cards(spark.read.parquet(f"{sf0001}/cards_data.parquet"))
+    raw.repartition(8, "amount").write.parquet(f"{tmp_path}/arrived")  # late rows in every file
+    table, summary, alerts = (f"{tmp_path}/{name}" for name in ("tx", "summary", "alerts"))
+    # A merge that a stop left unfinished has no mark of success and is never read.
+    (tmp_path / "tx" / "from=4" / "merged" / "attempt=0").mkdir(parents=True)
+
+    def both(rows, batch_id):
+        monthly._refresh_months(cards, summary)(rows, batch_id)
+        rapid._refresh_alerts(table, alerts, "2013-01-01 00:00:00", "2019-12-31 23:59:59", 2)(rows, batch_id)
+
+    ingest.run_ingest(spark, f"{tmp_path}/arrived", table, f"{tmp_path}/checkpoint", both, files_per_batch=1)
+    want = normalize.build_transactions(raw)
+    got = ingest.read_stored(spark, table).drop("month", "batch_id")
+    assert normalize_rows(got.collect()) == normalize_rows(want.collect())
+    assert normalize_rows(monthly.current_summary(spark, summary).collect()) == normalize_rows(
+        trends.monthly_totals(want, cards).collect())
+    assert normalize_rows(rapid.current_alerts(spark, alerts).collect()) == normalize_rows(
+        anomaly.rapid_alerts(want, "2013-01-01 00:00:00").collect())
+    for root in (table, f"{summary}/deltas", f"{summary}/totals", alerts):
+        stored = batches.published(spark, root)
+        assert stored.start == 6 and sorted(stored.batches) == [6, 7] and 0 in stored and 8 not in stored
