@@ -18,7 +18,7 @@ from cardlens.plans import (
     anomaly, audits, card_risk, errors, lifecycle, load, normalize, profile, reports, retention, spending, trends,
     validate,
 )
-from cardlens.plans.context import CardTables
+from cardlens.plans.context import CardTables, answer_sql
 from cardlens.sources.merchant_categories import load_merchant_categories as categories_from
 from cardlens.sources.tables import output_root, read_table
 
@@ -105,6 +105,10 @@ def validate_raw_transactions(spark, root):
     return validate.read_quarantine(spark, f"{folder}/quarantine")
 
 
+def sql_over_named_views(spark, root):
+    return answer_sql(_t(spark, root))
+
+
 # --- streaming ------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -293,6 +297,11 @@ def weekly_count_outliers(spark, root):
     return anomaly.weekly_count_outliers(t.transactions_with("date", "card_id"), t.cards)
 
 
+def activity_change_points(spark, root):
+    t = _t(spark, root)
+    return anomaly.activity_change_points(t.transactions_with("date", "card_id"), t.cards)
+
+
 def habitual_high_spenders(spark, root):
     t = _t(spark, root)
     return anomaly.habitual_high_spenders(t.transactions_with("card_id", "amount"), t.cards, t.users)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import week_number_sunday
@@ -157,6 +157,64 @@ def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than
             .orderBy(F.desc("weekly_transactions"), *keys))
 
 
+#: Weeks that set a client's usual activity, slack per week and the sum beyond which it counts as changed.
+BASELINE_WEEKS, SLACK, CHANGED = 26, 0.5, 5.000001
+
+
+def _next_week(state: Column, x: Column) -> Column:
+    """One step of the cumulative sums: weeks read so far, the baseline's sums, both sums and changes found."""
+    n, total = F.lit(BASELINE_WEEKS), state["total"]
+    mean = total / n
+    deviation = F.greatest(F.sqrt((n * state["squares"] - total * total).cast("double")) / n, F.lit(1.0))
+    up = F.greatest(F.lit(0.0), state["up"] + (x - mean) / deviation - SLACK)
+    down = F.greatest(F.lit(0.0), state["down"] + (mean - x) / deviation - SLACK)
+
+    def moved(week: Column, weeks: Column, total: Column, squares: Column, up: Column, down: Column,
+              found: Column) -> Column:
+        return F.struct(week.alias("week"), weeks.alias("weeks"), total.alias("total"), squares.alias("squares"),
+                        up.alias("up"), down.alias("down"), found.alias("found"))
+
+    nothing, zero, week = F.lit(0).cast("bigint"), F.lit(0.0), state["week"] + 1
+    change = F.struct(state["week"].alias("week"), F.when(up > CHANGED, "up").otherwise("down").alias("direction"),
+                      mean.alias("usual_count"))
+    return (F.when(state["weeks"] < BASELINE_WEEKS,
+                   moved(week, state["weeks"] + 1, total + x, state["squares"] + x * x, zero, zero, state["found"]))
+            .when((up > CHANGED) | (down > CHANGED),
+                  moved(week, nothing, nothing, nothing, zero, zero, F.array_append(state["found"], change)))
+            .otherwise(moved(week, state["weeks"], total, state["squares"], up, down, state["found"])))
+
+
+def activity_change_points(tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """Weeks in which a client's number of transactions lastingly rose or fell.
+
+    Two cumulative sums follow how far each week lies above and below the mean
+    of the first 26, in deviations of these weeks, one at least.  When one passes
+    5, that week is a change and the next begins a new baseline.  Weeks run from
+    Sunday to Saturday; those without transactions count as 0.  A client with a
+    short history has no change.  Rows are counted per card and week first, and a
+    client's weeks, bounded by the calendar, are walked as one array.
+    """
+    sunday = F.lit("1970-01-04").cast("date")
+    week = F.floor(F.datediff(F.col("date"), sunday) / 7).cast("bigint")
+    per_card = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
+                .groupBy("card_id", week.alias("week")).agg(F.count(F.lit(1)).alias("n")))
+    weeks = with_client(per_card, cards).groupBy("client_id", "week").agg(F.sum("n").alias("n"))
+    clients = weeks.groupBy("client_id").agg(
+        F.min("week").alias("first"), F.max("week").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("counts"))
+    series = F.transform(F.sequence("first", "last"), lambda w: F.coalesce(F.try_element_at("counts", w),
+                                                                           F.lit(0).cast("bigint")))
+    nothing = F.lit(0).cast("bigint")
+    start = F.struct(F.col("first").alias("week"), nothing.alias("weeks"), nothing.alias("total"),
+                     nothing.alias("squares"), F.lit(0.0).alias("up"), F.lit(0.0).alias("down"),
+                     F.array().cast("array<struct<week: bigint, direction: string, usual_count: double>>").alias("found"))
+    found = F.aggregate(series, start, _next_week, lambda state: state["found"])
+    return (clients.select("client_id", F.explode(found).alias("c"))
+            .select("client_id", F.date_add(sunday, (F.col("c.week") * 7).cast("int")).alias("week_start"),
+                    "c.direction", "c.usual_count")
+            .orderBy("client_id", "week_start"))
+
+
 def habitual_high_spenders(tx: DataFrame, cards: DataFrame, users: DataFrame, factor: float = 2,
                            k: int = 10) -> DataFrame:
     """The ``k`` users with the most transactions above ``factor`` x their own mean amount."""

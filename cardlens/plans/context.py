@@ -57,6 +57,14 @@ class CardTables:
     def zip_codes(self) -> DataFrame:
         return normalize.build_zip_codes(self.raw("transactions_data"))
 
+    @cached_property
+    def user_locations(self) -> DataFrame:
+        return normalize.build_user_locations(self.raw("users_data"))
+
+    @cached_property
+    def transaction_errors(self) -> DataFrame:
+        return normalize.build_transaction_errors(self.raw("transactions_data"))
+
 
 class LoadedTables(CardTables):
     """Cleaned tables read back from a folder written by ``load_card_database``.
@@ -97,26 +105,56 @@ class LoadedTables(CardTables):
     def zip_codes(self) -> DataFrame:
         return self._table("zip_codes")
 
+    @cached_property
+    def user_locations(self) -> DataFrame:
+        return self._table("user_locations")
+
+    @cached_property
+    def transaction_errors(self) -> DataFrame:
+        return self._table("transaction_errors")
+
 
-def register_views(tables: CardTables, sample_modulus: int = 133, sample_cap: int = 100_000) -> list[str]:
-    """Name the cleaned tables, the sample and two report views for ad hoc ``spark.sql``.
+def register_views(tables: CardTables, for_text: str | None = None) -> list[str]:
+    """Name the seven cleaned tables and three saved views for any ``spark.sql`` text, whatever the case.
 
-    Only the sample is computed on registration, since its rows are numbered
-    first; the other views read nothing until queried.  Returns the view names.
+    The sample's rows are numbered when it is named; all others read nothing
+    until queried.  With ``for_text`` only names that occur in that text are
+    registered.  Returns the registered names.
     """
     from cardlens.plans import anomaly, spending
 
     views = {
-        "users": tables.users,
-        "cards": tables.cards,
-        "transactions": tables.transactions,
-        "merchant_categories": tables.merchant_categories,
-        "zip_codes": tables.zip_codes,
-        "transaction_sample": normalize.transaction_sample(tables.transactions, sample_modulus, sample_cap),
-        "user_spending_summary_monthly": spending.user_period_summary(tables.transactions, tables.cards,
-                                                                      tables.users),
-        "rapid_transaction_alerts": anomaly.rapid_alerts(tables.transactions),
+        "Users": lambda: tables.users,
+        "Cards": lambda: tables.cards,
+        "Transactions": lambda: tables.transactions.select(*normalize.TX_COLUMNS),
+        "TransactionErrors": lambda: tables.transaction_errors,
+        "MerchantCategories": lambda: tables.merchant_categories,
+        "ZipCodes": lambda: tables.zip_codes,
+        "UserLocations": lambda: tables.user_locations,
+        "Transactions_Sample": lambda: normalize.transaction_sample(tables.transactions.select(*normalize.TX_COLUMNS)),
+        "UserSpendingSummaryMonthly": lambda: spending.user_period_summary(
+            tables.transactions_with("date", "card_id", "amount"), tables.cards, tables.users),
+        "Rapid_Transaction_Alerts": lambda: anomaly.rapid_alerts(
+            tables.transactions_with("date", "card_id", "amount", "merchant_id")),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+    named = [name for name in views if for_text is None or name.lower() in for_text.lower()]
+    for name in named:
+        views[name]().createOrReplaceTempView(name)
+    return named
+
+
+#: Who spent in the month of the summary, and how many rapid uses their cards had in the year.
+ALERTS_OF_SPENDERS = """
+SELECT s.id, s.total_transactions, s.total_spent, coalesce(a.alerts, 0) AS alerts
+FROM UserSpendingSummaryMonthly s
+LEFT JOIN (SELECT c.client_id, count(*) AS alerts
+           FROM Rapid_Transaction_Alerts r JOIN Cards c ON c.id = r.card_id GROUP BY c.client_id) a
+  ON a.client_id = s.id
+ORDER BY alerts DESC, s.id
+"""
+
+
+def answer_sql(tables: CardTables, text: str = ALERTS_OF_SPENDERS) -> DataFrame:
+    """The answer to any SQL text over the named tables and views of :func:`register_views`."""
+    register_views(tables, text)
+    return tables.spark.sql(text)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
+from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
+
 from cardlens.plans import anomaly
+from cardlens.plans.context import CardTables
 
 SCHEMA = "id long, date timestamp_ntz, card_id long, amount decimal(12,2), merchant_id long, zip string, mcc int"
 
@@ -48,3 +53,28 @@ def test_rapid_alerts_match_brute_force(spark):
     want = _brute_force(rows, dt.datetime(2019, 1, 1), dt.datetime(2019, 12, 31, 23, 59, 59))
     assert got == want
     assert any(r[3].date() != r[4].date() for r in want)  # some pairs cross midnight
+
+
+def test_change_points_match_a_plain_walk(spark, sf001):
+    t = CardTables.from_raw(spark, sf001)
+    owners = {c.id: c.client_id for c in t.cards.collect()}
+    weeks = defaultdict(Counter)
+    for r in t.transactions.where("date IS NOT NULL").select("card_id", "date").collect():
+        if r.card_id in owners:
+            weeks[owners[r.card_id]][(r.date.date() - dt.date(1970, 1, 4)).days // 7] += 1
+    want = []
+    for client, counts in weeks.items():
+        baseline, up, down = [], 0.0, 0.0
+        for week in range(min(counts), max(counts) + 1):
+            if len(baseline) < 26:
+                baseline.append(counts[week])
+                mean, deviation = statistics.fmean(baseline), max(1.0, statistics.pstdev(baseline))
+                continue
+            up = max(0.0, up + (counts[week] - mean) / deviation - 0.5)
+            down = max(0.0, down + (mean - counts[week]) / deviation - 0.5)
+            if max(up, down) > 5.000001:
+                start = dt.date(1970, 1, 4) + dt.timedelta(weeks=week)
+                want.append((client, start, "up" if up > 5.000001 else "down", pytest.approx(mean)))
+                baseline, up, down = [], 0.0, 0.0
+    got = [tuple(r) for r in anomaly.activity_change_points(t.transactions, t.cards).collect()]
+    assert got == sorted(want, key=lambda r: r[:2]) and len(got) > 20

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections import Counter
 
 import pytest
 
-from cardlens.plans.context import CardTables, register_views
+from cardlens.plans.context import CardTables, answer_sql, register_views
 from cardlens.plans.load import load_card_database, load_card_files, loaded_columns
 from cardlens.sources.raw import read_raw, read_raw_csv
 from cardlens.sources.tables import read_table, temporary_tables
@@ -82,8 +83,17 @@ def test_temporary_tables_go_when_the_block_ends(spark):
         spark.read.parquet(kept.inputFiles()[0])
 
 
-def test_register_views_serves_sql(spark, sf0001):
-    names = register_views(CardTables.from_raw(spark, sf0001))
-    assert {"users", "cards", "transactions", "rapid_transaction_alerts"} <= set(names)
-    n = spark.sql("SELECT count(*) AS n FROM transactions t JOIN cards c ON c.id = t.card_id").first().n
-    assert n > 0
+def test_named_views_answer_any_sql(spark, sf0001):
+    tables = CardTables.from_raw(spark, sf0001)
+    names = register_views(tables)
+    assert len(names) == 10
+    counts = {n: spark.sql(f"SELECT count(*) AS n FROM {n.upper()}").first().n for n in names}
+    assert counts["Users"] == tables.users.count() and counts["TransactionErrors"] > 0
+    assert counts["Transactions_Sample"] == spark.sql("SELECT * FROM transactions WHERE id % 133 = 0").count()
+    rows = answer_sql(tables).collect()
+    assert len(rows) == counts["UserSpendingSummaryMonthly"]
+    assert rows == sorted(rows, key=lambda r: (-r.alerts, r.id))
+    owners = {c.id: c.client_id for c in tables.cards.collect()}
+    alerts = Counter(owners.get(r.card_id) for r in spark.sql("SELECT * FROM rapid_transaction_alerts").collect())
+    assert all(r.alerts == alerts[r.id] for r in rows)
+    assert answer_sql(tables, "SELECT max(id) AS top FROM zipcodes z JOIN transactions t ON t.zip = z.zip").first().top > 0
