@@ -33,7 +33,7 @@ NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """Text with single spaces, names around it from the outside in, and how much of it is links."""
 
@@ -65,13 +65,15 @@ def blocks_of(page: str | None) -> list[Block]:
     page = page or ""
     stack: list[tuple[str, tuple[str, ...]]] = []
     done: list[Block] = []
+    paths: dict[tuple[str, ...], tuple[str, ...]] = {}  # blocks at the same place share their path
     now, links, at = _Open(), 0, 0
 
     def close() -> None:
         nonlocal now
         text = " ".join(html.unescape("".join(now.text)).split())
         if text:
-            done.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, now.linked / len(text))))
+            path = tuple(n for _, names in stack for n in names)
+            done.append(Block(text, paths.setdefault(path, path), min(1.0, now.linked / len(text))))
         now = _Open()
 
     for found in TAG.finditer(page):

@@ -25,9 +25,7 @@ from cardlens.llm.sample_pages import sample_page
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 24, 20
 INPUTS = PATH_SLOTS + WORD_SLOTS + 4
 TRAINING_PAGES, EPOCHS, BATCH = 900, 8, 30
-#: Words up to which a block's words are read; longer ones are told by their length and place.
-SHORT = 40
-#: Blocks of one padded batch when labelling.
+#: Blocks of one padded batch when labelling; a longer page is read in stretches of this length.
 BLOCKS_AT_ONCE = 20_000
 
 
@@ -47,9 +45,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     for row, block in zip(x, blocks):
         row[_path_slots(block.path)] = 1
         words = block.text.lower().split()
-        if len(words) <= SHORT:
-            for word in words:
-                row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / len(words)
+        for word in words:
+            row[PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / len(words)
         row[-4:] = min(len(words), 100) / 50, np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?"
     return x
 
@@ -67,10 +64,12 @@ class Lstm:
                         pick.uniform(-scale, scale, (HIDDEN, 4 * HIDDEN)).astype(np.float32),
                         np.repeat([0, 1, 0, 0], HIDDEN).astype(np.float32)]
 
-    def forward(self, x: np.ndarray, mask: np.ndarray, keep: bool = False) -> np.ndarray:
+    def forward(self, x: np.ndarray, mask: np.ndarray, keep: bool = False,
+                state: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """Outputs of all steps, going on from ``state``; what the last one leaves is in ``self.state``."""
         w, u, b = self.weights
         driven = x @ w + b
-        h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
+        h, c = state or (np.zeros((x.shape[1], HIDDEN), np.float32),) * 2
         out, self.steps = np.empty((*x.shape[:2], HIDDEN), np.float32), []
         for t in range(len(x)):
             z = driven[t] + h @ u
@@ -84,6 +83,7 @@ class Lstm:
                 self.steps.append((h, c, i, f, o, g, squashed))
             h, c = o * squashed * here, new_c
             out[t] = h
+        self.state = h, c
         return out
 
     def backward(self, x: np.ndarray, mask: np.ndarray, d_out: np.ndarray) -> list[np.ndarray]:
@@ -122,6 +122,18 @@ class Labeller:
                                       self.back.forward(x[::-1], mask[::-1], keep)[::-1]], axis=2)
         return self.states @ self.output[0] + self.output[1]
 
+    def odds_of_long_page(self, blocks: list[Block], stretch: int) -> np.ndarray:
+        """Log-odds of one page's blocks, read a stretch at a time from each end with the state carried on."""
+        odds = np.full(len(blocks), self.output[1][0], np.float32)
+        for lstm, turn, w in ((self.ahead, 1, self.output[0][:HIDDEN]), (self.back, -1, self.output[0][HIDDEN:])):
+            state = None
+            for start in list(range(0, len(blocks), stretch))[::turn]:
+                x = vectors(blocks[start:start + stretch])[::turn, None]
+                out = lstm.forward(x, np.ones(x.shape[:2], np.float32), state=state)
+                odds[start:start + stretch] += (out[:, 0] @ w)[::turn]
+                state = lstm.state
+        return odds
+
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         d = (_sigmoid(self.odds(x, mask, keep=True)) - y) * mask / mask.sum()
         d_states = d[:, :, None] * self.output[0]
@@ -172,6 +184,9 @@ def label(pages: list[list[Block]], model: Labeller) -> list[np.ndarray]:
     """For each page, which of its blocks are main text; pages of like length share a batch."""
     found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
     order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
+    while order and len(pages[order[-1]]) > BLOCKS_AT_ONCE:
+        i = order.pop()
+        found[i] = model.odds_of_long_page(pages[i], BLOCKS_AT_ONCE) > 0
     while order:
         n = max(1, min(len(order), BLOCKS_AT_ONCE // len(pages[order[-1]])))
         batch, order = order[-n:], order[:-n]

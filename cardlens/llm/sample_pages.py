@@ -39,7 +39,8 @@ AROUND = {
 ARTICLE = ["<article>", "<article>", "<article>", "<article class='post'>", "<main>", "<main id='content'>", "<div class='content'>",
            "<div id='content'>", "<div class='article'>", "<div class='post'>", "<div class='entry-content'>",
            "<div class='story'>", "<section class='article-body'>", "<main><article>", "<div class='main'><article>",
-           "<main><div class='text'>", "<div id='main'>", "<article itemprop='articleBody'>"]
+           "<main><div class='text'>", "<div id='main'>", "<article itemprop='articleBody'>",
+           "<div>", "<div>", "<div>", "<div><div>", "<table><tr><td>", "<table><tbody><tr><td valign='top'>"]
 
 
 def _closing(opening: str) -> str:
@@ -76,13 +77,35 @@ class _Page:
             if self.pick.random() < 0.4:
                 self.block(self.pick.choice(["<h2>", "<h3>", "<h4>"]), self.words(1, 5, extra), False)
             for _ in range(self.pick.randint(1, 5)):
-                self.block(self.pick.choice(["<p>", "<p>", "<div>"]), self.words(3, 60, extra), False)
+                most = self.pick.choice([20, 60, 150])
+                self.block(self.pick.choice(["<p>", "<p>", "<div>"]), self.words(3, most, extra), False)
         self.html.append(_closing(opening))
 
+    def entries(self, opening: str) -> None:
+        """A list of the article, with short or long entries."""
+        self.html.append(opening)
+        most = self.pick.choice([3, 15, 40])
+        for _ in range(self.pick.randint(1, 8)):
+            tag = self.pick.choice(["<dt>", "<dd>"]) if opening == "<dl>" else self.pick.choice(["<li>", "<li>", "<li><p>"])
+            text = self.words(1, most)
+            self.block(tag, f"<a href='/x'>{text}</a>" if self.pick.random() < 0.1 else text, True)
+        self.html.append(_closing(opening))
+
+    def table(self) -> None:
+        """A table of the article, with or without header cells."""
+        self.html.append("<table>")
+        columns, headed = self.pick.randint(1, 4), self.pick.random() < 0.7
+        for row in range(self.pick.randint(1, 5)):
+            self.html.append("<tr>")
+            for _ in range(columns):
+                self.block("<th>" if headed and row == 0 else "<td>", self.words(1, 6), True)
+            self.html.append("</tr>")
+        self.html.append("</table>")
+
     def article(self) -> None:
         opening = self.pick.choice(ARTICLE)
         self.html.append(opening)
-        if self.pick.random() < 0.9:
+        if self.pick.random() < 0.8:
             self.block("<h1>", self.words(1, 14), True)
         for _ in range(self.pick.choice([1, 1, 2, 3, 5, 8, 14, 22])):
             shape = self.pick.random()
@@ -90,13 +113,15 @@ class _Page:
                 self.around(self.pick.choice(["advert", "sidebar", "share", "form", "notice"]))
             elif shape < 0.16:
                 self.block(self.pick.choice(["<h2>", "<h3>"]), self.words(1, 8), True)
-            elif shape < 0.22:
-                for _ in range(self.pick.randint(1, 4)):
-                    self.block("<li>", self.words(1, 15), True)
-            elif shape < 0.27:
-                self.block(self.pick.choice(["<blockquote>", "<pre>", "<td>", "<figcaption>"]), self.words(2, 30), True)
+            elif shape < 0.24:
+                self.entries(self.pick.choice(["<ul>", "<ol>", "<dl>"]))
+            elif shape < 0.28:
+                self.table()
+            elif shape < 0.32:
+                self.block(self.pick.choice(["<blockquote>", "<pre>", "<figcaption>", "<blockquote><p>", "<div>"]),
+                           self.words(2, 40), True)
             else:
-                text = self.words(*self.pick.choice([(1, 3), (3, 15), (10, 80)]))
+                text = self.words(*self.pick.choice([(1, 3), (3, 15), (10, 80), (10, 80), (60, 400)]))
                 self.block("<p>", f"<a href='/x'>{text}</a>" if self.pick.random() < 0.05 else text, True)
         if self.pick.random() < 0.15:
             self.around("comments")

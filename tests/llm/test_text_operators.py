@@ -197,6 +197,33 @@ def test_main_text_of_odd_pages(spark):
     assert found == {1: "A & B First bold line goes on. Second <one>.", 2: "", 3: "", 4: ""}
 
 
+LINE = "Long words of the article go on and on in this paragraph with many more of them. "
+
+
+@pytest.mark.parametrize("article", [
+    f"<article><h1>T</h1><p>{LINE * 2}</p><ul><li>one</li><li>two words</li></ul><p>{LINE}</p></article>",
+    f"<article><h1>T</h1><ul><li>{LINE}</li><li>{LINE * 2}</li></ul></article>",
+    f"<article><p>{LINE}</p><table><tr><th>Name</th><th>Size</th></tr><tr><td>a</td><td>12</td></tr></table></article>",
+    f"<div><p>{LINE * 5}</p><p>{LINE * 6}</p><p>{LINE * 4}</p></div>",
+    f"<table><tr><td><h1>T</h1><p>{LINE * 3}</p><p>{LINE * 2}</p></td></tr></table>",
+    f"<article><h1>T</h1><blockquote><p>{LINE}</p></blockquote><p>{LINE * 30}</p></article>",
+], ids=["list", "long list", "table", "plain div", "layout table", "quote and long paragraph"])
+def test_every_block_of_an_article_stays(article):
+    before = "<title>T</title><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+    after = "<div class='comments'><p>Nice read, thanks.</p></div><footer>&copy; site</footer>"
+    blocks, inside = blocks_of(before + article + after), blocks_of(article)
+    kept = html_extraction.label([blocks], html_extraction.trained())[0]
+    assert [b.text for b, main in zip(blocks, kept) if main] == [b.text for b in inside]
+
+
+def test_long_pages_are_read_in_stretches(monkeypatch):
+    model, pages = html_extraction.trained(), [blocks_of(sample_page(seed)[0]) for seed in range(8_000_000, 8_000_020)]
+    whole = html_extraction.label(pages, model)
+    monkeypatch.setattr(html_extraction, "BLOCKS_AT_ONCE", 7)
+    for page, labels in zip(html_extraction.label(pages, model), whole, strict=True):
+        assert page.tolist() == labels.tolist()
+
+
 @pytest.mark.parametrize("tag", [
     "<svg class='a > b' />", "<svg/>", "<svg viewBox='0 0 9 9'><path d='M0'/><text>no</text></svg>", "<SVG\n/>",
     "<svg-icon name='x'></svg-icon>", "<object-view></object-view>", "<template-x>", "<script src='/x'>no</script>"])
