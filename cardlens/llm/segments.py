@@ -26,8 +26,8 @@ SPACE_IN_RUN = re.compile(f"[{WHITE}] ")
 #: The split pattern of the byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries and characters per entry that a worker remembers: about 100 MB when full.
-MOST_KEPT = 500_000
+#: Entries and characters per entry that a worker remembers: about 150 MB when full.
+MOST_KEPT = 700_000
 LONGEST_KEPT = 64
 
 

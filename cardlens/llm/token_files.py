@@ -51,12 +51,15 @@ def _packed_ids(content: bytes) -> PackedIds:
     tokenize, split, character = tokenizer.model.tokenize, regex.compile(PATTERN).findall, BYTE_CHARACTERS.__getitem__
 
     def piece_ids(piece: str) -> bytes:
-        characters = "".join(map(character, piece.encode()))
+        word = piece[0] == " " and piece.isascii() and piece[1:].isalpha()
+        characters = BYTE_CHARACTERS[0x20] + piece[1:] if word else "".join(map(character, piece.encode()))
         return array("i", [token.id for token in tokenize(characters)]).tobytes()
 
     def segment_ids(segment: str) -> bytes:
         if segment[1:].isalpha() and segment[0] == " ":
             return piece_ids(segment)
+        if segment[0] == " " and segment[-1] in ".,;:!?" and segment[1:-1].isalpha():
+            return packed.piece(segment[:-1]) + packed.piece(segment[-1])
         if added.search(segment):
             return array("i", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
         pieces = split(segment)
