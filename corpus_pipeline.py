@@ -23,9 +23,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated line runs; one that was all copies goes."""
-    cleaned = line_dedup.remove_repeated_lines(docs).where((F.col("n_deleted") == 0)
-                                                           | (F.col("n_deleted") < F.col("n_lines")))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    others = [c for c in docs.columns if c not in new]  # the text itself is stored and shuffled once
+    cleaned = line_dedup.remove_repeated_lines(docs, carry=others).where(
+        (F.col("n_deleted") == 0) | (F.col("n_deleted") < F.col("n_lines")))
     return cleaned.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
