@@ -205,9 +205,10 @@ def activity_change_points(tx: DataFrame, cards: DataFrame) -> DataFrame:
     series = F.transform(F.sequence("first", "last"), lambda w: F.coalesce(F.try_element_at("counts", w),
                                                                            F.lit(0).cast("bigint")))
     nothing = F.lit(0).cast("bigint")
+    changes = F.array().cast("array<struct<week: bigint, direction: string, usual_count: double>>")
     start = F.struct(F.col("first").alias("week"), nothing.alias("weeks"), nothing.alias("total"),
                      nothing.alias("squares"), F.lit(0.0).alias("up"), F.lit(0.0).alias("down"),
-                     F.array().cast("array<struct<week: bigint, direction: string, usual_count: double>>").alias("found"))
+                     changes.alias("found"))
     found = F.aggregate(series, start, _next_week, lambda state: state["found"])
     return (clients.select("client_id", F.explode(found).alias("c"))
             .select("client_id", F.date_add(sunday, (F.col("c.week") * 7).cast("int")).alias("week_start"),

@@ -143,9 +143,10 @@ def loaded_columns(spark: SparkSession, out_root: str) -> DataFrame:
     for name in TABLE_ORDER:
         table = read_table(spark, f"{out_root.rstrip('/')}/{name}")
         columns = [c for c in table.columns if (name, c) != ("transactions", "month")]  # names the folders only
-        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
-        each = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in columns)))
-        reports.append(counts.select("row_count", each.alias("column")).select(
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"),
+                           *(F.count_if(F.col(c).isNull()).alias(c) for c in columns))
+        each = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in columns))
+        reports.append(counts.select("row_count", F.explode(each).alias("column")).select(
             F.lit(name).alias("table_name"), "column.column_name", "row_count", "column.null_count"))
     return reduce(DataFrame.union, reports)
 
