@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.plans import (
-    anomaly, audits, card_risk, errors, lifecycle, load, normalize, profile, reports, retention, spending, trends,
-    validate,
+    anomaly, audits, card_risk, categories, dashboard, errors, lifecycle, load, normalize, profile, reports, retention,
+    spending, summaries, trends, validate,
 )
 from cardlens.plans.context import CardTables, answer_sql
 from cardlens.sources.merchant_categories import load_merchant_categories as categories_from
@@ -347,6 +347,14 @@ def monthly_active_customers_approx(spark, root):
     return trends.monthly_active_customers_approx(t.transactions_with("date", "card_id"), t.cards)
 
 
+def stored_activity_summaries(spark, root):
+    t = _t(spark, root)
+    path = f"{run_folder(spark, 'stored_activity_summaries')}/months"
+    summaries.store_summaries(summaries.summarise_months(t.transactions_with("date", "card_id", "amount"), t.cards), path)
+    return (summaries.activity_of_spans(summaries.read_summaries(spark, path))
+            .withColumnRenamed("last_month", "month").drop("first_month"))
+
+
 def _yoy(spark, root):
     t = _t(spark, root)
     return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards)
@@ -379,6 +387,28 @@ def credit_limit_usage(spark, root):
     return card_risk.credit_limit_usage(t.transactions_with("date", "card_id", "amount"), t.cards)
 
 
+def distant_card_uses(spark, root):
+    return card_risk.distant_card_uses(_t(spark, root).raw("transactions_data"))
+
+
+def shared_card_groups(spark, root):
+    t = _t(spark, root)
+    return card_risk.shared_card_groups(t.raw("transactions_data"), t.cards)
+
+
+# --- merchant categories --------------------------------------------------
+
+def categories_bought_together(spark, root):
+    t = _t(spark, root)
+    return categories.categories_bought_together(t.transactions_with("date", "card_id", "amount", "mcc"), t.cards,
+                                                 t.merchant_categories)
+
+
+def category_spend_forecast(spark, root):
+    t = _t(spark, root)
+    return categories.category_spend_forecast(t.transactions_with("date", "amount", "mcc"), t.merchant_categories)
+
+
 # --- lifecycle ------------------------------------------------------------
 
 def cohort_retention(spark, root):
@@ -436,3 +466,9 @@ def credit_tier_matrix(spark, root):
 
 def segment_leaderboards(spark, root):
     return reports.segment_leaderboards(top_spenders_by_segment(spark, root))
+
+
+def publish_dashboard(spark, root):
+    t = _t(spark, root)
+    return dashboard.publish(t.transactions_with("date", "card_id", "amount", "mcc"), t.cards, t.users,
+                             t.merchant_categories, f"{run_folder(spark, 'publish_dashboard')}/dashboard")

@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +16,23 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables: ``<spark.checkpoint.dir>/cardlens``.
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can
-    reach, so tables written there survive the loss of any executor.  A
-    session in local mode without that setting gets a new temporary folder;
-    any other must set it.
+    reach, so tables written there survive the loss of any executor.  In local
+    mode without that setting, this process uses one new temporary folder;
+    any other session must set it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not spark.sparkContext.master.partition("[")[0] == "local":
             raise ValueError("set spark.checkpoint.dir to a shared folder for written tables")
-        root = tempfile.mkdtemp(prefix="cardlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_folder()
     return f"{root.rstrip('/')}/cardlens"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cardlens-")
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """Folder of the newest finished version of a table; ``path`` itself if it holds no versions."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
