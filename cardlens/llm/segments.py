@@ -48,11 +48,14 @@ class Remembered(dict):
 
 
 class PackedIds:
-    """Packed ids of whole texts from ``make``, which encodes one segment."""
+    """Packed ids of whole texts from ``make``, which encodes one segment.
 
-    def __init__(self, make: Callable[[str], bytes]) -> None:
+    ``make_after_space`` may encode a segment quicker, given what follows its single space.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], make_after_space: Callable[[str], bytes] | None = None) -> None:
         self.segments = Remembered(make, MOST_KEPT // 10)
-        self.after_space = Remembered(lambda rest: make(" " + rest))
+        self.after_space = Remembered(make_after_space or (lambda rest: make(" " + rest)))
 
     def piece(self, segment: str) -> bytes:
         """Ids of one segment, remembered where texts would look for it."""

@@ -38,6 +38,7 @@ END_ID = 2
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_CHARACTERS = [chr(byte if byte in _PRINTABLE else 0x100 + _OTHERS.index(byte)) for byte in range(256)]
+PUNCTUATION = frozenset(".,;:!?")
 
 
 def _packed_ids(content: bytes) -> PackedIds:
@@ -49,23 +50,27 @@ def _packed_ids(content: bytes) -> PackedIds:
     tokenizer = Tokenizer.from_buffer(content)
     added = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
     tokenize, split, character = tokenizer.model.tokenize, regex.compile(PATTERN).findall, BYTE_CHARACTERS.__getitem__
+    space = BYTE_CHARACTERS[0x20]
 
     def piece_ids(piece: str) -> bytes:
-        word = piece[0] == " " and piece.isascii() and piece[1:].isalpha()
-        characters = BYTE_CHARACTERS[0x20] + piece[1:] if word else "".join(map(character, piece.encode()))
-        return array("i", [token.id for token in tokenize(characters)]).tobytes()
+        return array("i", [token.id for token in tokenize("".join(map(character, piece.encode())))]).tobytes()
+
+    def ids_after_space(rest: str) -> bytes:
+        if rest.isalpha():
+            if rest.isascii():
+                return array("i", [token.id for token in tokenize(space + rest)]).tobytes()
+            return piece_ids(" " + rest)
+        if rest[-1:] in PUNCTUATION and rest[:-1].isalpha():
+            return packed.after_space[rest[:-1]] + packed.segments[rest[-1]]
+        return segment_ids(" " + rest)
 
     def segment_ids(segment: str) -> bytes:
-        if segment[1:].isalpha() and segment[0] == " ":
-            return piece_ids(segment)
-        if segment[0] == " " and segment[-1] in ".,;:!?" and segment[1:-1].isalpha():
-            return packed.piece(segment[:-1]) + packed.piece(segment[-1])
         if added.search(segment):
             return array("i", tokenizer.encode(segment, add_special_tokens=False).ids).tobytes()
         pieces = split(segment)
         return piece_ids(segment) if len(pieces) == 1 else b"".join(map(packed.piece, pieces))
 
-    packed = PackedIds(segment_ids)
+    packed = PackedIds(segment_ids, ids_after_space)
     return packed
 
 
