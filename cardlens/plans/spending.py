@@ -84,7 +84,11 @@ def user_period_summary(tx: DataFrame, cards: DataFrame, users: DataFrame,
 
 
 def frequent_low_spenders(summary: DataFrame, k: int = 10) -> DataFrame:
-    """Period users with more transactions and less spend than average; top ``k`` by count."""
+    """Period users with more transactions and less spend than average; top ``k`` by count.
+
+    The summary is stored first, since both means and the users are taken from it.
+    """
+    summary = staged(summary, "period_summary")
     mean_count = summary.agg(F.sum("total_transactions") / F.count("total_transactions")).scalar()
     mean_spent = summary.agg(F.sum("total_spent") / F.count("total_spent")).scalar()
     kept = (summary.where((F.col("total_transactions") > mean_count) & (F.col("total_spent") < mean_spent))
