@@ -22,7 +22,7 @@ def error_label_trend(raw_tx: DataFrame) -> DataFrame:
     percentage of the month's dated transactions, rounded half-up to 2
     places.
     """
-    rows = one_row_per_key(raw_tx.select("id", "date", "errors"), ["id", "date", "errors"])
+    rows = one_row_per_key(raw_tx.select("id", "date", "errors"), ["id", "date", "errors"], large=True)
     dated = rows.where(F.col("date").isNotNull()).select("errors", month_text("date").alias("month"))
     totals = dated.groupBy("month").agg(F.count(F.lit(1)).alias("_total"))
     labels = (dated.where(F.col("errors").isNotNull())

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cardlens import jobs
+from cardlens.operators import dedupe
 
 
 def _plan(df) -> str:
@@ -68,3 +69,13 @@ def test_rapid_windows_are_partitioned_by_card_and_hour(spark, sf0001):
 def test_signals_and_profiles_share_one_pass_over_the_transactions(spark, sf0001, job):
     # What they need of the transactions is stored first; the result reads that copy alone.
     assert "transactions_data" not in _plan(getattr(jobs, job)(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [
+    "error_label_trend",
+])
+def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    rows = spark.read.parquet(f"{sf0001}/transactions_data.parquet").count()
+    plan = _plan(getattr(jobs, job)(spark, sf0001))
+    assert re.search(rf", {-(-rows // 100)}\), REPARTITION_BY_NUM", plan)
