@@ -9,6 +9,7 @@ from cardlens.functions.calendar import month_text
 from cardlens.functions.money import money_value
 from cardlens.functions.text import in_list_ignoring_case
 from cardlens.operators.components import components
+from cardlens.operators.dedupe import tasks_for
 from cardlens.plans.common import SUM_TYPE
 from cardlens.sources.tables import staged
 
@@ -82,7 +83,7 @@ def distant_card_uses(raw_tx: DataFrame, minutes: int = 60) -> DataFrame:
                          & in_list_ignoring_case("use_chip", IN_PERSON) & (money_value("amount") > 0))
             .select("id", "card_id", "date", F.col("merchant_state").alias("state"), place.alias("place"),
                     F.explode(days).alias("day"))
-            .repartition("card_id", "day").distinct())
+            .repartition(*tasks_for(raw_tx), "card_id", "day").distinct())
     before = F.lag(F.struct("id", "date", "state", "place")).over(
         Window.partitionBy("card_id", "day").orderBy("date", "id"))
     return (uses.withColumn("before", before)
