@@ -13,10 +13,12 @@ def tasks_for(df: DataFrame) -> list[int]:
 
     Adaptive execution sizes tasks by compressed bytes, and narrow rows that
     compress well then fill a task with millions of them.  Counting the rows
-    of stored tables reads only file footers.
+    of stored tables reads only file footers.  All cores get the same number
+    of tasks, so none waits for a last few.
     """
-    needed = -(-df.count() // ROWS_PER_TASK)
-    return [needed] if needed > df.sparkSession.sparkContext.defaultParallelism else []
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    each = -(-df.count() // (ROWS_PER_TASK * cores))
+    return [each * cores] if each > 1 else []
 
 
 def one_row_per_key(df: DataFrame, keys: list[str], shuffle_on: str | None = None, large: bool = False) -> DataFrame:

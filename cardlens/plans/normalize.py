@@ -127,7 +127,7 @@ def build_transactions(raw_tx: DataFrame, columns: list[str] | None = None) -> D
     scan.  Parsing runs after the shuffle, once per distinct row.
     """
     wanted = [c for c in TX_COLUMNS if columns is None or c == "id" or c in columns]
-    return typed_transactions(one_row_per_key(raw_tx.select(*wanted), wanted))
+    return typed_transactions(one_row_per_key(raw_tx.select(*wanted), wanted, large=True))
 
 
 def build_zip_codes(raw_tx: DataFrame) -> DataFrame:

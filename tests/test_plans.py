@@ -72,10 +72,11 @@ def test_signals_and_profiles_share_one_pass_over_the_transactions(spark, sf0001
 
 
 @pytest.mark.parametrize("job", [
-    "error_label_trend", "distant_card_uses",
+    "error_label_trend", "distant_card_uses", "top_categories_per_brand",
 ])
 def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
     rows = spark.read.parquet(f"{sf0001}/transactions_data.parquet").count()
+    cores = spark.sparkContext.defaultParallelism
     plan = _plan(getattr(jobs, job)(spark, sf0001))
-    assert re.search(rf", {-(-rows // 100)}\), REPARTITION_BY_NUM", plan)
+    assert re.search(rf", {-(-rows // (100 * cores)) * cores}\), REPARTITION_BY_NUM", plan)
