@@ -73,7 +73,7 @@ def test_signals_and_profiles_share_one_pass_over_the_transactions(spark, sf0001
 
 @pytest.mark.parametrize("job", [
     "error_label_trend", "distant_card_uses", "top_categories_per_brand", "credit_limit_usage",
-    "rolling_and_cumulative_spend",
+    "rolling_and_cumulative_spend", "yearly_kpis",
 ])
 def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
