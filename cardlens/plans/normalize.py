@@ -134,9 +134,11 @@ def build_zip_codes(raw_tx: DataFrame) -> DataFrame:
     """One city and state per zip value: those of the lowest transaction id with it.
 
     The lowest id is a number, so it is found by hash aggregation with one
-    row per zip and task.  The few ids found then fetch their places.
+    row per zip text and task; only distinct texts are parsed.  The few ids
+    found then fetch their places.
     """
-    zips = raw_tx.select("id", zip_value("zip").alias("zip"))
+    texts = raw_tx.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.min("id").alias("id"))
+    zips = texts.select("id", zip_value("zip").alias("zip"))
     first = zips.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.min("id").alias("id"))
     places = raw_tx.select("id", F.col("merchant_city").alias("city"), F.col("merchant_state").alias("state"))
     return places.join(first, "id").select("zip", "city", "state").distinct()

@@ -8,6 +8,7 @@ import pytest
 
 from cardlens import jobs
 from cardlens.operators import dedupe
+from cardlens.plans import normalize
 
 
 def _plan(df) -> str:
@@ -72,8 +73,8 @@ def test_signals_and_profiles_share_one_pass_over_the_transactions(spark, sf0001
 
 
 @pytest.mark.parametrize("job", [
-    "error_label_trend", "distant_card_uses", "top_categories_per_brand", "credit_limit_usage",
-    "rolling_and_cumulative_spend", "yearly_kpis",
+    "error_label_trend", "distant_card_uses", "top_categories_per_brand", "activity_change_points",
+    "weekly_count_outliers", "credit_limit_usage", "rolling_and_cumulative_spend", "yearly_kpis",
 ])
 def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
@@ -81,3 +82,8 @@ def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     cores = spark.sparkContext.defaultParallelism
     plan = _plan(getattr(jobs, job)(spark, sf0001))
     assert re.search(rf", {-(-rows // (100 * cores)) * cores}\), REPARTITION_BY_NUM", plan)
+
+
+def test_zip_texts_are_parsed_once_each(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/transactions_data.parquet")
+    assert _plan(normalize.build_zip_codes(raw)).count("partial_min(id") == 2  # by text, then by zip
