@@ -17,7 +17,7 @@ def test_rfm_approx_differs_only_near_a_tile_edge(spark, sf001):
     exact = {r.client_id: r for r in lifecycle.rfm_segments(t.transactions, t.cards, t.users).collect()}
     approx = lifecycle.rfm_segments_approx(t.transactions, t.cards, t.users, accuracy=50).collect()
     assert len(approx) == len(exact)
-    everyone = lifecycle._rfm_base(t.transactions, t.cards, "2019-12-31").collect()
+    everyone = lifecycle._rfm_base(lifecycle.client_activity(t.transactions, t.cards), "2019-12-31").collect()
     place = {s: {r.client_id: i for i, r in enumerate(sorted(everyone, key=lambda r: [r[k] for k in keys]))}
              for s, keys in lifecycle.RFM_KEYS.items()}
     n = len(everyone)

@@ -9,6 +9,7 @@ import pytest
 from cardlens import jobs
 from cardlens.operators import dedupe
 from cardlens.plans import normalize
+from cardlens.sources import tables
 
 
 def _plan(df) -> str:
@@ -87,3 +88,7 @@ def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
 def test_zip_texts_are_parsed_once_each(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/transactions_data.parquet")
     assert _plan(normalize.build_zip_codes(raw)).count("partial_min(id") == 2  # by text, then by zip
+
+
+def test_stored_steps_are_packed_tightly(spark):
+    assert all(".zstd." in file for file in tables.staged(spark.range(9), "numbers").inputFiles())
