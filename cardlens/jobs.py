@@ -299,7 +299,7 @@ def weekly_count_outliers(spark, root):
 
 def activity_change_points(spark, root):
     t = _t(spark, root)
-    return anomaly.activity_change_points(t.transactions_with("date", "card_id"), t.cards)
+    return anomaly.activity_change_points(t.transactions_with("date", "card_id"), t.cards, t.tasks)
 
 
 def habitual_high_spenders(spark, root):

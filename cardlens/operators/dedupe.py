@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 #: Rows that one task should hold at most: some 200 MB in a hash table.
@@ -21,6 +23,15 @@ def tasks_for(df: DataFrame) -> list[int]:
     return [each * cores] if each > 1 else []
 
 
+def dealt(df: DataFrame, tasks: Sequence[int], *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to that many tasks; as it is if :func:`tasks_for` named none.
+
+    Joins and groups on these keys, or on more columns than these, then need no
+    shuffle of their own, whose tasks would grow with the table.
+    """
+    return df.repartition(*tasks, *keys) if tasks else df
+
+
 def one_row_per_key(df: DataFrame, keys: list[str], shuffle_on: str | None = None, large: bool = False) -> DataFrame:
     """One row per key value, for inputs whose rows with equal keys are copies.
 

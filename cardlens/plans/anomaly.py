@@ -9,6 +9,7 @@ decimal or integer arithmetic: ``amount * n > factor * sum``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import week_number_sunday
 from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
+from cardlens.operators.dedupe import dealt
 from cardlens.operators.topk import top_k
 from cardlens.plans.common import mean_2, with_client
 from cardlens.plans.spending import per_client_totals
@@ -113,6 +115,14 @@ def rapid_transactions(tx: DataFrame, start: str = "2019-01-01 00:00:00", end: s
     return rapid_alerts(tx, start, end, minutes).orderBy("card_id", "current_trans_time", "id")
 
 
+def _per_client(uses: DataFrame, cards: DataFrame, week: list[str], tasks: Sequence[int]) -> DataFrame:
+    """Card uses counted by client and the columns of ``week``, all weeks of a client in one task."""
+    per_card = dealt(uses, tasks, "card_id", *week).groupBy("card_id", *week).agg(F.count(F.lit(1)).alias("n"))
+    owned = with_client(dealt(per_card, tasks, "card_id"), cards)
+    return (dealt(owned, tasks, "client_id").groupBy("client_id", *week)
+            .agg(F.sum("n").alias("weekly_transactions")))
+
+
 def _client_weeks(tx: DataFrame, cards: DataFrame, by_year: bool = False) -> DataFrame:
     week_keys = [week_number_sunday("date").alias("week_number")]
     if by_year:
@@ -184,7 +194,7 @@ def _next_week(state: Column, x: Column) -> Column:
             .otherwise(moved(week, state["weeks"], total, state["squares"], up, down, state["found"])))
 
 
-def activity_change_points(tx: DataFrame, cards: DataFrame) -> DataFrame:
+def activity_change_points(tx: DataFrame, cards: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Weeks in which a client's number of transactions lastingly rose or fell.
 
     Two cumulative sums follow how far each week lies above and below the mean
@@ -192,13 +202,13 @@ def activity_change_points(tx: DataFrame, cards: DataFrame) -> DataFrame:
     5, that week is a change and the next begins a new baseline.  Weeks run from
     Sunday to Saturday; those without transactions count as 0.  A client with a
     short history has no change.  Rows are counted per card and week first, and a
-    client's weeks, bounded by the calendar, are walked as one array.
+    client's weeks, bounded by the calendar, are walked as one array.  ``tasks``
+    (from ``tasks_for``) is how many tasks share the rows of a large table.
     """
     sunday = F.lit("1970-01-04").cast("date")
     week = F.floor(F.datediff(F.col("date"), sunday) / 7).cast("bigint")
-    per_card = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-                .groupBy("card_id", week.alias("week")).agg(F.count(F.lit(1)).alias("n")))
-    weeks = with_client(per_card, cards).groupBy("client_id", "week").agg(F.sum("n").alias("n"))
+    uses = tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull()).select("card_id", week.alias("week"))
+    weeks = _per_client(uses, cards, ["week"], tasks).withColumnRenamed("weekly_transactions", "n")
     clients = weeks.groupBy("client_id").agg(
         F.min("week").alias("first"), F.max("week").alias("last"),
         F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("counts"))

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlens.operators.dedupe import tasks_for
 from cardlens.plans import normalize
 from cardlens.sources.merchant_categories import load_merchant_categories
 from cardlens.sources.raw import read_raw
@@ -49,6 +50,11 @@ class CardTables:
         """Transactions with their id and these columns only; no others are read or shuffled."""
         return normalize.build_transactions(self.raw("transactions_data"), list(columns))
 
+    @cached_property
+    def tasks(self) -> list[int]:
+        """How many tasks should share what is grouped from the transactions; see ``tasks_for``."""
+        return tasks_for(self.raw("transactions_data"))
+
     @cached_property
     def merchant_categories(self) -> DataFrame:
         return load_merchant_categories(self.raw("mcc_codes"), "csv")
@@ -97,6 +103,10 @@ class LoadedTables(CardTables):
     def transactions_with(self, *columns: str) -> DataFrame:
         return self.transactions
 
+    @cached_property
+    def tasks(self) -> list[int]:
+        return tasks_for(self.transactions)
+
     @cached_property
     def merchant_categories(self) -> DataFrame:
         return self._table("merchant_categories")

@@ -85,6 +85,17 @@ def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     assert re.search(rf", {-(-rows // (100 * cores)) * cores}\), REPARTITION_BY_NUM", plan)
 
 
+@pytest.mark.parametrize("job, shuffles", [
+    ("activity_change_points", 4),
+])
+def test_what_is_grouped_from_large_tables_is_dealt_to_more_tasks(spark, sf0001, monkeypatch, job, shuffles):
+    want = getattr(jobs, job)(spark, sf0001).collect()
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 100)
+    result = getattr(jobs, job)(spark, sf0001)
+    assert _plan(result).count("REPARTITION_BY_NUM") == shuffles
+    assert result.collect() == want
+
+
 def test_zip_texts_are_parsed_once_each(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/transactions_data.parquet")
     assert _plan(normalize.build_zip_codes(raw)).count("partial_min(id") == 2  # by text, then by zip
