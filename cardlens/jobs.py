@@ -294,7 +294,7 @@ def rapid_transactions(spark, root):
 
 def weekly_count_outliers(spark, root):
     t = _t(spark, root)
-    return anomaly.weekly_count_outliers(t.transactions_with("date", "card_id"), t.cards)
+    return anomaly.weekly_count_outliers(t.transactions_with("date", "card_id"), t.cards, tasks=t.tasks)
 
 
 def activity_change_points(spark, root):

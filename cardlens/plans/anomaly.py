@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import week_number_sunday
 from cardlens.plans.cleaning_sql import mean_sql as _mean, with_clean as _with
-from cardlens.operators.dedupe import dealt
+from cardlens.operators.dedupe import dealt, tasks_for
 from cardlens.operators.topk import top_k
 from cardlens.plans.common import mean_2, with_client
 from cardlens.plans.spending import per_client_totals
@@ -123,20 +123,17 @@ def _per_client(uses: DataFrame, cards: DataFrame, week: list[str], tasks: Seque
             .agg(F.sum("n").alias("weekly_transactions")))
 
 
-def _client_weeks(tx: DataFrame, cards: DataFrame, by_year: bool = False) -> DataFrame:
+def _client_weeks(tx: DataFrame, cards: DataFrame, by_year: bool = False, tasks: Sequence[int] = ()) -> DataFrame:
     week_keys = [week_number_sunday("date").alias("week_number")]
     if by_year:
         week_keys.insert(0, F.year("date").alias("year"))
     names = ["year", "week_number"] if by_year else ["week_number"]
-    per_card_week = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull())
-                     .groupBy("card_id", *week_keys)
-                     .agg(F.count(F.lit(1)).alias("n")))
-    return (with_client(per_card_week, cards)
-            .groupBy("client_id", *names).agg(F.sum("n").alias("weekly_transactions")))
+    uses = tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull()).select("card_id", *week_keys)
+    return _per_client(uses, cards, names, tasks)
 
 
 def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than: int = 2,
-                          by_year: bool = False) -> DataFrame:
+                          by_year: bool = False, tasks: Sequence[int] = ()) -> DataFrame:
     """Client weeks whose count is more than ``z`` population deviations from the client's mean.
 
     By default week numbers pool all years, so a client has at most 54 week
@@ -146,9 +143,10 @@ def weekly_count_outliers(tx: DataFrame, cards: DataFrame, z: int = 3, more_than
     (at most 54 rows per client and year).
     The threshold is tested in integers, ``(n*x - s)^2 > z^2 * (n*q - s^2)``,
     so rows exactly at ``z`` are decided the same way everywhere; the
-    reported statistics are doubles.
+    reported statistics are doubles.  ``tasks`` (from ``tasks_for``) is how many
+    tasks share the rows of a large table.
     """
-    weeks = _client_weeks(tx, cards, by_year)
+    weeks = _client_weeks(tx, cards, by_year, tasks)
     per_client = Window.partitionBy("client_id")
     joined = weeks.select(
         "*", F.count(F.lit(1)).over(per_client).alias("_n"),
@@ -263,7 +261,8 @@ def client_fraud_signals(tx: DataFrame, cards: DataFrame) -> DataFrame:
     means = means.where((F.col("n_outsized") > 0) | (F.col("n_high") > 0))
     rapid = (with_client(rapid_alerts(tx).select("card_id"), cards)
              .groupBy("client_id").agg(F.count(F.lit(1)).alias("n_rapid")))
-    weeks = weekly_count_outliers(tx, cards).groupBy("client_id").agg(F.count(F.lit(1)).alias("n_outlier_weeks"))
+    outliers = weekly_count_outliers(tx, cards, tasks=tasks_for(tx))
+    weeks = outliers.groupBy("client_id").agg(F.count(F.lit(1)).alias("n_outlier_weeks"))
     out = means.join(rapid, "client_id", "full").join(weeks, "client_id", "full")
     return out.select("client_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ("n_outsized", "n_rapid", "n_outlier_weeks", "n_high")])
