@@ -384,7 +384,7 @@ def breach_source_merchants(spark, root):
 
 def credit_limit_usage(spark, root):
     t = _t(spark, root)
-    return card_risk.credit_limit_usage(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return card_risk.credit_limit_usage(t.transactions_with("date", "card_id", "amount"), t.cards, t.tasks)
 
 
 def distant_card_uses(spark, root):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from cardlens.functions.calendar import month_text
 from cardlens.functions.money import money_value
 from cardlens.functions.text import in_list_ignoring_case
 from cardlens.operators.components import components
-from cardlens.operators.dedupe import tasks_for
+from cardlens.operators.dedupe import dealt, tasks_for
 from cardlens.plans.common import SUM_TYPE
 from cardlens.sources.tables import staged
 
@@ -41,19 +43,22 @@ def breach_source_merchants(tx: DataFrame, cards: DataFrame) -> DataFrame:
             .orderBy(F.desc("lift"), "merchant_id"))
 
 
-def credit_limit_usage(tx: DataFrame, cards: DataFrame) -> DataFrame:
+def credit_limit_usage(tx: DataFrame, cards: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Each credit card's spend by month against its limit, with the month that came closest.
 
     Refunds are netted and nothing carries over from month to month.  Rows are
-    summed per card and month before they meet the cards.
+    summed per card and month before they meet the cards.  ``tasks`` (from
+    ``tasks_for``) is how many tasks share the rows of a large table.
     """
     limits = cards.where((F.col("card_type") == "Credit") & (F.col("credit_limit") > 0)).select(
         F.col("id").alias("card_id"), "client_id", "credit_limit")
-    months = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull() & F.col("amount").isNotNull())
-              .groupBy("card_id", month_text("date").alias("month")).agg(F.sum("amount").cast(SUM_TYPE).alias("spend")))
+    spent = (tx.where(F.col("card_id").isNotNull() & F.col("date").isNotNull() & F.col("amount").isNotNull())
+             .select("card_id", month_text("date").alias("month"), "amount"))
+    months = (dealt(spent, tasks, "card_id", "month").groupBy("card_id", "month")
+              .agg(F.sum("amount").cast(SUM_TYPE).alias("spend")))
     # The smallest of (-spend, month) is the highest spend, in its earliest month.
     peak = F.min(F.struct((-F.col("spend")).alias("less"), "month"))
-    usage = months.join(limits, "card_id").groupBy("card_id", "client_id", "credit_limit").agg(
+    usage = dealt(months, tasks, "card_id").join(limits, "card_id").groupBy("card_id", "client_id", "credit_limit").agg(
         F.count(F.lit(1)).alias("active_months"),
         F.count_if(F.col("spend") > F.col("credit_limit")).alias("months_over_limit"), peak.alias("peak"))
     spend = (-F.col("peak.less")).cast(SUM_TYPE)
