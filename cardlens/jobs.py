@@ -335,7 +335,8 @@ def year_over_year(spark, root):
 
 def rolling_and_cumulative_spend(spark, root):
     t = _t(spark, root)
-    return trends.rolling_and_cumulative_spend(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return trends.rolling_and_cumulative_spend(t.transactions_with("date", "card_id", "amount"), t.cards,
+                                               tasks=t.tasks)
 
 
 def monthly_gross_spend(spark, root):

@@ -11,34 +11,42 @@ months are small however large the fact table grows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.calendar import month_index, month_text
 from cardlens.plans.cleaning_sql import mean_sql as _mean, pct_change_sql as _pct, with_clean as _with
 from cardlens.functions.numeric import pct_change, rounded_ratio
+from cardlens.operators.dedupe import dealt
 from cardlens.plans.common import SUM_TYPE, mean_2, with_client
 
 MONTHLY_COLUMNS = ["month", "total_transactions", "active_customers", "total_spend", "avg_transaction_size"]
 
 
-def _month_card_totals(tx: DataFrame) -> DataFrame:
-    return (tx.where(F.col("date").isNotNull() & F.col("card_id").isNotNull())
-            .groupBy(month_text("date").alias("month"), "card_id")
+def _month_card_totals(tx: DataFrame, tasks: Sequence[int]) -> DataFrame:
+    rows = (tx.where(F.col("date").isNotNull() & F.col("card_id").isNotNull())
+            .select(month_text("date").alias("month"), "card_id", "amount"))
+    return (dealt(rows, tasks, "month", "card_id").groupBy("month", "card_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total"),
                  F.count("amount").alias("n_amount")))
 
 
-def _month_client_totals(tx: DataFrame, cards: DataFrame) -> DataFrame:
-    return (with_client(_month_card_totals(tx), cards)
-            .groupBy("month", "client_id")
+def _month_client_totals(tx: DataFrame, cards: DataFrame, tasks: Sequence[int]) -> DataFrame:
+    owned = with_client(dealt(_month_card_totals(tx, tasks), tasks, "card_id"), cards)
+    return (dealt(owned, tasks, "month", "client_id").groupBy("month", "client_id")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"),
                  F.sum("n_amount").alias("n_amount")))
 
 
-def monthly_totals(tx: DataFrame, cards: DataFrame) -> DataFrame:
-    """Per month: rows, exact distinct clients, net spend and mean amount."""
-    agg = _month_client_totals(tx, cards).groupBy("month").agg(
+def monthly_totals(tx: DataFrame, cards: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
+    """Per month: rows, exact distinct clients, net spend and mean amount.
+
+    ``tasks`` (from ``tasks_for``), here and in the trends below, is how many tasks
+    share the rows of a large table.
+    """
+    agg = _month_client_totals(tx, cards, tasks).groupBy("month").agg(
         F.sum("n_rows").alias("total_transactions"),
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("total").cast(SUM_TYPE).alias("total_spend"),
@@ -92,9 +100,10 @@ def year_over_year_for(tx: DataFrame, cards: DataFrame, year: int = 2018) -> Dat
             .orderBy("month"))
 
 
-def rolling_and_cumulative_spend(tx: DataFrame, cards: DataFrame, months: int = 3) -> DataFrame:
+def rolling_and_cumulative_spend(tx: DataFrame, cards: DataFrame, months: int = 3,
+                                 tasks: Sequence[int] = ()) -> DataFrame:
     """Monthly spend with a trailing mean over up to ``months`` rows and a running total."""
-    m = monthly_totals(tx, cards)
+    m = monthly_totals(tx, cards, tasks)
     trailing = Window.orderBy("month").rowsBetween(-(months - 1), Window.currentRow)
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (m.select(
