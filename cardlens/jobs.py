@@ -320,17 +320,17 @@ def client_fraud_signals(spark, root):
 
 def month_over_month(spark, root):
     t = _t(spark, root)
-    return trends.month_over_month(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return trends.month_over_month(t.transactions_with("date", "card_id", "amount"), t.cards, tasks=t.tasks)
 
 
 def year_over_year_for(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year_for(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return trends.year_over_year_for(t.transactions_with("date", "card_id", "amount"), t.cards, tasks=t.tasks)
 
 
 def year_over_year(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards, tasks=t.tasks)
 
 
 def rolling_and_cumulative_spend(spark, root):
@@ -358,7 +358,7 @@ def stored_activity_summaries(spark, root):
 
 def _yoy(spark, root):
     t = _t(spark, root)
-    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards)
+    return trends.year_over_year(t.transactions_with("date", "card_id", "amount"), t.cards, tasks=t.tasks)
 
 
 def yearly_kpis(spark, root):

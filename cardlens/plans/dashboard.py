@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.operators.dedupe import tasks_for
 from cardlens.plans import lifecycle, profile, spending, trends
 from cardlens.plans.load import save_and_read
 from cardlens.sources.tables import temporary_tables
@@ -42,13 +43,14 @@ def publish(tx: DataFrame, cards: DataFrame, users: DataFrame, mcc: DataFrame, p
     """
     with temporary_tables(tx.sparkSession) as keep:
         tx, cards, users = keep(tx), keep(cards), keep(users)
-        by_year = trends.year_over_year(tx, cards)
+        tasks = tasks_for(tx)
+        by_year = trends.year_over_year(tx, cards, tasks=tasks)
         sections = [
             (profile.debt_by_credit_side(users), "debt_by_credit_side", ["credit_score_group"]),
             (profile.credit_tiers_by_age(users), "credit_tiers_by_age", ["age_group", "credit_tier"]),
             (profile.card_brand_counts(cards), "card_brand_counts", ["card_brand"]),
             (spending.top_spenders_by_segment(tx, cards, users), "top_spenders_by_segment", ["user_id"]),
-            (trends.year_over_year_for(tx, cards), "year_over_year_for", ["month"]),
+            (trends.year_over_year_for(tx, cards, tasks=tasks), "year_over_year_for", ["month"]),
             (trends.yearly_kpis(by_year), "yearly_kpis", ["year"]),
             (lifecycle.churn_summary(lifecycle.churn_detail(tx, cards, users)), "churn_summary", ["activity_status"]),
             (trends.monthly_gross_spend(tx), "monthly_gross_spend", ["month"]),

@@ -62,15 +62,15 @@ def _calendar_lookback(monthly: DataFrame, months: int) -> DataFrame:
             .withColumn("_prev", F.max("total_spend").over(w)))
 
 
-def month_over_month(tx: DataFrame, cards: DataFrame) -> DataFrame:
+def month_over_month(tx: DataFrame, cards: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Monthly totals with the percent change in spend from the previous calendar month."""
-    m = _calendar_lookback(monthly_totals(tx, cards), 1)
+    m = _calendar_lookback(monthly_totals(tx, cards, tasks), 1)
     return (m.select(*MONTHLY_COLUMNS, pct_change(F.col("total_spend"), F.col("_prev")).alias("mom_pct_change"))
             .orderBy("month"))
 
 
-def _with_yoy(tx: DataFrame, cards: DataFrame) -> DataFrame:
-    m = _calendar_lookback(monthly_totals(tx, cards), 12)
+def _with_yoy(tx: DataFrame, cards: DataFrame, tasks: Sequence[int]) -> DataFrame:
+    m = _calendar_lookback(monthly_totals(tx, cards, tasks), 12)
     return m.select(
         *MONTHLY_COLUMNS,
         F.substring("month", 1, 4).cast("int").alias("year"),
@@ -78,16 +78,16 @@ def _with_yoy(tx: DataFrame, cards: DataFrame) -> DataFrame:
         pct_change(F.col("total_spend"), F.col("_prev")).alias("yoy_pct_change"))
 
 
-def year_over_year(tx: DataFrame, cards: DataFrame, from_year: int = 2014) -> DataFrame:
+def year_over_year(tx: DataFrame, cards: DataFrame, from_year: int = 2014, tasks: Sequence[int] = ()) -> DataFrame:
     """Monthly totals from ``from_year`` on, each compared with the same month a year earlier.
 
     The look-back runs over all months before the year filter, so the first
     kept year still has values when the year before it has data.
     """
-    return _with_yoy(tx, cards).where(F.col("year") >= from_year).orderBy("month")
+    return _with_yoy(tx, cards, tasks).where(F.col("year") >= from_year).orderBy("month")
 
 
-def year_over_year_for(tx: DataFrame, cards: DataFrame, year: int = 2018) -> DataFrame:
+def year_over_year_for(tx: DataFrame, cards: DataFrame, year: int = 2018, tasks: Sequence[int] = ()) -> DataFrame:
     """One year's monthly totals compared with the same months of the year before.
 
     Only the two years involved are read: the date range reaches the scan.
@@ -95,7 +95,7 @@ def year_over_year_for(tx: DataFrame, cards: DataFrame, year: int = 2018) -> Dat
     lo = F.lit(f"{year - 1}-01-01 00:00:00").cast("timestamp_ntz")
     hi = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     window = tx.where((F.col("date") >= lo) & (F.col("date") < hi))
-    return (_with_yoy(window, cards).where(F.col("year") == year)
+    return (_with_yoy(window, cards, tasks).where(F.col("year") == year)
             .select(*MONTHLY_COLUMNS, "yoy_spend_change", "yoy_pct_change")
             .orderBy("month"))
 

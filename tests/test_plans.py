@@ -90,6 +90,7 @@ def test_large_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, job):
     ("weekly_count_outliers", 4),
     ("credit_limit_usage", 3),
     ("rolling_and_cumulative_spend", 4),
+    ("yearly_kpis", 4),
 ])
 def test_what_is_grouped_from_large_tables_is_dealt_to_more_tasks(spark, sf0001, monkeypatch, job, shuffles):
     want = getattr(jobs, job)(spark, sf0001).collect()
